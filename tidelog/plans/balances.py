@@ -24,8 +24,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidelog.functions.balance import ACCEPTED, DROPPED, ERROR_REASONS, NULL_VALUE, with_decoded_balance_change
+from tidelog.functions.encode import balance_state_json
 from tidelog.operators.running import Running, running_aggregates
 from tidelog.plans.common import BALANCE_TOPIC, epoch, floor_to_epoch_millis, moment, read
+from tidelog.sinks.records import write_quarantine, write_records
 from tidelog.sources.topics import LOG_ORDER, RECORD_ID, drop_copies
 
 TOP_N = 100
@@ -139,14 +141,22 @@ def top_balances(balance_input: DataFrame, n: int = TOP_N) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "name", "balance", "count")
 
 
+def state_records(balance_updates: DataFrame) -> DataFrame:
+    """Output-topic records: key = name, value = the state as compact JSON, times in epoch ms."""
+    return balance_updates.select(
+        "partition", "offset", F.col("name").alias("key"),
+        balance_state_json(F.col("name"), F.col("balance"), F.col("latest_change_time"), F.col("count")).alias("value"))
+
+
 # (spark, folder) entry points ------------------------------------------------------------
 
 def balance_changes_decoded(spark: SparkSession, folder: str) -> DataFrame:
     return decoded_changes(read(spark, folder, BALANCE_TOPIC))
 
 
-def balance_input_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return rejects(read(spark, folder, BALANCE_TOPIC))
+def balance_input_rejects(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write error records with their reason to a quarantine folder and return them."""
+    return write_quarantine(spark, rejects(read(spark, folder, BALANCE_TOPIC)), "balance-input", out_dir)
 
 
 def balance_input_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,6 +175,11 @@ def balance_updates(spark: SparkSession, folder: str) -> DataFrame:
     return updates(read(spark, folder, BALANCE_TOPIC))
 
 
+def balance_output_records(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the balance output topic (zstd Parquet key/value records, one per update) and return it."""
+    return write_records(spark, state_records(updates(read(spark, folder, BALANCE_TOPIC))), "balance-output", out_dir)
+
+
 def balance_late_changes(spark: SparkSession, folder: str) -> DataFrame:
     return late_changes(read(spark, folder, BALANCE_TOPIC))
 

@@ -124,3 +124,11 @@ state AS (SELECT name, sum(balance)::BIGINT AS balance, count(*) AS "count" FROM
 SELECT (row_number() OVER (ORDER BY balance DESC, encode(name) ASC))::INTEGER AS "rank", name, balance, "count"
 FROM state ORDER BY balance DESC, encode(name) ASC LIMIT 100
 """
+
+BALANCE_OUTPUT_RECORDS = f"""
+WITH {DECODED_BALANCE_RECORDS}
+SELECT partition, "offset", name AS "key",
+       '{{"name":' || to_json(name) || ',"balance":' || balance || ',"latestChangeTime":' || latest_ms
+       || ',"count":' || "count" || '}}' AS "value"
+FROM running
+"""

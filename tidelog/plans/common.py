@@ -35,3 +35,19 @@ def moment(value) -> Column:
 def floor_to_epoch_millis(ts: Column) -> Column:
     """Truncate to milliseconds and raise anything before 1970-01-01 UTC to the epoch."""
     return F.greatest(F.timestamp_millis(F.unix_millis(ts)), epoch())
+
+
+def combine_one_row_results(parts: list[DataFrame]) -> DataFrame:
+    """Put several one-row aggregates side by side, without a cross join.
+
+    Each part is padded with null columns for the others, the parts are
+    unioned, and a global ``max`` keeps each column's single value.
+    """
+    names = [c for p in parts for c in p.columns]
+    types = {c: t for p in parts for c, t in zip(p.columns, [f.dataType for f in p.schema.fields])}
+    padded = [p.select(*[F.col(c) if c in p.columns else F.lit(None).cast(types[c]).alias(c) for c in names])
+              for p in parts]
+    union = padded[0]
+    for p in padded[1:]:
+        union = union.unionByName(p)
+    return union.agg(*[F.max(c).alias(c) for c in names])

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tidelog.functions.encode import decimal_text
 from tidelog.functions.text import words as split_words
 from tidelog.operators.running import Running, running_aggregates
-from tidelog.plans.common import TEXT_TOPIC, read
+from tidelog.plans.common import TEXT_TOPIC, combine_one_row_results, read
 from tidelog.sinks.records import write_records
 from tidelog.sources.topics import RECORD_ID, drop_copies
 
@@ -88,11 +88,7 @@ def input_quality(text_input: DataFrame) -> DataFrame:
     )
     distinct = (records.select(F.explode("words").alias("word")).distinct()
                 .agg(F.count(F.lit(1)).alias("distinct_words")))
-    # Two one-row results combined by union and a global max, not a cross join.
-    cols = per_record.columns + ["distinct_words"]
-    left = per_record.select(*per_record.columns, F.lit(None).cast("long").alias("distinct_words"))
-    right = distinct.select(*[F.lit(None).cast("long").alias(c) for c in per_record.columns], "distinct_words")
-    return left.unionByName(right).agg(*[F.max(c).cast("long").alias(c) for c in cols])
+    return combine_one_row_results([per_record, distinct])
 
 
 def approx_distinct(text_input: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:

@@ -63,3 +63,28 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the shared checkpoint root."""
     return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``tidelog`` importable in Python workers (for pandas-based operators).
+
+    Clusters usually install the package on every node; shipping a zip of it
+    with ``addPyFile`` covers sessions where it is only on the driver. The
+    zip holds code only and is built once per Spark context.
+    """
+    import shutil
+    import tempfile
+
+    import tidelog
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(tidelog.__file__))
+    archive_base = os.path.join(tempfile.mkdtemp(prefix="tidelog-code-"), "tidelog")
+    archive = shutil.make_archive(archive_base, "zip", root_dir=os.path.dirname(package_dir), base_dir="tidelog")
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))
