@@ -1,0 +1,53 @@
+"""An upsert table on plain files, written once per micro-batch.
+
+Streaming aggregates in update mode emit only the keys that changed in a
+micro-batch. This sink stores those changes as one folder per batch id,
+``<table>/batch_id=<n>``, each row a key with its new value or a delete
+flag. The current table is, per key, the change from the highest batch id,
+minus deleted keys.
+
+Writes are idempotent: a batch replayed after a failure overwrites its own
+folder, and a write killed midway leaves only uncommitted temporary files
+that readers ignore. So the table holds each batch exactly once.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tidelog.sinks.records import COMPRESSION
+
+BATCH_COL = "batch_id"
+DELETED_COL = "_deleted"
+
+
+def write_changes(changes: DataFrame, batch_id: int, path: str) -> None:
+    """Store one micro-batch's changed keys (with an optional ``_deleted`` flag)."""
+    if DELETED_COL not in changes.columns:
+        changes = changes.withColumn(DELETED_COL, F.lit(False))
+    (changes.write.mode("overwrite").option("compression", COMPRESSION)
+     .parquet(os.path.join(path, f"{BATCH_COL}={int(batch_id)}")))
+
+
+def upsert_writer(path: str, keys: list[str]):
+    """A ``foreachBatch`` function that upserts each batch's rows into the table at ``path``.
+
+    Rows with the same key inside one batch keep the last one written by
+    the aggregate, which for update-mode aggregates is unique per key.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_changes(batch.dropDuplicates(keys), batch_id, path)
+    return write
+
+
+def read_current(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """The table's current rows: per key the latest change, deleted keys removed."""
+    changes = spark.read.parquet(path)
+    value_cols = [c for c in changes.columns if c not in keys and c not in (BATCH_COL, DELETED_COL)]
+    latest = Window.partitionBy(*keys).orderBy(F.col(BATCH_COL).desc())
+    return (changes.withColumn("_rank", F.row_number().over(latest))
+            .where((F.col("_rank") == 1) & ~F.col(DELETED_COL))
+            .select(*keys, *value_cols))

@@ -1,0 +1,146 @@
+"""Keyed stateful processors for the streaming jobs.
+
+Each processor keeps one small row of state per key in the query's
+checkpointed state store (RocksDB) and, per micro-batch, processes the
+key's new rows in log order, emitting one output row per input row. State
+never expires: late events are always applied, as the batch jobs do.
+
+Rows of one key arrive in a micro-batch possibly split over several Arrow
+chunks, so they are concatenated and sorted before folding. Micro-batch
+size is capped at the source (files or offsets per trigger), which bounds
+the rows a key can bring into one call.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+
+UTC = dt.timezone.utc
+
+
+def _sorted(rows: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
+    return pd.concat(list(rows), ignore_index=True).sort_values(order, kind="stable")
+
+
+def _ms_to_ts(ms: int) -> dt.datetime:
+    return dt.datetime.fromtimestamp(ms / 1000, tz=UTC)
+
+
+class BalanceFold(StatefulProcessor):
+    """Per account: running balance, latest change time (ms, floored at the epoch) and count."""
+
+    OUTPUT = ("partition int, offset long, name string, balance long, "
+              "latest_change_time timestamp, count long")
+    STATE = "balance long, latest_ms long, count long"
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("balance_state", self.STATE)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = _sorted(rows, ["ts", "partition", "offset"])
+        balance, latest, count = self.state.get() if self.state.exists() else (0, 0, 0)
+        out = []
+        for r in batch.itertuples(index=False):
+            balance += int(r.balance)
+            latest = max(latest, int(r.published_ms))
+            count += 1
+            out.append((int(r.partition), int(r.offset), key[0], balance, _ms_to_ts(latest), count))
+        self.state.update((balance, latest, count))
+        yield pd.DataFrame(out, columns=["partition", "offset", "name", "balance", "latest_change_time", "count"])
+
+    def close(self) -> None:
+        pass
+
+
+class RunningCount(StatefulProcessor):
+    """Per word: the number of occurrences so far, after each occurrence."""
+
+    OUTPUT = "partition int, offset long, pos int, word string, count long"
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("word_count", "count long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = _sorted(rows, ["ts", "partition", "offset", "pos"])
+        start = self.state.get()[0] if self.state.exists() else 0
+        counts = start + pd.RangeIndex(1, len(batch) + 1)
+        self.state.update((int(counts[-1]),))
+        yield pd.DataFrame({"partition": batch["partition"].astype("int32"), "offset": batch["offset"],
+                            "pos": batch["pos"].astype("int32"), "word": key[0], "count": counts.astype("int64")})
+
+    def close(self) -> None:
+        pass
+
+
+class UserPreference(StatefulProcessor):
+    """Per user: the current colour and line count; each valid line gets its previous colour and seq."""
+
+    OUTPUT = ("partition int, offset long, ts timestamp, user string, old_colour string, "
+              "colour string, seq long")
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("preference", "colour string, seq long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = _sorted(rows, ["ts", "partition", "offset"])
+        colour, seq = self.state.get() if self.state.exists() else (None, 0)
+        out = []
+        for r in batch.itertuples(index=False):
+            seq += 1
+            out.append((int(r.partition), int(r.offset), r.ts, key[0], colour, r.colour, seq))
+            colour = r.colour
+        self.state.update((colour, seq))
+        yield pd.DataFrame(out, columns=["partition", "offset", "ts", "user", "old_colour", "colour", "seq"])
+
+    def close(self) -> None:
+        pass
+
+
+class GroupCount(StatefulProcessor):
+    """Per colour: the member count after each signed delta (decreases included)."""
+
+    OUTPUT = "partition int, offset long, colour string, count long"
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("group_count", "count long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = _sorted(rows, ["ts", "partition", "offset"])
+        start = self.state.get()[0] if self.state.exists() else 0
+        counts = start + batch["delta"].astype("int64").cumsum()
+        self.state.update((int(counts.iloc[-1]),))
+        yield pd.DataFrame({"partition": batch["partition"].astype("int32"), "offset": batch["offset"],
+                            "colour": key[0], "count": counts.astype("int64")})
+
+    def close(self) -> None:
+        pass
+
+
+class BalanceWithColour(StatefulProcessor):
+    """Per account: the preference table entry and running balance; each change gets the colour then."""
+
+    OUTPUT = "partition int, offset long, name string, colour string, balance long"
+    TABLE_SIDE = 0
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("account", "colour string, balance long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = _sorted(rows, ["ts", "side", "partition", "offset"])
+        colour, balance = self.state.get() if self.state.exists() else (None, 0)
+        out = []
+        for r in batch.itertuples(index=False):
+            if int(r.side) == self.TABLE_SIDE:
+                colour = None if pd.isna(r.colour) else r.colour
+            else:
+                balance += int(r.balance)
+                out.append((int(r.partition), int(r.offset), key[0], colour, balance))
+        self.state.update((colour, balance))
+        yield pd.DataFrame(out, columns=["partition", "offset", "name", "colour", "balance"])
+
+    def close(self) -> None:
+        pass
