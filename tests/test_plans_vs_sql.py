@@ -29,6 +29,8 @@ CASES = [
     (joins.colour_asof_vs_final, joins_sql.COLOUR_ASOF_VS_FINAL),
     (joins.colour_balance_totals, joins_sql.COLOUR_BALANCE_TOTALS),
     (joins.balance_with_derived_colour, joins_sql.BALANCE_WITH_DERIVED_COLOUR),
+    (joins.colour_balance_latest, joins_sql.COLOUR_BALANCE_LATEST),
+    (joins.preference_changelog_quality, joins_sql.PREFERENCE_CHANGELOG_QUALITY),
     (colours.colour_lines_parsed, colours_sql.COLOUR_LINES_PARSED),
     (colours.colour_lines_rejected, colours_sql.COLOUR_LINES_REJECTED),
     (colours.colour_input_quality, colours_sql.COLOUR_INPUT_QUALITY),

@@ -62,8 +62,10 @@ def time_bucket(ts: str | Column, seconds: int = DEFAULT_BUCKET_SECONDS) -> Colu
     return F.floor(F.unix_micros(ts) / F.lit(int(seconds) * 1_000_000)).cast("long")
 
 
-def _partial(agg: Running, order: list[str]) -> Column:
+def _partial(agg: Running, order: list[str], guard: Column | None = None) -> Column:
     c = F.col(agg.col)
+    if guard is not None:
+        c = F.when(guard, c)
     if agg.kind == "sum":
         return F.sum(c)
     if agg.kind == "count":
@@ -116,6 +118,8 @@ def running_aggregates(df: DataFrame, keys: list[str], order: list[str], aggs: l
                        bucket: Column | None = None, dedupe_on: list[str] | None = None) -> DataFrame:
     """Add running aggregates per ``keys`` in ``order`` (unique within a key) to ``df``.
 
+    Rows whose key is null are not grouped and do not appear in the result.
+
     ``bucket`` defaults to one-minute slices of the first order column, which
     must then be a timestamp. ``dedupe_on`` names columns identifying a row
     (such as ``partition, offset``): rows equal on them are kept once. The
@@ -124,14 +128,27 @@ def running_aggregates(df: DataFrame, keys: list[str], order: list[str], aggs: l
     if bucket is None:
         bucket = time_bucket(order[0])
     part_keys = list(keys) + [BUCKET]
-    rows = df.withColumn(BUCKET, bucket).repartition(*part_keys)
+    # Rows with a null key belong to no group and are not aggregated. The
+    # explicit filter also keeps both branches below identical (the join
+    # would otherwise add it to one side only), so their shared shuffle is
+    # computed once.
+    not_null = F.lit(True)
+    for k in keys:
+        not_null = not_null & F.col(k).isNotNull()
+    rows = df.where(not_null).withColumn(BUCKET, bucket).repartition(*part_keys)
     if dedupe_on:
         rows = rows.dropDuplicates(part_keys + list(dedupe_on))
 
     partial_names = [f"_p{i}" for i in range(len(aggs))]
     carry_names = [f"_c{i}" for i in range(len(aggs))]
+    # The first partial passes through a condition that is always true but
+    # reads every input column (a hash is never below the smallest int), so
+    # column pruning leaves both branches with the same shuffle input: Spark
+    # then runs the scan, decode and shuffle once and reuses the output.
+    every_column = F.hash(*[F.col(c) for c in df.columns]) >= F.lit(-2147483648)
     per_bucket = rows.groupBy(*part_keys).agg(
-        *[_partial(a, order).alias(p) for a, p in zip(aggs, partial_names)])
+        *[_partial(a, order, every_column if i == 0 else None).alias(p)
+          for i, (a, p) in enumerate(zip(aggs, partial_names))])
     before = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carries = per_bucket.select(
         *part_keys, *[_carry(a, F.col(p), before).alias(c) for a, p, c in zip(aggs, partial_names, carry_names)])

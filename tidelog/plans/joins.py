@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 from tidelog.functions.encode import colour_balance_json
 from tidelog.operators.asof import asof_left_join
 from tidelog.operators.running import Running
-from tidelog.operators.tables import changelog_to_table
+from tidelog.operators.tables import changelog_to_table, latest_per_key
 from tidelog.plans import balances, colours
-from tidelog.plans.common import BALANCE_TOPIC, COLOUR_TOPIC, PREFERENCE_TOPIC, moment, read
+from tidelog.plans.common import BALANCE_TOPIC, COLOUR_TOPIC, PREFERENCE_TOPIC, combine_one_row_results, moment, read
 from tidelog.sinks.records import write_records
 from tidelog.sources.topics import LOG_ORDER, RECORD_ID
 
@@ -52,15 +52,51 @@ def _with_colour_as_of(balance_input: DataFrame, table_log: DataFrame) -> DataFr
         stream_running=[Running("running_balance", "sum", "balance")], dedupe_on=RECORD_ID)
 
 
-def balance_colour(balance_input: DataFrame, preference_changelog: DataFrame) -> DataFrame:
-    """Each accepted balance change with the colour at that moment and the running balance."""
+def _balance_colour_with_time(balance_input: DataFrame, preference_changelog: DataFrame) -> DataFrame:
     table_log = (preference_changelog.where(F.col("key").isNotNull())
                  .select(F.col("key").alias("name"), "ts", "partition", "offset", F.col("value").alias("colour")))
     joined = _with_colour_as_of(balance_input, table_log)
-    return joined.select("partition", "offset", "name", "colour",
+    return joined.select("partition", "offset", "ts", "name", "colour",
                          F.col("running_balance").cast("long").alias("balance"))
 
 
+def balance_colour(balance_input: DataFrame, preference_changelog: DataFrame) -> DataFrame:
+    """Each accepted balance change with the colour at that moment and the running balance."""
+    return _balance_colour_with_time(balance_input, preference_changelog).drop("ts")
+
+
+def latest_colour_balance(balance_input: DataFrame, preference_changelog: DataFrame) -> DataFrame:
+    """What the compacted balance-colour topic keeps: per account its last record.
+
+    Columns ``name, colour, balance, partition, offset``: the account's
+    last accepted change in log order, with the colour as of that change.
+    """
+    joined = _balance_colour_with_time(balance_input, preference_changelog)
+    last = latest_per_key(joined, "name", ["colour", "balance", "partition", "offset"], LOG_ORDER)
+    return last.select("name", "colour", "balance", "partition", "offset")
+
+
+def changelog_quality(preference_changelog: DataFrame) -> DataFrame:
+    """One-row profile of the preference changelog topic.
+
+    ``rows`` (all rows), ``records`` (distinct record ids); over records:
+    ``null_keys``, ``tombstones`` (keyed deletes), ``updates`` (keyed sets),
+    ``keys`` (distinct keys) and ``present_keys`` (keys in the final table).
+    """
+    records = (preference_changelog.groupBy(*RECORD_ID)
+               .agg(F.count(F.lit(1)).alias("copies"), F.first("key").alias("key"), F.first("value").alias("value")))
+    per_record = records.agg(
+        F.sum("copies").cast("long").alias("rows"),
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("key").isNull()).alias("null_keys"),
+        F.count_if(F.col("key").isNotNull() & F.col("value").isNull()).alias("tombstones"),
+        F.count_if(F.col("key").isNotNull() & F.col("value").isNotNull()).alias("updates"))
+    keys = (preference_changelog.where(F.col("key").isNotNull()).select("key").distinct()
+            .agg(F.count(F.lit(1)).alias("keys")))
+    present = snapshot(preference_changelog).agg(F.count(F.lit(1)).alias("present_keys"))
+    return combine_one_row_results([per_record, keys, present])
+
+
 def balance_final_colour(balance_input: DataFrame, preference_changelog: DataFrame) -> DataFrame:
     """Each balance update with the account's colour in the final preference table."""
     updates = balances.updates(balance_input).select("partition", "offset", "name", "balance")
@@ -132,6 +168,14 @@ def balance_with_derived_colour(spark: SparkSession, folder: str) -> DataFrame:
     return balance_derived_colour(read(spark, folder, BALANCE_TOPIC), read(spark, folder, COLOUR_TOPIC))
 
 
+def colour_balance_latest(spark: SparkSession, folder: str) -> DataFrame:
+    return latest_colour_balance(read(spark, folder, BALANCE_TOPIC), read(spark, folder, PREFERENCE_TOPIC))
+
+
+def preference_changelog_quality(spark: SparkSession, folder: str) -> DataFrame:
+    return changelog_quality(read(spark, folder, PREFERENCE_TOPIC))
+
+
 def colour_balance_records(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the balance-colour output topic (zstd Parquet key/value records) and return it."""
     joined = balance_colour(read(spark, folder, BALANCE_TOPIC), read(spark, folder, PREFERENCE_TOPIC))

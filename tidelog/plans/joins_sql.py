@@ -83,3 +83,25 @@ table_log AS (SELECT "user" AS name, ts, partition, "offset", colour FROM lines)
 {_ASOF.format(table="table_log")}
 SELECT * FROM asof_rows
 """
+
+COLOUR_BALANCE_LATEST = f"""
+WITH {DECODED_BALANCE_RECORDS}, {PREFERENCES},
+table_log AS (SELECT "key" AS name, ts, partition, "offset", value AS colour FROM pref_recs WHERE "key" IS NOT NULL),
+{_ASOF.format(table="table_log")},
+timed AS (SELECT a.*, r.ts FROM asof_rows a JOIN accepted r USING (partition, "offset"))
+SELECT name, colour, balance, partition, "offset" FROM (
+  SELECT *, row_number() OVER (PARTITION BY name ORDER BY ts DESC, partition DESC, "offset" DESC) AS rn FROM timed)
+WHERE rn = 1
+"""
+
+PREFERENCE_CHANGELOG_QUALITY = f"""
+WITH {PREFERENCES}
+SELECT (SELECT count(*) FROM preference_changelog) AS "rows",
+       count(*) AS records,
+       count(*) FILTER (WHERE "key" IS NULL) AS null_keys,
+       count(*) FILTER (WHERE "key" IS NOT NULL AND value IS NULL) AS tombstones,
+       count(*) FILTER (WHERE "key" IS NOT NULL AND value IS NOT NULL) AS updates,
+       count(DISTINCT "key") AS keys,
+       (SELECT count(*) FROM snapshot) AS present_keys
+FROM pref_recs
+"""
