@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 def colour_fields(value: Column) -> Column:
     """Comma-separated fields of a line with trailing empty fields dropped; null for null."""
     stripped = F.regexp_replace(value, r",+\z", "")
+    # Non-empty text first, so the regex runs once per row (see text.py).
     return (
-        F.when(value.isNull(), F.lit(None))
+        F.when(stripped != "", F.split(stripped, ",", -1))
+        .when(value.isNull(), F.lit(None))
         .when(value == "", F.array(F.lit("")))
-        .when(stripped == "", F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, ",", -1))
+        .otherwise(F.array().cast("array<string>"))
     )
 
 

@@ -39,16 +39,15 @@ SUPPORT = 0.001
 SKETCH_ITEMS = 100_000
 
 
-def line_words(text_input: DataFrame) -> DataFrame:
-    """Records (copies dropped) with their word arrays: ``partition, offset, ts, value, words``."""
-    records = drop_copies(text_input.select("partition", "offset", "ts", "value"))
-    return records.withColumn("words", split_words(F.col("value")))
-
-
 def tokens(text_input: DataFrame) -> DataFrame:
-    """One row per word occurrence: ``partition, offset, ts, pos, word``."""
-    return (line_words(text_input)
-            .select("partition", "offset", "ts", F.posexplode("words").alias("pos", "word"))
+    """One row per word occurrence: ``partition, offset, ts, pos, word``.
+
+    The split is exploded directly: Spark guards every explode with an
+    inferred ``size(array) > 0`` filter, and an array bound to a column
+    first would be inlined into that filter and split twice.
+    """
+    records = drop_copies(text_input.select("partition", "offset", "ts", "value"))
+    return (records.select("partition", "offset", "ts", F.posexplode(split_words(F.col("value"))).alias("pos", "word"))
             .withColumn("pos", F.col("pos").cast("int")))
 
 
@@ -76,17 +75,17 @@ def input_quality(text_input: DataFrame) -> DataFrame:
     """One-row profile: rows, records, null, empty and wordless values, words, distinct words."""
     records = (text_input.select("partition", "offset", "value")
                .groupBy(*RECORD_ID)
-               .agg(F.count(F.lit(1)).alias("copies"), F.first("value").alias("value"))
-               .withColumn("words", split_words(F.col("value"))))
-    per_record = records.agg(
+               .agg(F.count(F.lit(1)).alias("copies"), F.first("value").alias("value")))
+    sized = records.select("copies", "value", F.size(split_words(F.col("value"))).alias("n"))
+    per_record = sized.agg(
         F.sum("copies").cast("long").alias("rows"),
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("value").isNull()).alias("null_values"),
         F.count_if(F.col("value") == "").alias("empty_values"),
-        F.count_if(F.col("value").isNotNull() & (F.size("words") == 0)).alias("wordless_values"),
-        F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.size("words"))), F.lit(0)).cast("long").alias("words"),
+        F.count_if(F.col("value").isNotNull() & (F.col("n") == 0)).alias("wordless_values"),
+        F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0)).cast("long").alias("words"),
     )
-    distinct = (records.select(F.explode("words").alias("word")).distinct()
+    distinct = (records.select(F.explode(split_words(F.col("value"))).alias("word")).distinct()
                 .agg(F.count(F.lit(1)).alias("distinct_words")))
     return combine_one_row_results([per_record, distinct])
 
