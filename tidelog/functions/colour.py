@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 def colour_fields(value: Column) -> Column:
     """Comma-separated fields of a line with trailing empty fields dropped; null for null."""
-    stripped = F.regexp_replace(value, r",+\z", "")
-    # Non-empty text first, so the regex runs once per row (see text.py).
+    stripped = F.rtrim(value, F.lit(","))
+    # Non-empty text first, so the trim runs once per row (see text.py).
     return (
         F.when(stripped != "", F.split(stripped, ",", -1))
         .when(value.isNull(), F.lit(None))
