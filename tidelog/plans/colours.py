@@ -137,13 +137,13 @@ def changes_per_user(colour_input: DataFrame) -> DataFrame:
     """Per user: valid lines, changes, distinct colours and current colour."""
     hist = with_previous(colour_input)
     changed = F.col("old_colour").isNotNull() & (F.col("old_colour") != F.col("colour"))
-    per_user = hist.groupBy("user").agg(
+    # One aggregate: Spark plans the distinct count as a pre-aggregation on
+    # (user, colour), so a very active user is reduced before its final row.
+    return hist.groupBy("user").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(changed).alias("changes"),
+        F.count_distinct("colour").alias("colours"),
         F.max_by("colour", F.struct(*[F.col(c) for c in LOG_ORDER])).alias("current_colour"))
-    colours = (hist.select("user", "colour").distinct()
-               .groupBy("user").agg(F.count(F.lit(1)).alias("colours")))
-    return per_user.join(colours, "user").select("user", "lines", "changes", "colours", "current_colour")
 
 
 def preference_changelog(colour_input: DataFrame) -> DataFrame:
