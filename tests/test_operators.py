@@ -113,3 +113,24 @@ def test_ordered_fold_carries_state_per_key(spark):
             if key == k:
                 s = s * 2 % 1000 + v
                 assert got[(k, seq)] == s
+
+
+def test_record_operators_compose(spark):
+    from tidelog.functions.text import words
+    from tidelog.operators.records import flat_map_values, map_key_value, map_values, select_key
+    from tidelog.sources.topics import kafka_stream_options
+
+    df = spark.createDataFrame([("k", "Hello World", 1), (None, "a,b", 2)], "key string, value string, seq long")
+    lowered = map_values(df, F.lower("value"))
+    assert [r.value for r in lowered.orderBy("seq").collect()] == ["hello world", "a,b"]
+    toks = flat_map_values(df.where("seq = 1"), words(F.col("value")))
+    assert [(r.pos, r.value) for r in toks.orderBy("pos").collect()] == [(0, "hello"), (1, "world")]
+    keyed = select_key(toks, F.col("value"))
+    assert {r.key for r in keyed.collect()} == {"hello", "world"}
+    pairs = map_key_value(df.where("seq = 2"), F.split("value", ",")[0], F.split("value", ",")[1])
+    assert [(r.key, r.value) for r in pairs.collect()] == [("a", "b")]
+    opts = kafka_stream_options("broker:9092", "balance-input", exactly_once_reads=True,
+                                security_protocol="SASL_SSL")
+    assert opts["kafka.isolation.level"] == "read_committed"
+    assert opts["kafka.security.protocol"] == "SASL_SSL"
+    assert opts["startingOffsets"] == "earliest"

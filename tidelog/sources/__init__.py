@@ -6,6 +6,7 @@ from tidelog.sources.topics import (
     TOPIC_SCHEMA,
     drop_copies,
     kafka_stream_options,
+    read_kafka_topic,
     read_topic,
     read_topic_stream,
     spread_small_input,
@@ -18,6 +19,7 @@ __all__ = [
     "TOPIC_SCHEMA",
     "drop_copies",
     "kafka_stream_options",
+    "read_kafka_topic",
     "read_topic",
     "read_topic_stream",
     "spread_small_input",

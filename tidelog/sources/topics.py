@@ -75,6 +75,17 @@ def kafka_stream_options(bootstrap_servers: str, topic: str, starting_offsets: s
     return opts
 
 
+def read_kafka_topic(spark: SparkSession, options: dict[str, str], stream: bool = True) -> DataFrame:
+    """Read a Kafka topic (options from :func:`kafka_stream_options`) as the record envelope.
+
+    Needs the Spark Kafka connector on the classpath.
+    """
+    reader = spark.readStream if stream else spark.read
+    raw = reader.format("kafka").options(**options).load()
+    return raw.selectExpr("partition", "offset", "timestamp AS ts", "CAST(key AS STRING) AS key",
+                          "CAST(value AS STRING) AS value")
+
+
 def drop_copies(df: DataFrame) -> DataFrame:
     """Keep one row per record: re-read copies share ``(partition, offset)`` and every column."""
     return df.dropDuplicates(RECORD_ID)
