@@ -116,10 +116,13 @@ def with_decoded_balance_change(df: DataFrame, value: str = "value") -> DataFram
     # columns from being pushed (and the whole decoder inlined, once per
     # reference) into the scan: Spark never pushes a predicate on generator
     # output below the generator.
+    # The input columns stay outside the generator, so they keep their
+    # identity and any partitioning of the input (e.g. on the record id)
+    # carries through to later aggregates.
     out = F.struct(
-        *[F.col(c) for c in cols], F.col("status"),
+        F.col("status"),
         F.when(decoded, name).alias("name"),
         F.when(F.col("status").isin(ACCEPTED, DROPPED), balance).alias("balance"),
         F.when(decoded, published_at).alias("published_at"),
     )
-    return classified.select(F.inline(F.array(out)))
+    return classified.select(*cols, F.inline(F.array(out)))

@@ -61,7 +61,11 @@ def rejects(balance_input: DataFrame) -> DataFrame:
 
 def state(balance_input: DataFrame) -> DataFrame:
     """Each account's current state: ``name, balance, latest_change_time, count``."""
-    changes = drop_copies(accepted_changes(balance_input))
+    return state_of_changes(drop_copies(accepted_changes(balance_input)))
+
+
+def state_of_changes(changes: DataFrame) -> DataFrame:
+    """Fold accepted changes (one row per record) into each account's current state."""
     return (changes.groupBy("name")
             .agg(F.sum("balance").cast("long").alias("balance"),
                  F.max("published_at").alias("_latest"),
@@ -86,7 +90,12 @@ def _running(changes: DataFrame, dedupe: bool = True) -> DataFrame:
 
 def updates(balance_input: DataFrame) -> DataFrame:
     """The account's running state after every accepted change, in log order per account."""
-    return _running(accepted_changes(balance_input)).select(
+    return updates_of_changes(accepted_changes(balance_input))
+
+
+def updates_of_changes(changes: DataFrame) -> DataFrame:
+    """Running states after each accepted change (copies, if any, are dropped in the scan)."""
+    return _running(changes).select(
         "partition", "offset", "name",
         F.col("_balance").cast("long").alias("balance"),
         floor_to_epoch_millis(F.col("_latest")).alias("latest_change_time"),

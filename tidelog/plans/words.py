@@ -39,21 +39,22 @@ SUPPORT = 0.001
 SKETCH_ITEMS = 100_000
 
 
-def tokens(text_input: DataFrame) -> DataFrame:
-    """One row per word occurrence: ``partition, offset, ts, pos, word``.
+def tokens(text_input: DataFrame, with_time: bool = True) -> DataFrame:
+    """One row per word occurrence: ``partition, offset, ts, pos, word`` (no ``ts`` without ``with_time``).
 
     The split is exploded directly: Spark guards every explode with an
     inferred ``size(array) > 0`` filter, and an array bound to a column
     first would be inlined into that filter and split twice.
     """
-    records = drop_copies(text_input.select("partition", "offset", "ts", "value"))
-    return (records.select("partition", "offset", "ts", F.posexplode(split_words(F.col("value"))).alias("pos", "word"))
+    ids = ["partition", "offset", "ts"] if with_time else ["partition", "offset"]
+    records = drop_copies(text_input.select(*ids, "value"))
+    return (records.select(*ids, F.posexplode(split_words(F.col("value"))).alias("pos", "word"))
             .withColumn("pos", F.col("pos").cast("int")))
 
 
 def counts(text_input: DataFrame) -> DataFrame:
     """Occurrences per distinct word: ``word, count``."""
-    return tokens(text_input).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    return tokens(text_input, with_time=False).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
 def count_updates(text_input: DataFrame) -> DataFrame:
@@ -109,7 +110,7 @@ def approx_frequent(text_input: DataFrame, support: float = SUPPORT, items: int
     every word at ``support`` is reported and none below ``support / 2``.
     """
     max_reported = int(1 / (0.75 * support)) + 1
-    toks = tokens(text_input).select("word")
+    toks = tokens(text_input, with_time=False).select("word")
     summary = toks.agg(
         F.count(F.lit(1)).alias("n"),
         F.expr(f"approx_top_k(word, {max_reported}, {int(items)})").alias("top"))
@@ -127,7 +128,7 @@ def count_records(word_counts: DataFrame) -> DataFrame:
 # (spark, folder) entry points ------------------------------------------------------------
 
 def line_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    return tokens(read(spark, folder, TEXT_TOPIC)).select("partition", "offset", "pos", "word")
+    return tokens(read(spark, folder, TEXT_TOPIC), with_time=False).select("partition", "offset", "pos", "word")
 
 
 def word_count(spark: SparkSession, folder: str) -> DataFrame:

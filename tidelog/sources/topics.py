@@ -87,8 +87,19 @@ def read_kafka_topic(spark: SparkSession, options: dict[str, str], stream: bool
 
 
 def drop_copies(df: DataFrame) -> DataFrame:
-    """Keep one row per record: re-read copies share ``(partition, offset)`` and every column."""
-    return df.dropDuplicates(RECORD_ID)
+    """Keep one row per record: re-read copies share ``(partition, offset)`` and every column.
+
+    ``df`` must carry the record id and only columns derived from the record,
+    so copies are equal in every column and ``distinct`` keeps one of each.
+    Unlike ``dropDuplicates``, which keeps ``first()`` of the other columns and
+    falls back to a sort-based aggregate for text, ``distinct`` stays a hash
+    aggregate; an input already hash-spread on the record id needs no
+    further shuffle.
+    """
+    missing = [c for c in RECORD_ID if c not in df.columns]
+    if missing:
+        raise ValueError(f"drop_copies needs the record id columns; missing {missing}")
+    return df.distinct()
 
 
 def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
