@@ -32,3 +32,13 @@ def test_running_scans_partition_by_key_and_bucket(spark, data_dir):
     plan = _plan(balances.balance_updates(spark, os.path.join(data_dir, "sf0.001")))
     assert "hashpartitioning(name#" in plan and "_bucket" in plan
     assert "SinglePartition" not in plan
+
+
+def test_running_scans_read_their_keyed_shuffle_once(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    for df in (balances.balance_updates(spark, folder), balances.balance_late_changes(spark, folder),
+               joins.balance_with_colour(spark, folder), colours.colour_transitions(spark, folder),
+               words.word_count_updates(spark, folder)):
+        df.collect()
+        final = _plan(df).split("+- == Initial Plan ==")[0]
+        assert "ReusedExchange" in final and "_bucket" in final.split("ReusedExchange")[1].split("\n")[0]

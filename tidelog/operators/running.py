@@ -122,8 +122,11 @@ def running_aggregates(df: DataFrame, keys: list[str], order: list[str], aggs: l
 
     ``bucket`` defaults to one-minute slices of the first order column, which
     must then be a timestamp. ``dedupe_on`` names columns identifying a row
-    (such as ``partition, offset``): rows equal on them are kept once. The
-    result has ``df``'s columns plus one column per aggregate.
+    (such as ``partition, offset``); rows equal on them must be equal in
+    every column (re-read copies), and are kept once. The result has
+    ``df``'s columns plus one column per aggregate. Pass only the columns
+    the result needs: the scan reads ``df`` once for both of its branches
+    only when every input column is used downstream.
     """
     if bucket is None:
         bucket = time_bucket(order[0])
@@ -137,7 +140,10 @@ def running_aggregates(df: DataFrame, keys: list[str], order: list[str], aggs: l
         not_null = not_null & F.col(k).isNotNull()
     rows = df.where(not_null).withColumn(BUCKET, bucket).repartition(*part_keys)
     if dedupe_on:
-        rows = rows.dropDuplicates(part_keys + list(dedupe_on))
+        # Copies are equal in every column, so a hash-based distinct keeps
+        # one of each; it needs no new shuffle (the rows are already
+        # partitioned on a subset of the columns).
+        rows = rows.distinct()
 
     partial_names = [f"_p{i}" for i in range(len(aggs))]
     carry_names = [f"_c{i}" for i in range(len(aggs))]

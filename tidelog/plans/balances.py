@@ -83,8 +83,15 @@ def _running(changes: DataFrame, dedupe: bool = True) -> DataFrame:
         changes, keys=["name"], order=LOG_ORDER,
         aggs=[Running("_balance", "sum", "balance"),
               Running("_latest", "max", "published_at"),
-              Running("_count", "count", "balance"),
-              Running("_latest_before", "max", "published_at", inclusive=False)],
+              Running("_count", "count", "balance")],
+        dedupe_on=RECORD_ID if dedupe else None)
+
+
+def _latest_before(changes: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Adds ``_latest_before``: the account's largest time over its earlier changes."""
+    return running_aggregates(
+        changes, keys=["name"], order=LOG_ORDER,
+        aggs=[Running("_latest_before", "max", "published_at", inclusive=False)],
         dedupe_on=RECORD_ID if dedupe else None)
 
 
@@ -104,7 +111,8 @@ def updates_of_changes(changes: DataFrame) -> DataFrame:
 
 def late_changes(balance_input: DataFrame) -> DataFrame:
     """Accepted changes whose time is before the account's latest change time just before them."""
-    scanned = _running(accepted_changes(balance_input))
+    changes = accepted_changes(balance_input).select("partition", "offset", "ts", "name", "published_at")
+    scanned = _latest_before(changes)
     before = floor_to_epoch_millis(F.coalesce(F.col("_latest_before"), epoch()))
     published = F.timestamp_millis(F.unix_millis(F.col("published_at")))
     return (scanned.select("partition", "offset", "name", published.alias("published_at"),
@@ -115,11 +123,14 @@ def late_changes(balance_input: DataFrame) -> DataFrame:
 
 def input_quality(balance_input: DataFrame) -> DataFrame:
     """One-row profile: rows, records, null values, errors, dropped, accepted and late changes."""
+    # Copies are equal in every column: grouping on all of them counts copies
+    # in a hash aggregate (no sort-based first() over text).
     records = (decode_records(balance_input)
-               .groupBy(*RECORD_ID)
-               .agg(F.count(F.lit(1)).alias("copies"),
-                    *[F.first(c).alias(c) for c in ("ts", "status", "name", "balance", "published_at")]))
-    accepted = _running(records.where(F.col("status") == ACCEPTED), dedupe=False)
+               .groupBy(*RECORD_ID, "ts", "status", "name", "balance", "published_at")
+               .agg(F.count(F.lit(1)).alias("copies")))
+    accepted = _latest_before(records.where(F.col("status") == ACCEPTED)
+                              .select("partition", "offset", "ts", "name", "published_at", "copies", "status"),
+                              dedupe=False)
     late = F.unix_millis("published_at") < F.unix_millis(
         floor_to_epoch_millis(F.coalesce(F.col("_latest_before"), epoch())))
     flagged = accepted.select("copies", "status", late.alias("late")).unionByName(

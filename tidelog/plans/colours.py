@@ -60,9 +60,8 @@ def rejected(colour_input: DataFrame) -> DataFrame:
 def input_quality(colour_input: DataFrame) -> DataFrame:
     """One-row profile: rows, records, null values, valid and invalid lines, users, colours."""
     records = (parsed_lines(colour_input)
-               .groupBy(*RECORD_ID)
-               .agg(F.count(F.lit(1)).alias("copies"), F.first("value").alias("value"),
-                    F.first("valid").alias("valid")))
+               .groupBy(*RECORD_ID, "value", "valid")
+               .agg(F.count(F.lit(1)).alias("copies")))
     per_record = records.agg(
         F.sum("copies").cast("long").alias("rows"),
         F.count(F.lit(1)).alias("records"),

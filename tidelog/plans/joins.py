@@ -46,7 +46,7 @@ def snapshot_at(preference_changelog: DataFrame, at) -> DataFrame:
 
 def _with_colour_as_of(balance_input: DataFrame, table_log: DataFrame) -> DataFrame:
     """Accepted balance changes with the colour as of each and the running balance."""
-    changes = balances.accepted_changes(balance_input)
+    changes = balances.accepted_changes(balance_input).select("partition", "offset", "ts", "name", "balance")
     return asof_left_join(
         changes, table_log, key="name", value="colour", out="colour", order=LOG_ORDER,
         stream_running=[Running("running_balance", "sum", "balance")], dedupe_on=RECORD_ID)
@@ -83,8 +83,8 @@ def changelog_quality(preference_changelog: DataFrame) -> DataFrame:
     ``null_keys``, ``tombstones`` (keyed deletes), ``updates`` (keyed sets),
     ``keys`` (distinct keys) and ``present_keys`` (keys in the final table).
     """
-    records = (preference_changelog.groupBy(*RECORD_ID)
-               .agg(F.count(F.lit(1)).alias("copies"), F.first("key").alias("key"), F.first("value").alias("value")))
+    records = (preference_changelog.groupBy(*RECORD_ID, "key", "value")
+               .agg(F.count(F.lit(1)).alias("copies")))
     per_record = records.agg(
         F.sum("copies").cast("long").alias("rows"),
         F.count(F.lit(1)).alias("records"),

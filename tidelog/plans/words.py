@@ -75,8 +75,8 @@ def top_words(text_input: DataFrame, n: int = TOP_N) -> DataFrame:
 def input_quality(text_input: DataFrame) -> DataFrame:
     """One-row profile: rows, records, null, empty and wordless values, words, distinct words."""
     records = (text_input.select("partition", "offset", "value")
-               .groupBy(*RECORD_ID)
-               .agg(F.count(F.lit(1)).alias("copies"), F.first("value").alias("value")))
+               .groupBy(*RECORD_ID, "value")
+               .agg(F.count(F.lit(1)).alias("copies")))
     sized = records.select("copies", "value", F.size(split_words(F.col("value"))).alias("n"))
     per_record = sized.agg(
         F.sum("copies").cast("long").alias("rows"),
