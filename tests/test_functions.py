@@ -105,3 +105,34 @@ def test_record_encoders(spark):
     assert r.s == '{"name":"a\\"b\\\\c","balance":4294967294,"latestChangeTime":1700000000000,"count":2}'
     assert r.c == '{"colour":null,"balance":4294967294}'
     assert r.d == "2"
+
+
+def _split_model(value):
+    """Record-at-a-time model of the word rule: lowercase, split on non-word runs, drop trailing empties."""
+    import re
+    if value is None:
+        return None
+    if value == "":
+        return [""]
+    parts = re.split(r"[^A-Za-z0-9_]+", value.lower())
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+def test_words_match_record_model(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    alphabet = st.sampled_from(list("aZ09_ ,.!'\t\n-éÉßΣσ") + [" ", "İ", "\r\n", "日本"])
+    samples = []
+
+    @settings(max_examples=300, derandomize=True, database=None)
+    @given(st.lists(alphabet, max_size=12).map("".join))
+    def collect(text):
+        samples.append(text)
+
+    collect()
+    df = spark.createDataFrame([(t,) for t in samples], "value string")
+    got = [r.w for r in df.select(words(F.col("value")).alias("w")).collect()]
+    assert got == [_split_model(t) for t in samples]

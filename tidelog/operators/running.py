@@ -35,6 +35,9 @@ from pyspark.sql import functions as F
 KINDS = ("sum", "count", "max", "min", "last")
 BUCKET = "_bucket"
 DEFAULT_BUCKET_SECONDS = 60
+# Session setting for the default bucket width. A bucket should hold a
+# few million rows of the hottest key at most: narrow it as data grows.
+BUCKET_SECONDS_CONF = "spark.tidelog.bucketSeconds"
 
 
 @dataclass(frozen=True)
@@ -120,8 +123,9 @@ def running_aggregates(df: DataFrame, keys: list[str], order: list[str], aggs: l
 
     Rows whose key is null are not grouped and do not appear in the result.
 
-    ``bucket`` defaults to one-minute slices of the first order column, which
-    must then be a timestamp. ``dedupe_on`` names columns identifying a row
+    ``bucket`` defaults to slices of the first order column, which must then
+    be a timestamp: one minute, or ``spark.tidelog.bucketSeconds`` when the
+    session sets it. ``dedupe_on`` names columns identifying a row
     (such as ``partition, offset``); rows equal on them must be equal in
     every column (re-read copies), and are kept once. The result has
     ``df``'s columns plus one column per aggregate. Pass only the columns
@@ -129,7 +133,8 @@ def running_aggregates(df: DataFrame, keys: list[str], order: list[str], aggs: l
     only when every input column is used downstream.
     """
     if bucket is None:
-        bucket = time_bucket(order[0])
+        seconds = df.sparkSession.conf.get(BUCKET_SECONDS_CONF, None) or DEFAULT_BUCKET_SECONDS
+        bucket = time_bucket(order[0], int(seconds))
     part_keys = list(keys) + [BUCKET]
     # Rows with a null key belong to no group and are not aggregated. The
     # explicit filter also keeps both branches below identical (the join
