@@ -13,7 +13,8 @@ def test_jobs_write_all_outputs(spark, data_dir, tmp_path):
     written = {}
     for run in jobs.JOBS.values():
         written.update(run(spark, folder, out))
-    assert set(written) == {"word-count-output", "user-preference-changelog", "favourite-colour-output",
+    assert set(written) == {"word-count-output", "word-count-updates", "favourite-colour-updates",
+                            "user-preference-changelog", "favourite-colour-output",
                             "colour-input-quarantine", "balance-output", "balance-state",
                             "balance-input-quarantine", "balance-colour-changes"}
     for name in written:

@@ -3,10 +3,14 @@
 Each job reads its topic exports from an input folder and writes its outputs
 as zstd Parquet folders under an output folder:
 
-* ``word-count``: ``word-count-output`` (key = word, value = count as decimal text);
+* ``word-count``: ``word-count-output`` (key = word, value = count as decimal
+  text) and ``word-count-updates`` (one record per occurrence with the
+  running count);
 * ``favourite-colour``: ``user-preference-changelog`` (published for the
   balance-colour job), ``favourite-colour-output`` (key = colour, value =
-  count), ``colour-input-quarantine`` (invalid lines with the reason);
+  count), ``favourite-colour-updates`` (the count after every valid line,
+  decreases included), ``colour-input-quarantine`` (invalid lines with the
+  reason);
 * ``balance``: ``balance-output`` (one JSON state record per accepted
   change), ``balance-state`` (current state per account),
   ``balance-input-quarantine`` (error records with the reason);
@@ -31,6 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.functions.balance import ACCEPTED, ERROR_REASONS
+from tidelog.functions.encode import decimal_text
 from tidelog.plans import balances, colours, joins, words
 from tidelog.plans.common import BALANCE_TOPIC, COLOUR_TOPIC, PREFERENCE_TOPIC, TEXT_TOPIC, read
 from tidelog.sinks.records import write_quarantine, write_records
@@ -41,11 +46,22 @@ def _out(output_folder: str, name: str) -> str:
     return os.path.join(output_folder, name)
 
 
+def _update_records(updates: DataFrame, key: str) -> DataFrame:
+    """Update-stream records: key, the count as decimal text, and the record id of the update."""
+    return updates.select(F.col(key).alias("key"), decimal_text(F.col("count")).alias("value"),
+                          "partition", "offset", "count")
+
+
 def run_word_count(spark: SparkSession, input_folder: str, output_folder: str) -> dict[str, DataFrame]:
-    """Count words over all text lines and write the word-count output records."""
-    counts = words.counts(read(spark, input_folder, TEXT_TOPIC))
+    """Count words over all text lines; write the final counts and the per-occurrence update records."""
+    text_input = read(spark, input_folder, TEXT_TOPIC)
+    out = {}
     path = _out(output_folder, "word-count-output")
-    return {"word-count-output": write_records(spark, words.count_records(counts), path, path)}
+    out["word-count-output"] = write_records(spark, words.count_records(words.counts(text_input)), path, path)
+    path = _out(output_folder, "word-count-updates")
+    out["word-count-updates"] = write_records(
+        spark, _update_records(words.count_updates(text_input), "word"), path, path, sort_within=["key", "count"])
+    return out
 
 
 def run_favourite_colour(spark: SparkSession, input_folder: str, output_folder: str) -> dict[str, DataFrame]:
@@ -58,6 +74,10 @@ def run_favourite_colour(spark: SparkSession, input_folder: str, output_folder:
     path = _out(output_folder, "favourite-colour-output")
     out["favourite-colour-output"] = write_records(
         spark, colours.count_records(colours.counts(colour_input)), path, path)
+    path = _out(output_folder, "favourite-colour-updates")
+    out["favourite-colour-updates"] = write_records(
+        spark, _update_records(colours.count_updates(colour_input), "colour"), path, path,
+        sort_within=["key", "partition", "offset"])
     path = _out(output_folder, "colour-input-quarantine")
     out["colour-input-quarantine"] = write_quarantine(spark, colours.rejected(colour_input), path, path)
     return out

@@ -69,11 +69,12 @@ _SHIPPED: set[int] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make ``tidelog`` importable in Python workers (for pandas-based operators).
+    """Make ``tidelog`` importable in local Python workers (for pandas-based operators).
 
-    Clusters usually install the package on every node; shipping a zip of it
-    with ``addPyFile`` covers sessions where it is only on the driver. The
-    zip holds code only and is built once per Spark context.
+    On a cluster the package is installed on every node or shipped with
+    ``spark-submit --py-files``, and nothing is done here. In local mode the
+    workers may start outside the project folder, so a zip of the package
+    (code only, built once per Spark context) is added with ``addPyFile``.
     """
     import shutil
     import tempfile
@@ -81,7 +82,7 @@ def ship_package(spark: SparkSession) -> None:
     import tidelog
 
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if id(sc) in _SHIPPED or not sc.master.startswith("local"):
         return
     package_dir = os.path.dirname(os.path.abspath(tidelog.__file__))
     archive_base = os.path.join(tempfile.mkdtemp(prefix="tidelog-code-"), "tidelog")

@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidelog.functions.balance import ACCEPTED, ERROR_REASONS, with_decoded_balance_change
 from tidelog.functions.colour import parse_colour_line
+from tidelog.functions.encode import decimal_text
 from tidelog.functions.text import words
 from tidelog.operators.regroup import regroup_deltas, transitions
 from tidelog.plans.common import floor_to_epoch_millis
@@ -230,10 +231,14 @@ def _stream_deltas(spark: SparkSession, source: str, max_files: int | None) -> D
 
 def start_colour_count_updates(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                                max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Append each colour's count after every valid line (two chained keyed states)."""
+    """Append each colour's count after every valid line (two chained keyed states).
+
+    Rows carry the topic record form too: key = colour, value = count as decimal text.
+    """
     counted = _stream_deltas(spark, source, max_files).groupBy("colour").transformWithStateInPandas(
         statefulProcessor=GroupCount(), outputStructType=GroupCount.OUTPUT, outputMode="Append", timeMode="None")
-    return _append(counted, out_dir, checkpoint, "colour_count_updates", available_now)
+    records = counted.withColumn("key", F.col("colour")).withColumn("value", decimal_text(F.col("count")))
+    return _append(records, out_dir, checkpoint, "colour_count_updates", available_now)
 
 
 def start_favourite_colour(spark: SparkSession, source: str, table_dir: str, checkpoint: str,
