@@ -134,3 +134,18 @@ def test_record_operators_compose(spark):
     assert opts["kafka.isolation.level"] == "read_committed"
     assert opts["kafka.security.protocol"] == "SASL_SSL"
     assert opts["startingOffsets"] == "earliest"
+
+
+def test_segmented_fold_equals_sequential(spark):
+    rnd = random.Random(11)
+    rows = [("hot" if rnd.random() < 0.6 else f"k{rnd.randint(0, 4)}", at(rnd.randint(0, 20000)), i,
+             rnd.randint(1, 9)) for i in range(400)]
+    df = spark.createDataFrame(rows, "k string, ts timestamp, seq long, v long")
+    schema = "k string, seq long, total long, peak long"
+    kwargs = dict(key="k", order=["ts", "seq"], initial=lambda: (0, 0),
+                  step=lambda s, r: (s[0] + r.v, max(s[1], r.v)),
+                  emit=lambda r, s: {"k": r.k, "seq": r.seq, "total": s[0], "peak": s[1]}, output_schema=schema)
+    sequential = {(r.k, r.seq): (r.total, r.peak) for r in ordered_fold(df, **kwargs).collect()}
+    segmented = {(r.k, r.seq): (r.total, r.peak) for r in ordered_fold(
+        df, combine=lambda a, b: (a[0] + b[0], max(a[1], b[1])), bucket_seconds=600, **kwargs).collect()}
+    assert segmented == sequential and len(sequential) == len(rows)

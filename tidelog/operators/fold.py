@@ -1,21 +1,33 @@
 """Ordered fold per key with a caller-supplied step function.
 
-Some per-key logic is not an associative aggregate (the step may branch on
-the state, keep a history, compare against earlier values ...). This
-operator applies any Python step ``(state, row) -> state`` per key in a
-given order, from an initial state, and emits the state after each row.
-
-Rows are hash-partitioned on the key and sorted by ``(key, order)`` inside
-each partition (an external sort that spills), then streamed through
-``mapInPandas`` Arrow batch by batch; only the current key's state is held
-in memory, carried across batch boundaries. A hot key therefore costs one
-task's time but never more memory than one batch. When the step is
-associative, prefer :func:`tidelog.operators.running.running_aggregates`,
-which also splits hot keys across tasks.
+Some per-key logic is not a built-in aggregate (the step may branch on the
+state, keep a history, compare against earlier values ...). This operator
+applies any Python step ``(state, row) -> state`` per key in a given order,
+from an initial state, and emits the state after each row.
+
+Rows are hash-partitioned and sorted inside each partition (an external
+sort that spills), then streamed through ``mapInPandas`` Arrow batch by
+batch; only the current group's state is held in memory, carried across
+batch boundaries.
+
+Two modes:
+
+* **sequential** (no ``combine``): a key's rows are folded in one pass, so a
+  hot key costs one task's time (never more memory than one batch);
+* **segmented** (with an associative ``combine`` whose identity is
+  ``initial()``): rows are split by ``(key, time bucket)`` and folded from
+  the identity in parallel; each bucket's summary is combined with those of
+  earlier buckets (a key has at most as many as its time span has buckets)
+  to get the bucket's carry-in; the bucket is then folded again starting
+  from its carry-in. A hot key is spread over many tasks.
+
+States travel between phases as pickled bytes, so any Python value works.
 """
 
 from __future__ import annotations
 
+import itertools
+import pickle
 from collections.abc import Callable, Iterator
 from typing import Any
 
@@ -23,34 +35,86 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from tidelog.operators.running import BUCKET, time_bucket
 from tidelog.session import ship_package
 
+_STATE = "_fold_state"
+
+
+def _fold_groups(batches: Iterator[pd.DataFrame], group_cols: list[str], columns: list[str],
+                 start: Callable[[Any], Any], step, emit_row, emit_group,
+                 start_col: str | None = None) -> Iterator[pd.DataFrame]:
+    """Fold rows sorted by ``group_cols`` group by group.
+
+    ``start(value)`` gives a group's first state (``value`` from ``start_col``
+    of its first row, or None); ``emit_row(row, state)`` and
+    ``emit_group(group, state)`` build output rows (either may be None).
+    """
+    current, state, seen = None, None, False
+    for pdf in batches:
+        out = []
+        groups = pdf[group_cols].itertuples(index=False, name=None)
+        starts = pdf[start_col].tolist() if start_col else itertools.repeat(None)
+        for row, group, first in zip(pdf[columns].itertuples(index=False, name="Row"), groups, starts):
+            if not seen or group != current:
+                if seen and emit_group is not None:
+                    out.append(emit_group(current, state))
+                current, state, seen = group, start(first), True
+            state = step(state, row)
+            if emit_row is not None:
+                out.append(emit_row(row, state))
+        if out:
+            yield pd.DataFrame(out)
+    if seen and emit_group is not None:
+        yield pd.DataFrame([emit_group(current, state)])
+
 
 def ordered_fold(df: DataFrame, key: str, order: list[str], initial: Callable[[], Any],
                  step: Callable[[Any, Any], Any], emit: Callable[[Any, Any], dict],
-                 output_schema: T.StructType | str) -> DataFrame:
+                 output_schema: T.StructType | str, combine: Callable[[Any, Any], Any] | None = None,
+                 bucket_seconds: int = 3600) -> DataFrame:
     """Fold rows per ``key`` in ``order``; emit one output row per input row.
 
     ``initial()`` builds a key's starting state; ``step(state, row)`` returns
     the next state (``row`` is a named tuple of ``df``'s columns);
     ``emit(row, state)`` returns the output row (a dict matching
-    ``output_schema``) for the state after ``row``.
+    ``output_schema``) for the state after ``row``. With ``combine(a, b)``
+    (associative, ``initial()`` its identity, and ``step(s, r) ==
+    combine(s, step(initial(), r))``) the fold runs segmented over
+    ``bucket_seconds`` slices of the first order column, which must then be a
+    timestamp.
     """
     ship_package(df.sparkSession)
     columns = df.columns
+    if combine is None:
+        def sequential(batches):
+            return _fold_groups(batches, [key], columns, lambda _: initial(), step, emit, None)
+        return df.repartition(key).sortWithinPartitions(key, *order).mapInPandas(sequential, output_schema)
+
+    part = [key, BUCKET]
+    # One shuffle on (key, bucket) feeds both the summaries and the re-fold.
+    rows = df.withColumn(BUCKET, time_bucket(order[0], bucket_seconds)).repartition(*part)
+
+    def summarise(batches):
+        return _fold_groups(batches, part, columns, lambda _: initial(), step, None,
+                            lambda g, s: {key: g[0], BUCKET: int(g[1]), _STATE: pickle.dumps(s)})
+
+    summary_schema = T.StructType([df.schema[key], T.StructField(BUCKET, T.LongType()),
+                                   T.StructField(_STATE, T.BinaryType())])
+    summaries = rows.sortWithinPartitions(*part, *order).mapInPandas(summarise, summary_schema)
+
+    def carry_ins(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(BUCKET)
+        acc, out = initial(), []
+        for blob in pdf[_STATE]:
+            out.append(pickle.dumps(acc))
+            acc = combine(acc, pickle.loads(blob))
+        return pd.DataFrame({key: pdf[key].values, BUCKET: pdf[BUCKET].values, _STATE: out})
+
+    carries = summaries.groupBy(key).applyInPandas(carry_ins, summary_schema)
+    with_carry = rows.join(carries, on=part, how="left").sortWithinPartitions(*part, *order)
+
+    def refold(batches):
+        return _fold_groups(batches, part, columns, pickle.loads, step, emit, None, start_col=_STATE)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current_key, state = object(), None
-        for pdf in batches:
-            out = []
-            for row in pdf[columns].itertuples(index=False, name="Row"):
-                k = getattr(row, key)
-                if k != current_key:
-                    current_key, state = k, initial()
-                state = step(state, row)
-                out.append(emit(row, state))
-            if out:
-                yield pd.DataFrame(out)
-
-    sorted_rows = df.repartition(key).sortWithinPartitions(key, *order)
-    return sorted_rows.mapInPandas(run, output_schema)
+    return with_carry.select(*columns, BUCKET, _STATE).mapInPandas(refold, output_schema)

@@ -1,7 +1,8 @@
 """A caller-supplied fold over the balance stream.
 
-The balance job's fold, written as a plain Python step function and applied
-with :func:`tidelog.operators.fold.ordered_fold`: per account, in log order,
+The balance job's fold, written as plain Python step and combine functions
+and applied with :func:`tidelog.operators.fold.ordered_fold` in segmented
+mode, so the hot demo account is folded over many tasks: per account, in log order,
 from the state ``(balance 0, latest time at the epoch, count 0)``, each
 accepted change adds its amount, moves the latest time forward only, and
 counts one. Every intermediate state is emitted. Its output equals the
@@ -41,6 +42,11 @@ def apply_balance_change(state: BalanceState, row) -> BalanceState:
     return BalanceState(state.balance + int(row.balance), max(state.latest_ms, int(row.published_ms)), state.count + 1)
 
 
+def combine_balance_states(a: BalanceState, b: BalanceState) -> BalanceState:
+    """Merge two consecutive segments' states: amounts and counts add, the time is the later one."""
+    return BalanceState(a.balance + b.balance, max(a.latest_ms, b.latest_ms), a.count + b.count)
+
+
 def emit_balance_state(row, state: BalanceState) -> dict:
     return {
         "partition": int(row.partition), "offset": int(row.offset), "name": row.name,
@@ -55,7 +61,8 @@ def balance_fold(balance_input: DataFrame) -> DataFrame:
     changes = drop_copies(balances.accepted_changes(balance_input)).select(
         "partition", "offset", "ts", "name", "balance", F.unix_millis("published_at").alias("published_ms"))
     return ordered_fold(changes, key="name", order=LOG_ORDER, initial=initial_balance_state,
-                        step=apply_balance_change, emit=emit_balance_state, output_schema=FOLD_OUTPUT)
+                        step=apply_balance_change, emit=emit_balance_state, output_schema=FOLD_OUTPUT,
+                        combine=combine_balance_states)
 
 
 def balance_fold_with_custom_state(spark: SparkSession, folder: str) -> DataFrame:
