@@ -71,3 +71,21 @@ def test_word_counts_count_copies_once(topic):
     updates = [(r.offset, r.pos, r["count"]) for r in words.count_updates(lines).where("word = 'the'")
                .orderBy("offset", "pos").collect()]
     assert updates == [(1, 0, 1), (1, 2, 2), (2, 0, 3)]
+
+
+def test_moment_accepts_zoned_and_plain_text(spark):
+    from tidelog.plans.common import moment
+    r = spark.range(1).select(
+        F.unix_millis(moment("2026-02-15 00:00:00")).alias("plain"),
+        F.unix_millis(moment("2026-02-15T00:00:00Z")).alias("z"),
+        F.unix_millis(moment("2026-02-14 19:00:00-05:00")).alias("offset")).first()
+    assert r.plain == r.z == r.offset == 1771113600000
+
+
+def test_colour_counts_from_deltas_equal_table_counts(spark, data_dir):
+    import os
+    folder = os.path.join(data_dir, "odd")
+    lines = colours.read(spark, folder, "colour_input")
+    a = {r.colour: r["count"] for r in colours.counts(lines).collect()}
+    b = {r.colour: r["count"] for r in colours.counts_from_deltas(lines).collect()}
+    assert a == b

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ COLOUR_TOPIC = "colour_input"
 PREFERENCE_TOPIC = "preference_changelog"
 BALANCE_TOPIC = "balance_input"
 
+# A time text that already names its zone: Z, or an offset after the time of day.
+_HAS_ZONE = re.compile(r"(Z|[+-]\d{2}(:?\d{2})?)$", re.IGNORECASE)
+
 
 def epoch() -> Column:
     """1970-01-01 00:00:00 UTC as a timestamp."""
@@ -27,8 +32,8 @@ def moment(value) -> Column:
     """A point in time given as a timestamp, a Column, or ISO text (zone-less text is UTC)."""
     if isinstance(value, Column):
         return value.cast("timestamp")
-    if isinstance(value, str) and not value.rstrip().endswith(("Z", "z")) and "+" not in value[10:]:
-        value = value + "+00:00"
+    if isinstance(value, str) and not _HAS_ZONE.search(value.strip()):
+        value = value.strip() + "+00:00"
     return F.lit(value).cast("timestamp")
 
 
