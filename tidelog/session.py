@@ -49,11 +49,14 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = None
     if root:
         return root
-    sc = spark.sparkContext
+    base = os.path.join(os.environ.get("TMPDIR", "/tmp"), f"tidelog-checkpoints-{uuid.uuid4().hex[:12]}")
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        return base
     root = sc.getCheckpointDir()
     if not root:
-        base = os.environ.get("TMPDIR", "/tmp")
-        sc.setCheckpointDir(os.path.join(base, f"tidelog-checkpoints-{uuid.uuid4().hex[:12]}"))
+        sc.setCheckpointDir(base)
         root = sc.getCheckpointDir()
     if root.startswith("file:"):
         root = root[len("file:"):]
@@ -81,7 +84,10 @@ def ship_package(spark: SparkSession) -> None:
 
     import tidelog
 
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        return
     if id(sc) in _SHIPPED or not sc.master.startswith("local"):
         return
     package_dir = os.path.dirname(os.path.abspath(tidelog.__file__))

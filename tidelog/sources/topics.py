@@ -112,8 +112,12 @@ def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> Data
     that already have enough partitions (the normal case on a cluster) are
     returned unchanged.
     """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the input as read.
+        return df
+    if partitions >= target:
         return df
     return df.repartition(target, *RECORD_ID)

@@ -43,6 +43,10 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 # Copies of a record share its broker time; state for a record id is kept
 # this long behind the newest time seen.
 COPY_HORIZON = "1 hour"
+# Files per micro-batch. Starting from the earliest record, an uncapped first
+# batch would hold the whole backlog; keyed processors sort each key's rows
+# of a batch in memory, so batches stay bounded.
+FILES_PER_TRIGGER = 32
 
 
 def prepare_session(spark: SparkSession) -> None:
@@ -91,21 +95,21 @@ def _stream_tokens(spark: SparkSession, source: str, max_files: int | None) -> D
 
 
 def start_line_tokens(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                      max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
+                      max_files: int | None = FILES_PER_TRIGGER, available_now: bool = True) -> StreamingQuery:
     """Append one row per word of each new text line: ``partition, offset, pos, word``."""
     tokens = _stream_tokens(spark, source, max_files).select("partition", "offset", "pos", "word")
     return _append(tokens, out_dir, checkpoint, "line_tokens", available_now)
 
 
 def start_word_count(spark: SparkSession, source: str, table_dir: str, checkpoint: str,
-                     max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
+                     max_files: int | None = FILES_PER_TRIGGER, available_now: bool = True) -> StreamingQuery:
     """Keep ``word, count`` up to date: each micro-batch upserts the words whose count changed."""
     counts = _stream_tokens(spark, source, max_files).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     return _upsert(counts, table_dir, ["word"], checkpoint, "word_count", available_now)
 
 
 def start_word_count_updates(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                             max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
+                             max_files: int | None = FILES_PER_TRIGGER, available_now: bool = True) -> StreamingQuery:
     """Append each word's running count after every occurrence."""
     prepare_session(spark)
     tokens = _stream_tokens(spark, source, max_files)
@@ -127,7 +131,7 @@ def _stream_accepted(spark: SparkSession, source: str, max_files: int | None) ->
 
 
 def start_balance_updates(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                          max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
+                          max_files: int | None = FILES_PER_TRIGGER, available_now: bool = True) -> StreamingQuery:
     """Append each account's running state after every accepted change (per-name keyed state)."""
     prepare_session(spark)
     folded = _stream_accepted(spark, source, max_files).groupBy("name").transformWithStateInPandas(
@@ -136,7 +140,7 @@ def start_balance_updates(spark: SparkSession, source: str, out_dir: str, checkp
 
 
 def start_balance_rejects(spark: SparkSession, source: str, quarantine_dir: str, checkpoint: str,
-                          max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
+                          max_files: int | None = FILES_PER_TRIGGER, available_now: bool = True) -> StreamingQuery:
     """Append error records with their reason to a quarantine folder."""
     rejects = (_stream_decoded(spark, source, max_files).where(F.col("status").isin(*ERROR_REASONS))
                .select("partition", "offset", "value", F.col("status").alias("reason")))
@@ -144,7 +148,7 @@ def start_balance_rejects(spark: SparkSession, source: str, quarantine_dir: str,
 
 
 def start_balance_state(spark: SparkSession, source: str, table_dir: str, checkpoint: str,
-                        max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
+                        max_files: int | None = FILES_PER_TRIGGER, available_now: bool = True) -> StreamingQuery:
     """Keep each account's current state in an upsert table, changed names per micro-batch."""
     state = (_stream_accepted(spark, source, max_files).groupBy("name")
              .agg(F.sum("balance").cast("long").alias("balance"), F.max("published_ms").alias("_latest_ms"),
@@ -163,7 +167,7 @@ def read_balance_state_store(spark: SparkSession, checkpoint: str) -> DataFrame:
 
 
 def start_balance_with_colour(spark: SparkSession, balance_source: str, preference_source: str, out_dir: str,
-                              checkpoint: str, max_files: int | None = None,
+                              checkpoint: str, max_files: int | None = FILES_PER_TRIGGER,
                               available_now: bool = True) -> StreamingQuery:
     """Append each accepted change with the account's colour at that moment and its running balance."""
     prepare_session(spark)
@@ -183,7 +187,7 @@ def start_balance_with_colour(spark: SparkSession, balance_source: str, preferen
 # preferences and colours ------------------------------------------------------------------
 
 def start_preference_table(spark: SparkSession, source: str, table_dir: str, checkpoint: str,
-                           max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
+                           max_files: int | None = FILES_PER_TRIGGER, available_now: bool = True) -> StreamingQuery:
     """Maintain ``user, colour`` from the changelog: set keys are upserted, tombstoned keys deleted.
 
     The last record per key (by offset) is a ``max_by`` aggregate, which
@@ -207,7 +211,7 @@ def _stream_preferences(spark: SparkSession, source: str, max_files: int | None)
 
 
 def start_colour_transitions(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                             max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
+                             max_files: int | None = FILES_PER_TRIGGER, available_now: bool = True) -> StreamingQuery:
     """Append every change of a user's colour: ``partition, offset, user, old_colour, new_colour``."""
     hist = _stream_preferences(spark, source, max_files)
     out = (transitions(hist, "colour", "old_colour")
@@ -216,7 +220,7 @@ def start_colour_transitions(spark: SparkSession, source: str, out_dir: str, che
 
 
 def start_user_preference_changelog(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                                    max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
+                                    max_files: int | None = FILES_PER_TRIGGER, available_now: bool = True) -> StreamingQuery:
     """Append the user-preference changelog: ``user, seq, colour, ts`` per valid line."""
     hist = _stream_preferences(spark, source, max_files)
     return _append(hist.select("user", "seq", "colour", "ts"), out_dir, checkpoint, "preference_changelog",
@@ -230,7 +234,7 @@ def _stream_deltas(spark: SparkSession, source: str, max_files: int | None) -> D
 
 
 def start_colour_count_updates(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                               max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
+                               max_files: int | None = FILES_PER_TRIGGER, available_now: bool = True) -> StreamingQuery:
     """Append each colour's count after every valid line (two chained keyed states).
 
     Rows carry the topic record form too: key = colour, value = count as decimal text.
@@ -242,7 +246,7 @@ def start_colour_count_updates(spark: SparkSession, source: str, out_dir: str, c
 
 
 def start_favourite_colour(spark: SparkSession, source: str, table_dir: str, checkpoint: str,
-                           max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
+                           max_files: int | None = FILES_PER_TRIGGER, available_now: bool = True) -> StreamingQuery:
     """Keep users per colour in an upsert table; counts fall when users leave a colour."""
     counts = (_stream_deltas(spark, source, max_files).groupBy("colour")
               .agg(F.sum("delta").cast("long").alias("count")))
