@@ -78,8 +78,9 @@ def test_moment_accepts_zoned_and_plain_text(spark):
     r = spark.range(1).select(
         F.unix_millis(moment("2026-02-15 00:00:00")).alias("plain"),
         F.unix_millis(moment("2026-02-15T00:00:00Z")).alias("z"),
-        F.unix_millis(moment("2026-02-14 19:00:00-05:00")).alias("offset")).first()
-    assert r.plain == r.z == r.offset == 1771113600000
+        F.unix_millis(moment("2026-02-14 19:00:00-05:00")).alias("offset"),
+        F.unix_millis(moment("2026-02-15")).alias("date")).first()
+    assert r.plain == r.z == r.offset == r.date == 1771113600000
 
 
 def test_colour_counts_from_deltas_equal_table_counts(spark, data_dir):

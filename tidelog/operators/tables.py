@@ -12,6 +12,8 @@ cannot change the result.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +36,24 @@ def changelog_to_table(changelog: DataFrame, key: str, value: str, order: list[s
     return latest.where(F.col(value).isNotNull())
 
 
-def as_of(df: DataFrame, ts_col: str, moment) -> DataFrame:
-    """Rows with ``ts_col`` at or before ``moment`` (a timestamp, or text such as ``'2026-02-15 00:00:00'``)."""
-    bound = F.lit(moment) if not isinstance(moment, Column) else moment
-    return df.where(F.col(ts_col) <= bound.cast("timestamp"))
+# A time text that already names its zone: Z, or an offset after the time of day.
+_HAS_ZONE = re.compile(r"\d{2}:\d{2}(:\d{2}(\.\d+)?)?\s*(Z|[+-]\d{2}(:?\d{2})?)$", re.IGNORECASE)
+_DATE_ONLY = re.compile(r"\d{4}-\d{2}-\d{2}")
+
+
+def moment(value) -> Column:
+    """A point in time given as a timestamp, a Column, or ISO text (zone-less text is UTC; a date is its midnight)."""
+    if isinstance(value, Column):
+        return value.cast("timestamp")
+    if isinstance(value, str):
+        value = value.strip()
+        if _DATE_ONLY.fullmatch(value):
+            value += " 00:00:00"
+        if not _HAS_ZONE.search(value):
+            value += "+00:00"
+    return F.lit(value).cast("timestamp")
+
+
+def as_of(df: DataFrame, ts_col: str, at) -> DataFrame:
+    """Rows with ``ts_col`` at or before ``at`` (see :func:`moment`); the filter reaches the scan."""
+    return df.where(F.col(ts_col) <= moment(at))

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidelog.operators.tables import moment
 from tidelog.sources.topics import read_topic, spread_small_input, topic_path
 
 TEXT_TOPIC = "text_input"
@@ -14,9 +13,6 @@ COLOUR_TOPIC = "colour_input"
 PREFERENCE_TOPIC = "preference_changelog"
 BALANCE_TOPIC = "balance_input"
 
-# A time text that already names its zone: Z, or an offset after the time of day.
-_HAS_ZONE = re.compile(r"(Z|[+-]\d{2}(:?\d{2})?)$", re.IGNORECASE)
-
 
 def epoch() -> Column:
     """1970-01-01 00:00:00 UTC as a timestamp."""
@@ -28,15 +24,6 @@ def read(spark: SparkSession, folder: str, topic: str) -> DataFrame:
     return spread_small_input(read_topic(spark, topic_path(folder, topic)))
 
 
-def moment(value) -> Column:
-    """A point in time given as a timestamp, a Column, or ISO text (zone-less text is UTC)."""
-    if isinstance(value, Column):
-        return value.cast("timestamp")
-    if isinstance(value, str) and not _HAS_ZONE.search(value.strip()):
-        value = value.strip() + "+00:00"
-    return F.lit(value).cast("timestamp")
-
-
 def floor_to_epoch_millis(ts: Column) -> Column:
     """Truncate to milliseconds and raise anything before 1970-01-01 UTC to the epoch."""
     return F.greatest(F.timestamp_millis(F.unix_millis(ts)), epoch())
