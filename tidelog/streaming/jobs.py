@@ -41,8 +41,11 @@ from tidelog.streaming.processors import BalanceFold, BalanceWithColour, GroupCo
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # Copies of a record share its broker time; state for a record id is kept
-# this long behind the newest time seen.
+# this long behind the newest time seen. A record arriving further behind
+# (a partition lagging the others by more than this) would be taken for a
+# copy, so the horizon must exceed the largest lag between partitions.
 COPY_HORIZON = "1 hour"
+COPY_HORIZON_CONF = "spark.tidelog.copyHorizon"
 # Files per micro-batch. Starting from the earliest record, an uncapped first
 # batch would hold the whole backlog; keyed processors sort each key's rows
 # of a batch in memory, so batches stay bounded.
@@ -61,8 +64,12 @@ def prepare_session(spark: SparkSession) -> None:
 
 
 def distinct_records(stream: DataFrame, extra_id: list[str] | None = None) -> DataFrame:
-    """Drop re-read copies (same record id) from a stream of topic records."""
-    return (stream.withWatermark("ts", COPY_HORIZON)
+    """Drop re-read copies (same record id) from a stream of topic records.
+
+    The horizon is ``spark.tidelog.copyHorizon`` when the session sets it.
+    """
+    horizon = stream.sparkSession.conf.get(COPY_HORIZON_CONF, None) or COPY_HORIZON
+    return (stream.withWatermark("ts", horizon)
             .dropDuplicatesWithinWatermark(list(extra_id or []) + RECORD_ID))
 
 
