@@ -21,6 +21,7 @@ CASES = [
     (balances.balance_late_changes, balances_sql.BALANCE_LATE_CHANGES),
     (balances.repeated_balance_payloads, balances_sql.REPEATED_BALANCE_PAYLOADS),
     (balances.top_balance_accounts, balances_sql.TOP_BALANCES),
+    (balances.balance_daily_totals, balances_sql.BALANCE_DAILY_TOTALS),
     (joins.preference_snapshot, joins_sql.PREFERENCE_SNAPSHOT),
     (joins.preference_snapshot_at_time, joins_sql.PREFERENCE_SNAPSHOT_AT_TIME),
     (joins.balance_with_colour, joins_sql.BALANCE_WITH_COLOUR),

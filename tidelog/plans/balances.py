@@ -154,6 +154,22 @@ def repeated_payloads(balance_input: DataFrame) -> DataFrame:
             .where(F.col("records") >= 2))
 
 
+def daily_totals(balance_input: DataFrame) -> DataFrame:
+    """Per UTC day of broker time: accepted changes, their total amount and the accounts that changed.
+
+    The day comes from epoch seconds, so it does not depend on the session
+    time zone. Distinct accounts are counted in two steps (per day and
+    account, then per day), so one busy day is reduced before its final row.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("ts") / 86400).cast("int")).alias("day")
+    changes = drop_copies(accepted_changes(balance_input).select("partition", "offset", "ts", "name", "balance"))
+    per_account = (changes.groupBy(day, "name")
+                   .agg(F.count(F.lit(1)).alias("n"), F.sum("balance").cast("long").alias("amount")))
+    return per_account.groupBy("day").agg(
+        F.sum("n").cast("long").alias("changes"), F.sum("amount").cast("long").alias("amount"),
+        F.count(F.lit(1)).alias("accounts"))
+
+
 def top_balances(balance_input: DataFrame, n: int = TOP_N) -> DataFrame:
     """The ``n`` accounts with the largest balance (ties by name): ``rank, name, balance, count``."""
     top = state(balance_input).orderBy(F.col("balance").desc(), F.col("name").asc()).limit(n)
@@ -208,5 +224,9 @@ def repeated_balance_payloads(spark: SparkSession, folder: str) -> DataFrame:
     return repeated_payloads(read(spark, folder, BALANCE_TOPIC))
 
 
+def balance_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return daily_totals(read(spark, folder, BALANCE_TOPIC))
+
+
 def top_balance_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return top_balances(read(spark, folder, BALANCE_TOPIC))

@@ -132,3 +132,10 @@ SELECT partition, "offset", name AS "key",
        || ',"count":' || "count" || '}}' AS "value"
 FROM running
 """
+
+BALANCE_DAILY_TOTALS = f"""
+WITH {DECODED_BALANCE_RECORDS}
+SELECT (DATE '1970-01-01' + CAST(floor(epoch_us(ts) / 86400000000) AS INTEGER)) AS "day",
+       count(*) AS changes, sum(balance)::BIGINT AS amount, count(DISTINCT name) AS accounts
+FROM accepted GROUP BY 1
+"""
