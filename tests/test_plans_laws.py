@@ -55,3 +55,10 @@ def test_word_laws(spark, folder):
     assert q.distinct_words == counts.count()
     top = words.top_100_words(spark, folder).collect()
     assert [r["rank"] for r in top] == list(range(1, len(top) + 1))
+
+
+def test_custom_fold_equals_built_in_running_scan(spark, folder):
+    from tidelog.plans import folds
+    from tidelog.testing import diff_rows, spark_rows
+    folded = spark_rows(folds.balance_fold_with_custom_state(spark, folder))
+    assert diff_rows(folded, spark_rows(balances.balance_updates(spark, folder))) == []
