@@ -37,7 +37,8 @@ def asof_left_join(stream: DataFrame, changelog: DataFrame, key: str, value: str
     Both inputs carry ``key`` and the ``order`` columns (the first must be the
     shared timestamp). ``changelog`` carries ``value`` (null deletes). Adds
     ``out`` to every stream row: the table's value for its key just then, or
-    null. ``stream_running`` aggregates are computed over stream rows only, in
+    null. Stream rows with a null key are skipped, as a keyed stream skips
+    them before any join. ``stream_running`` aggregates are computed over stream rows only, in
     the same pass. ``dedupe_on`` drops re-read copies of either input.
     """
     stream_running = stream_running or []
