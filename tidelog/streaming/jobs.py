@@ -13,11 +13,14 @@ with exactly-once semantics:
   an idempotent change table (:mod:`tidelog.sinks.change_table`).
 
 Progress lives in the checkpoint folder: a stopped query restarts from its
-last committed micro-batch without loss or double counting. Re-read copies
-are dropped with ``dropDuplicatesWithinWatermark`` on the record id;
-copies carry the same broker time, so the watermark bounds that state
-without dropping anything that is not a copy of a record already seen.
-Keyed state never expires, so late events are always applied.
+last committed micro-batch without loss or double counting. Keyed-state jobs
+drop re-read copies exactly, with per-partition high-water marks in the
+key's state (:mod:`tidelog.streaming.processors`), so nothing is dropped for
+its age. Jobs built on Spark's own aggregates (word counts, line tokens,
+rejects) drop copies with ``dropDuplicatesWithinWatermark`` on the record
+id; copies carry their original's broker time, and the horizon must exceed
+the lag between topic partitions. Keyed state never expires, so late events
+are always applied.
 """
 
 from __future__ import annotations
@@ -87,16 +90,18 @@ def _append(df: DataFrame, out_dir: str, checkpoint: str, name: str, available_n
 
 
 def _upsert(df: DataFrame, table_dir: str, keys: list[str], checkpoint: str, name: str,
-            available_now: bool = True, interval: str | None = None) -> StreamingQuery:
+            available_now: bool = True, interval: str | None = None, mode: str = "update") -> StreamingQuery:
     writer = (df.writeStream.foreachBatch(upsert_writer(table_dir, keys)).option("checkpointLocation", checkpoint)
-              .outputMode("update").queryName(name))
+              .outputMode(mode).queryName(name))
     return _trigger(writer, available_now, interval).start()
 
 
 # word count -------------------------------------------------------------------------------
 
-def _stream_tokens(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
-    records = distinct_records(read_topic_stream(spark, source, max_files))
+def _stream_tokens(spark: SparkSession, source: str, max_files: int | None, drop_copies: bool = True) -> DataFrame:
+    records = read_topic_stream(spark, source, max_files)
+    if drop_copies:
+        records = distinct_records(records)
     return (records.select("partition", "offset", "ts", F.posexplode(words(F.col("value"))).alias("pos", "word"))
             .withColumn("pos", F.col("pos").cast("int")))
 
@@ -119,7 +124,7 @@ def start_word_count_updates(spark: SparkSession, source: str, out_dir: str, che
                              max_files: int | None = FILES_PER_TRIGGER, available_now: bool = True) -> StreamingQuery:
     """Append each word's running count after every occurrence."""
     prepare_session(spark)
-    tokens = _stream_tokens(spark, source, max_files)
+    tokens = _stream_tokens(spark, source, max_files, drop_copies=False)
     counted = tokens.groupBy("word").transformWithStateInPandas(
         statefulProcessor=RunningCount(), outputStructType=RunningCount.OUTPUT, outputMode="Append", timeMode="None")
     return _append(counted, out_dir, checkpoint, "word_count_updates", available_now)
@@ -127,13 +132,16 @@ def start_word_count_updates(spark: SparkSession, source: str, out_dir: str, che
 
 # balance ----------------------------------------------------------------------------------
 
-def _stream_decoded(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
-    records = distinct_records(read_topic_stream(spark, source, max_files))
+def _stream_decoded(spark: SparkSession, source: str, max_files: int | None, drop_copies: bool = True) -> DataFrame:
+    records = read_topic_stream(spark, source, max_files)
+    if drop_copies:
+        records = distinct_records(records)
     return with_decoded_balance_change(records.select("partition", "offset", "ts", "value"))
 
 
 def _stream_accepted(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
-    return (_stream_decoded(spark, source, max_files).where(F.col("status") == ACCEPTED)
+    """Accepted changes; copies are left for the keyed state to drop exactly."""
+    return (_stream_decoded(spark, source, max_files, drop_copies=False).where(F.col("status") == ACCEPTED)
             .select("partition", "offset", "ts", "name", "balance", F.unix_millis("published_at").alias("published_ms")))
 
 
@@ -157,12 +165,12 @@ def start_balance_rejects(spark: SparkSession, source: str, quarantine_dir: str,
 def start_balance_state(spark: SparkSession, source: str, table_dir: str, checkpoint: str,
                         max_files: int | None = FILES_PER_TRIGGER, available_now: bool = True) -> StreamingQuery:
     """Keep each account's current state in an upsert table, changed names per micro-batch."""
-    state = (_stream_accepted(spark, source, max_files).groupBy("name")
-             .agg(F.sum("balance").cast("long").alias("balance"), F.max("published_ms").alias("_latest_ms"),
-                  F.count(F.lit(1)).alias("count"))
-             .select("name", "balance",
-                     floor_to_epoch_millis(F.timestamp_millis("_latest_ms")).alias("latest_change_time"), "count"))
-    return _upsert(state, table_dir, ["name"], checkpoint, "balance_state", available_now)
+    prepare_session(spark)
+    latest = _stream_accepted(spark, source, max_files).groupBy("name").transformWithStateInPandas(
+        statefulProcessor=BalanceFold(latest_only=True), outputStructType=BalanceFold.OUTPUT,
+        outputMode="Append", timeMode="None")
+    state = latest.select("name", "balance", "latest_change_time", "count")
+    return _upsert(state, table_dir, ["name"], checkpoint, "balance_state", available_now, mode="append")
 
 
 def read_balance_state_store(spark: SparkSession, checkpoint: str) -> DataFrame:
@@ -181,7 +189,7 @@ def start_balance_with_colour(spark: SparkSession, balance_source: str, preferen
     changes = _stream_accepted(spark, balance_source, max_files).select(
         "name", "ts", F.lit(1).alias("side"), "partition", "offset", F.lit(None).cast("string").alias("colour"),
         "balance")
-    prefs = (distinct_records(read_topic_stream(spark, preference_source, max_files))
+    prefs = (read_topic_stream(spark, preference_source, max_files)
              .where(F.col("key").isNotNull())
              .select(F.col("key").alias("name"), "ts", F.lit(0).alias("side"), "partition", "offset",
                      F.col("value").alias("colour"), F.lit(None).cast("int").alias("balance")))
@@ -209,7 +217,7 @@ def start_preference_table(spark: SparkSession, source: str, table_dir: str, che
 
 def _stream_preferences(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
     prepare_session(spark)
-    records = distinct_records(read_topic_stream(spark, source, max_files))
+    records = read_topic_stream(spark, source, max_files)
     parsed = records.select("partition", "offset", "ts", parse_colour_line(F.col("value")).alias("p"))
     lines = parsed.where("p.valid").select("partition", "offset", "ts", "p.user", "p.colour")
     return lines.groupBy("user").transformWithStateInPandas(

@@ -9,11 +9,19 @@ Rows of one key arrive in a micro-batch possibly split over several Arrow
 chunks, so they are concatenated and sorted before folding. Micro-batch
 size is capped at the source (files or offsets per trigger), which bounds
 the rows a key can bring into one call.
+
+Re-read copies are dropped exactly, without any time horizon: each key keeps
+the highest record id it applied per topic partition. A topic partition is
+read in offset order, so a record at or below its partition's mark was
+already applied and is a copy; copies inside one micro-batch are exact
+repeats and are dropped as such. Copies share the key of their original,
+so they always meet the same state.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import pickle
 from collections.abc import Iterator
 
 import pandas as pd
@@ -30,18 +38,45 @@ def _ms_to_ts(ms: int) -> dt.datetime:
     return dt.datetime.fromtimestamp(ms / 1000, tz=UTC)
 
 
+MARKS_STATE = "marks binary"
+
+
+def _fresh(batch: pd.DataFrame, state, part_cols: list[str], id_cols: list[str]) -> pd.DataFrame:
+    """Rows of a sorted batch not applied before; advances the key's per-partition marks in ``state``."""
+    batch = batch.drop_duplicates(subset=part_cols + id_cols)
+    marks = pickle.loads(state.get()[0]) if state.exists() else {}
+    parts = list(batch[part_cols].itertuples(index=False, name=None))
+    ids = list(batch[id_cols].itertuples(index=False, name=None))
+    keep = []
+    for p, i in zip(parts, ids):
+        fresh = p not in marks or i > marks[p]
+        keep.append(fresh)
+        if fresh:
+            marks[p] = i
+    state.update((pickle.dumps(marks),))
+    return batch[keep]
+
+
 class BalanceFold(StatefulProcessor):
-    """Per account: running balance, latest change time (ms, floored at the epoch) and count."""
+    """Per account: running balance, latest change time (ms, floored at the epoch) and count.
+
+    Emits the state after every change, or with ``latest_only`` only the
+    account's last state of each micro-batch (for an upserted table).
+    """
 
     OUTPUT = ("partition int, offset long, name string, balance long, "
               "latest_change_time timestamp, count long")
     STATE = "balance long, latest_ms long, count long"
 
+    def __init__(self, latest_only: bool = False):
+        self.latest_only = latest_only
+
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.state = handle.getValueState("balance_state", self.STATE)
+        self.marks = handle.getValueState("applied", MARKS_STATE)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = _sorted(rows, ["ts", "partition", "offset"])
+        batch = _fresh(_sorted(rows, ["ts", "partition", "offset"]), self.marks, ["partition"], ["offset"])
         balance, latest, count = self.state.get() if self.state.exists() else (0, 0, 0)
         out = []
         for r in batch.itertuples(index=False):
@@ -50,6 +85,8 @@ class BalanceFold(StatefulProcessor):
             count += 1
             out.append((int(r.partition), int(r.offset), key[0], balance, _ms_to_ts(latest), count))
         self.state.update((balance, latest, count))
+        if self.latest_only:
+            out = out[-1:]
         yield pd.DataFrame(out, columns=["partition", "offset", "name", "balance", "latest_change_time", "count"])
 
     def close(self) -> None:
@@ -63,9 +100,13 @@ class RunningCount(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.state = handle.getValueState("word_count", "count long")
+        self.marks = handle.getValueState("applied", MARKS_STATE)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = _sorted(rows, ["ts", "partition", "offset", "pos"])
+        batch = _fresh(_sorted(rows, ["ts", "partition", "offset", "pos"]), self.marks, ["partition"],
+                       ["offset", "pos"])
+        if batch.empty:
+            return
         start = self.state.get()[0] if self.state.exists() else 0
         counts = start + pd.RangeIndex(1, len(batch) + 1)
         self.state.update((int(counts[-1]),))
@@ -84,9 +125,10 @@ class UserPreference(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.state = handle.getValueState("preference", "colour string, seq long")
+        self.marks = handle.getValueState("applied", MARKS_STATE)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = _sorted(rows, ["ts", "partition", "offset"])
+        batch = _fresh(_sorted(rows, ["ts", "partition", "offset"]), self.marks, ["partition"], ["offset"])
         colour, seq = self.state.get() if self.state.exists() else (None, 0)
         out = []
         for r in batch.itertuples(index=False):
@@ -128,9 +170,12 @@ class BalanceWithColour(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.state = handle.getValueState("account", "colour string, balance long")
+        self.marks = handle.getValueState("applied", MARKS_STATE)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = _sorted(rows, ["ts", "side", "partition", "offset"])
+        # The two topics have their own partitions, so marks are per (side, partition).
+        batch = _fresh(_sorted(rows, ["ts", "side", "partition", "offset"]), self.marks, ["side", "partition"],
+                       ["offset"])
         colour, balance = self.state.get() if self.state.exists() else (None, 0)
         out = []
         for r in batch.itertuples(index=False):
