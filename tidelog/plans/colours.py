@@ -10,8 +10,9 @@ Scale notes:
 
 * the current colour per user is a ``max_by`` partial aggregate, immune to
   re-read copies and hot users;
-* final counts avoid a join: current colours (+1) and every colour ever
-  seen (+0) are unioned and summed, with map-side combining per colour;
+* final counts need one pass and no join: the last line per (user, colour)
+  is found with a partial aggregate, the current one per user with a window
+  over that user's few colours, then users are summed per colour;
 * per-line histories (transitions, count updates, changelog sequence
   numbers) use the time-bucketed running scan, since there are only a
   handful of colours and some users are very active.
@@ -19,7 +20,7 @@ Scale notes:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidelog.functions.colour import parse_colour_line
@@ -80,11 +81,19 @@ def current_colours(colour_input: DataFrame) -> DataFrame:
 
 
 def counts(colour_input: DataFrame) -> DataFrame:
-    """Users per current colour, 0 for colours everyone left: ``colour, count``."""
-    valid = valid_lines(colour_input)
-    current = latest_per_key(valid, "user", ["colour"], LOG_ORDER)
-    votes = current.select("colour", F.lit(1).alias("n")).unionByName(valid.select("colour", F.lit(0).alias("n")))
-    return votes.groupBy("colour").agg(F.sum("n").cast("long").alias("count"))
+    """Users per current colour, 0 for colours everyone left: ``colour, count``.
+
+    One pass over the lines: per (user, colour) the position of the user's
+    last line with that colour (a partial aggregate, so copies and very
+    active users cost one row per task); per user, the colour with the latest
+    position is current (a window over the few colours a user chose); per
+    colour, the current users are summed, and colours nobody holds keep 0.
+    """
+    order = F.struct(*[F.col(c) for c in LOG_ORDER])
+    chosen = valid_lines(colour_input).groupBy("user", "colour").agg(F.max(order).alias("_last"))
+    per_user = Window.partitionBy("user")
+    current = chosen.withColumn("_current", (F.col("_last") == F.max("_last").over(per_user)).cast("int"))
+    return current.groupBy("colour").agg(F.sum("_current").cast("long").alias("count"))
 
 
 def counts_at(colour_input: DataFrame, at) -> DataFrame:
