@@ -60,8 +60,11 @@ def rejected(colour_input: DataFrame) -> DataFrame:
 
 def input_quality(colour_input: DataFrame) -> DataFrame:
     """One-row profile: rows, records, null values, valid and invalid lines, users, colours."""
+    # Every figure comes from the one grouped-records frame (user and colour
+    # are functions of the value, so copies agree on them), so the topic is
+    # read once.
     records = (parsed_lines(colour_input)
-               .groupBy(*RECORD_ID, "value", "valid")
+               .groupBy(*RECORD_ID, "value", "valid", "user", "colour")
                .agg(F.count(F.lit(1)).alias("copies")))
     per_record = records.agg(
         F.sum("copies").cast("long").alias("rows"),
@@ -69,9 +72,13 @@ def input_quality(colour_input: DataFrame) -> DataFrame:
         F.count_if(F.col("value").isNull()).alias("null_values"),
         F.count_if(F.col("valid")).alias("valid"),
         F.count_if(~F.col("valid")).alias("invalid"))
-    valid = valid_lines(colour_input)
-    users = valid.select("user").distinct().agg(F.count(F.lit(1)).alias("users"))
-    colours = valid.select("colour").distinct().agg(F.count(F.lit(1)).alias("colours"))
+    # Distinct values are counted over valid lines without a filter (invalid
+    # lines give null, which count ignores), so no predicate is pushed into
+    # the scan and the records' shuffle is shared.
+    users = (records.select(F.when(F.col("valid"), F.col("user")).alias("u")).distinct()
+             .agg(F.count("u").alias("users")))
+    colours = (records.select(F.when(F.col("valid"), F.col("colour")).alias("c")).distinct()
+               .agg(F.count("c").alias("colours")))
     return combine_one_row_results([per_record, users, colours])
 
 

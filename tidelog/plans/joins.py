@@ -83,6 +83,8 @@ def changelog_quality(preference_changelog: DataFrame) -> DataFrame:
     ``null_keys``, ``tombstones`` (keyed deletes), ``updates`` (keyed sets),
     ``keys`` (distinct keys) and ``present_keys`` (keys in the final table).
     """
+    # Every figure comes from the one grouped-records frame, so the topic is
+    # read once.
     records = (preference_changelog.groupBy(*RECORD_ID, "key", "value")
                .agg(F.count(F.lit(1)).alias("copies")))
     per_record = records.agg(
@@ -91,10 +93,12 @@ def changelog_quality(preference_changelog: DataFrame) -> DataFrame:
         F.count_if(F.col("key").isNull()).alias("null_keys"),
         F.count_if(F.col("key").isNotNull() & F.col("value").isNull()).alias("tombstones"),
         F.count_if(F.col("key").isNotNull() & F.col("value").isNotNull()).alias("updates"))
-    keys = (preference_changelog.where(F.col("key").isNotNull()).select("key").distinct()
-            .agg(F.count(F.lit(1)).alias("keys")))
-    present = snapshot(preference_changelog).agg(F.count(F.lit(1)).alias("present_keys"))
-    return combine_one_row_results([per_record, keys, present])
+    # Conditions are counted, not filtered: a filter would be pushed into the
+    # scan and keep this branch from sharing the records' shuffle.
+    last = (records.groupBy("key").agg(F.max_by("value", "offset").alias("_last"))
+            .agg(F.count_if(F.col("key").isNotNull()).alias("keys"),
+                 F.count_if(F.col("key").isNotNull() & F.col("_last").isNotNull()).alias("present_keys")))
+    return combine_one_row_results([per_record, last])
 
 
 def balance_final_colour(balance_input: DataFrame, preference_changelog: DataFrame) -> DataFrame:
