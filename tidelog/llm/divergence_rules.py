@@ -39,8 +39,8 @@ TRIMMED = 0.3  # share of texts, farthest first, that the final references leave
 
 # Largest Jensen-Shannon distances of a text that is kept, and the words it needs to be compared.
 CLASS_DISTANCE = 0.2
-WORD_DISTANCE = 0.45
-WORD_GUARD = 100
+WORD_DISTANCE = 0.3
+WORD_GUARD = 150
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
