@@ -121,3 +121,13 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Mix all documents by the default recipe: the words taken from each, repeats counted."""
     return mix(read_documents(spark, folder)).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
+
+
+def mixed(docs: DataFrame, **recipe) -> DataFrame:
+    """The documents of a mix: each row as often as the mix takes it, with its columns.
+
+    ``recipe`` goes to :func:`mix`. Rows that share an id are taken alike.
+    """
+    copies = mix(docs, **recipe).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").cast("int").alias("_copies"))
+    taken = docs.join(copies.filter("_copies > 0"), F.col("doc_id").eqNullSafe(F.col("_id")))
+    return taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies")))).select(docs.columns)

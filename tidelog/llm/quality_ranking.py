@@ -9,7 +9,6 @@ word lengths. All of them are shares, so texts of any length compare.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from dataclasses import dataclass
 
@@ -18,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.llm.common import WORD, held_out, read_documents
+from tidelog.llm.common import held_out, read_documents
 from tidelog.session import ship_package
 
 # Labelled documents the model is fitted on at most, and the pairs drawn from them.
@@ -28,7 +27,6 @@ PAIRS = 60_000
 # A document is accepted from this score on; the learned quantile is mapped to it.
 ACCEPT = 0.7
 
-_WORDS = re.compile(WORD.encode()).findall
 _CAPITALS = bytes(range(65, 91))
 _LETTERS = _CAPITALS + bytes(range(97, 123)) + bytes(range(128, 256))
 _DIGITS = b"0123456789"
@@ -39,7 +37,7 @@ _STOPS = b".,;:?"
 def features(text: str | None) -> list[float]:
     """Form features of a whole text, each between 0 and about 1; all zero without words."""
     data = (text or "").encode()
-    words = _WORDS(data)
+    words = data.split()
     n = len(words)
     if not n:
         return [0.0] * FEATURES

@@ -20,7 +20,6 @@ lie 32 +- 4 bits apart; a block's radius of one bit keeps the boundary thin.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.llm.common import WORD, read_documents, written
+from tidelog.llm.common import read_documents, written
 from tidelog.llm.components import connected
 from tidelog.session import ship_package
 
@@ -38,7 +37,6 @@ MAX_BITS = 4
 # Fingerprints per leaf that the depth of the trees aims at.
 LEAF_SIZE = 400
 
-_WORDS = re.compile(WORD.encode()).findall
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
 
@@ -51,7 +49,7 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     """
     from xxhash import xxh64_intdigest
 
-    words = _WORDS((text or "").encode().translate(_LOWER))
+    words = (text or "").encode().translate(_LOWER).split()
     if not words:
         return 0
     line = b" ".join(words)
