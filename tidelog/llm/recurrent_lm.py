@@ -32,7 +32,7 @@ CLASSES = 45
 STATE = 24
 
 # Words whose counts every task holds; rarer words are looked up by a join.
-SHARED_WORDS = 200_000
+SHARED_WORDS = 100_000
 
 # Training: texts at most, words at most, passes, texts read side by side, words per backpropagation.
 SAMPLE_TEXTS = 1_500
@@ -222,7 +222,11 @@ class Model:
 
 def train(docs: DataFrame, counts: DataFrame) -> Model:
     """Fit a model on a bounded sample of ``docs``, given the word counts of all of them."""
-    top = counts.orderBy(F.desc("n"), "word").limit(SHARED_WORDS).toPandas()
+    # Words more frequent than the count that leaves about SHARED_WORDS; the limit only guards the driver.
+    rows = counts.count()
+    least = counts.agg(F.percentile_approx("n", max(0.0, 1 - SHARED_WORDS / rows), 100_000)).first()[0] \
+        if rows > SHARED_WORDS else 0
+    top = counts.filter(F.col("n") > least).limit(SHARED_WORDS).toPandas().sort_values(["n", "word"], ascending=[False, True])
     words, n, shapes = [bytes(w) for w in top.word], top.n.to_numpy(), top["shape"].to_numpy()
     known = [i for i, w in enumerate(words) if w != END][:VOCABULARY]
     # Occurrences and words of each shape, without those the network knows by themselves.
