@@ -136,3 +136,20 @@ def test_words_match_record_model(spark):
     df = spark.createDataFrame([(t,) for t in samples], "value string")
     got = [r.w for r in df.select(words(F.col("value")).alias("w")).collect()]
     assert got == [_split_model(t) for t in samples]
+
+
+@pytest.mark.parametrize("payload, status", [
+    ('\n\t{"name": "a", "balance": 5, "publishedAt": 1}', "accepted"),
+    ('{"name": "a", "balance": 5, "publishedAt": 1} x', "malformed"),
+    ('{"name": "a", "balance": 5, "publishedAt": 1}, {}', "malformed"),
+    ('{"name": "a", "balance": "250", "publishedAt": 1}', "accepted"),
+    ('{"name": "a", "balance": "250.7", "publishedAt": 1}', "malformed"),
+    ('{"name": "a", "balance": "1e3", "publishedAt": 1}', "malformed"),
+    ('{"name": "a", "balance": " 12 ", "publishedAt": 1}', "malformed"),
+    ('{"name": "a", "balance": "NaN", "publishedAt": 1}', "malformed"),
+    ("null", "null"), ("[]", "malformed"), ("", "malformed"), ("null null", "malformed"),
+])
+def test_payload_edges(spark, payload, status):
+    # Payloads made up for the test.
+    rows = spark.createDataFrame([(payload,)], "value string")
+    assert with_decoded_balance_change(rows).first().status == status

@@ -3,6 +3,7 @@
 import os
 
 from tidelog.plans import balances, colours, joins, words
+from tidelog.plans.common import TEXT_TOPIC, read
 
 
 def _plan(df):
@@ -15,7 +16,7 @@ def test_time_filter_is_pushed_to_the_scan(spark, data_dir):
 
 
 def test_scans_read_only_needed_columns(spark, data_dir):
-    plan = _plan(words.word_count(spark, os.path.join(data_dir, "sf0.001")))
+    plan = _plan(words.counts(read(spark, os.path.join(data_dir, "sf0.001"), TEXT_TOPIC)))
     assert "ReadSchema: struct<partition:int,offset:bigint,value:string>" in plan
     assert "key:string" not in plan
 
@@ -38,7 +39,7 @@ def test_running_scans_read_their_keyed_shuffle_once(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     for df in (balances.balance_updates(spark, folder), balances.balance_late_changes(spark, folder),
                joins.balance_with_colour(spark, folder), colours.colour_transitions(spark, folder),
-               words.word_count_updates(spark, folder)):
+               words.count_updates(read(spark, folder, TEXT_TOPIC))):
         df.collect()
         final = _plan(df).split("+- == Initial Plan ==")[0]
         assert "ReusedExchange" in final and "_bucket" in final.split("ReusedExchange")[1].split("\n")[0]

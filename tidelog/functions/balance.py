@@ -40,8 +40,14 @@ _MAX_EPOCH_MS = 253402300799999
 _INT32_MIN, _INT32_MAX = -2147483648, 2147483647
 
 
+_QUOTED_INTEGER = r"^-?\d+$"
+# The payload is parsed as the first item of an array that this mark closes. Text after the
+# payload's end then either breaks the array or moves the mark.
+_END_MARK = "end"
+
+
 def _field_type(v: Column, field: str) -> Column:
-    return F.schema_of_variant(F.variant_get(v, f"$.{field}", "variant"))
+    return F.schema_of_variant(F.variant_get(v, f"$[0].{field}", "variant"))
 
 
 def with_decoded_balance_change(df: DataFrame, value: str = "value") -> DataFrame:
@@ -57,30 +63,32 @@ def with_decoded_balance_change(df: DataFrame, value: str = "value") -> DataFram
     whose expensive aliases are referenced more than once.
     """
     cols = df.columns
-    parsed = df.withColumn("_v", F.try_parse_json(F.col(value)))
+    parsed = df.withColumn("_v", F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit(f',"{_END_MARK}"]'))))
     v = F.col("_v")
+    payload = F.try_variant_get(v, "$[0]", "variant")
+    whole = F.try_variant_get(v, "$[1]", "string") == _END_MARK
     extracted = parsed.select(
         *cols,
-        (F.col(value).isNull() | (v.isNotNull() & F.is_variant_null(v))).alias("_is_null"),
-        (v.isNotNull() & F.ltrim(F.col(value)).startswith("{")).alias("_is_object"),
+        (F.col(value).isNull() | F.coalesce(whole & F.is_variant_null(payload), F.lit(False))).alias("_is_null"),
+        F.coalesce(whole & F.schema_of_variant(payload).startswith("OBJECT"), F.lit(False)).alias("_is_object"),
         _field_type(v, "name").alias("_name_t"),
-        F.try_variant_get(v, "$.name", "string").alias("_name_s"),
+        F.try_variant_get(v, "$[0].name", "string").alias("_name_s"),
         _field_type(v, "balance").alias("_bal_t"),
-        F.try_variant_get(v, "$.balance", "decimal(38,9)").alias("_bal_dec"),
-        F.try_variant_get(v, "$.balance", "double").alias("_bal_dbl"),
+        F.try_variant_get(v, "$[0].balance", "decimal(38,9)").alias("_bal_dec"),
+        F.try_variant_get(v, "$[0].balance", "string").alias("_bal_s"),
         _field_type(v, "publishedAt").alias("_pub_t"),
-        F.try_variant_get(v, "$.publishedAt", "bigint").alias("_pub_l"),
-        F.try_variant_get(v, "$.publishedAt", "string").alias("_pub_s"),
+        F.try_variant_get(v, "$[0].publishedAt", "bigint").alias("_pub_l"),
+        F.try_variant_get(v, "$[0].publishedAt", "string").alias("_pub_s"),
     )
     name_t, bal_t, pub_t = F.col("_name_t"), F.col("_bal_t"), F.col("_pub_t")
-    bal_dec, bal_dbl = F.col("_bal_dec"), F.col("_bal_dbl")
+    bal_dec = F.col("_bal_dec")
 
     name_ok = name_t.isNull() | name_t.isin("STRING", "VOID")
     name = F.when(name_t == "STRING", F.col("_name_s"))
 
     bal_absent = bal_t.isNull() | (bal_t == "VOID")
     bal_numeric = bal_t.isin(*_INT_TYPES, "DOUBLE", "FLOAT") | bal_t.startswith("DECIMAL")
-    bal_ok = bal_absent | bal_numeric | ((bal_t == "STRING") & bal_dbl.isNotNull())
+    bal_ok = bal_absent | bal_numeric | ((bal_t == "STRING") & F.col("_bal_s").rlike(_QUOTED_INTEGER))
     # Integer part (truncation toward zero) of the amount.
     bal_int = F.when(bal_dec >= 0, F.floor(bal_dec)).otherwise(F.ceil(bal_dec))
     in_range = bal_absent | (bal_int.isNotNull() & bal_int.between(_INT32_MIN, _INT32_MAX))

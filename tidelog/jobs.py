@@ -47,9 +47,9 @@ def _out(output_folder: str, name: str) -> str:
 
 
 def _update_records(updates: DataFrame, key: str) -> DataFrame:
-    """Update-stream records: key, the count as decimal text, and the record id of the update."""
+    """Update-stream records: key, the count as decimal text, and what the updates hold besides."""
     return updates.select(F.col(key).alias("key"), decimal_text(F.col("count")).alias("value"),
-                          "partition", "offset", "count")
+                          *[c for c in updates.columns if c != key])
 
 
 def run_word_count(spark: SparkSession, input_folder: str, output_folder: str) -> dict[str, DataFrame]:
@@ -60,7 +60,7 @@ def run_word_count(spark: SparkSession, input_folder: str, output_folder: str) -
     out["word-count-output"] = write_records(spark, words.count_records(words.counts(text_input)), path, path)
     path = _out(output_folder, "word-count-updates")
     out["word-count-updates"] = write_records(
-        spark, _update_records(words.count_updates(text_input), "word"), path, path, sort_within=["key", "count"])
+        spark, _update_records(words.count_updates(text_input), "word"), path, path, order=["key", "count"])
     return out
 
 
@@ -70,14 +70,14 @@ def run_favourite_colour(spark: SparkSession, input_folder: str, output_folder:
     out = {}
     path = _out(output_folder, "user-preference-changelog")
     out["user-preference-changelog"] = write_records(
-        spark, colours.preference_changelog(colour_input), path, path, sort_within=["user", "seq"])
+        spark, colours.preference_changelog(colour_input), path, path, order=["user", "seq"])
     path = _out(output_folder, "favourite-colour-output")
     out["favourite-colour-output"] = write_records(
         spark, colours.count_records(colours.counts(colour_input)), path, path)
     path = _out(output_folder, "favourite-colour-updates")
     out["favourite-colour-updates"] = write_records(
         spark, _update_records(colours.count_updates(colour_input), "colour"), path, path,
-        sort_within=["key", "partition", "offset"])
+        order=["key", "ts", "partition", "offset"])
     path = _out(output_folder, "colour-input-quarantine")
     out["colour-input-quarantine"] = write_quarantine(spark, colours.rejected(colour_input), path, path)
     return out

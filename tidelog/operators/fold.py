@@ -33,6 +33,7 @@ from typing import Any
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidelog.operators.running import BUCKET, time_bucket
@@ -77,6 +78,7 @@ def ordered_fold(df: DataFrame, key: str, order: list[str], initial: Callable[[]
 
     ``initial()`` builds a key's starting state; ``step(state, row)`` returns
     the next state (``row`` is a named tuple of ``df``'s columns);
+    Rows with a null key belong to no key and are left out.
     ``emit(row, state)`` returns the output row (a dict matching
     ``output_schema``) for the state after ``row``. With ``combine(a, b)``
     (associative, ``initial()`` its identity, and ``step(s, r) ==
@@ -86,6 +88,7 @@ def ordered_fold(df: DataFrame, key: str, order: list[str], initial: Callable[[]
     """
     ship_package(df.sparkSession)
     columns = df.columns
+    df = df.filter(F.col(key).isNotNull())
     if combine is None:
         def sequential(batches):
             return _fold_groups(batches, [key], columns, lambda _: initial(), step, emit, None)

@@ -34,7 +34,12 @@ TOP_N = 100
 
 
 def decode_records(balance_input: DataFrame) -> DataFrame:
-    """Every row with its decoding: ``partition, offset, ts, value, status, name, balance, published_at``."""
+    """Every row with its decoding: ``partition, offset, ts, value, status, name, balance, published_at``.
+
+    Rows that are decoded already pass through.
+    """
+    if "status" in balance_input.columns:
+        return balance_input
     return with_decoded_balance_change(balance_input.select("partition", "offset", "ts", "value"))
 
 
@@ -186,6 +191,19 @@ def state_records(balance_updates: DataFrame) -> DataFrame:
 
 # (spark, folder) entry points ------------------------------------------------------------
 
+def checked_input(spark: SparkSession, folder: str) -> DataFrame:
+    """Decode the balance topic once, put its error records into a quarantine, and return the decoded rows.
+
+    The decoded rows are written first, so the quarantine and the job that
+    follows read them and no payload is decoded twice.
+    """
+    decoded = decode_records(read(spark, folder, BALANCE_TOPIC))
+    is_error = F.col("status").isin(*ERROR_REASONS)
+    staged = write_records(spark, decoded.withColumn("value", F.when(is_error, F.col("value"))), "balance-decoded")
+    write_quarantine(spark, rejects(staged), "balance-input")
+    return staged
+
+
 def balance_changes_decoded(spark: SparkSession, folder: str) -> DataFrame:
     return decoded_changes(read(spark, folder, BALANCE_TOPIC))
 
@@ -200,7 +218,7 @@ def balance_input_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def balance_state(spark: SparkSession, folder: str) -> DataFrame:
-    return state(read(spark, folder, BALANCE_TOPIC))
+    return state(checked_input(spark, folder))
 
 
 def balance_state_at_time(spark: SparkSession, folder: str, at="2026-02-15 00:00:00") -> DataFrame:
@@ -208,12 +226,12 @@ def balance_state_at_time(spark: SparkSession, folder: str, at="2026-02-15 00:00
 
 
 def balance_updates(spark: SparkSession, folder: str) -> DataFrame:
-    return updates(read(spark, folder, BALANCE_TOPIC))
+    return updates(checked_input(spark, folder))
 
 
 def balance_output_records(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the balance output topic (zstd Parquet key/value records, one per update) and return it."""
-    return write_records(spark, state_records(updates(read(spark, folder, BALANCE_TOPIC))), "balance-output", out_dir)
+    return write_records(spark, state_records(updates(checked_input(spark, folder))), "balance-output", out_dir)
 
 
 def balance_late_changes(spark: SparkSession, folder: str) -> DataFrame:

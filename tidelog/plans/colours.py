@@ -67,7 +67,7 @@ def input_quality(colour_input: DataFrame) -> DataFrame:
                .groupBy(*RECORD_ID, "value", "valid", "user", "colour")
                .agg(F.count(F.lit(1)).alias("copies")))
     per_record = records.agg(
-        F.sum("copies").cast("long").alias("rows"),
+        F.coalesce(F.sum("copies"), F.lit(0)).cast("long").alias("rows"),
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("value").isNull()).alias("null_values"),
         F.count_if(F.col("valid")).alias("valid"),
@@ -121,7 +121,7 @@ def colour_transitions_of(colour_input: DataFrame) -> DataFrame:
 
 
 def count_updates(colour_input: DataFrame) -> DataFrame:
-    """Each colour's count after every valid line: ``partition, offset, colour, count``.
+    """Each colour's count after every valid line: ``partition, offset, ts, colour, count``.
 
     A first choice gives one row for the new colour, a restatement one row
     with the unchanged count, a change two rows (old colour after the loss,
@@ -131,7 +131,7 @@ def count_updates(colour_input: DataFrame) -> DataFrame:
     scanned = running_aggregates(
         deltas.select("partition", "offset", "ts", "group", "delta"), keys=["group"], order=LOG_ORDER,
         aggs=[Running("count", "sum", "delta")])
-    return scanned.select("partition", "offset", F.col("group").alias("colour"), F.col("count").cast("long"))
+    return scanned.select("partition", "offset", "ts", F.col("group").alias("colour"), F.col("count").cast("long"))
 
 
 def counts_from_deltas(colour_input: DataFrame) -> DataFrame:
@@ -162,10 +162,10 @@ def changes_per_user(colour_input: DataFrame) -> DataFrame:
 
 
 def preference_changelog(colour_input: DataFrame) -> DataFrame:
-    """The user-preference changelog: one record per valid line with its per-user sequence number."""
+    """The user-preference changelog: one record per valid line with its per-user sequence number and record id."""
     scanned = running_aggregates(valid_lines(colour_input), keys=["user"], order=LOG_ORDER,
                                  aggs=[Running("seq", "count", "colour")], dedupe_on=RECORD_ID)
-    return scanned.select("user", F.col("seq").cast("long"), "colour", "ts")
+    return scanned.select("user", F.col("seq").cast("long"), "colour", "ts", *RECORD_ID)
 
 
 def count_records(colour_counts: DataFrame) -> DataFrame:
@@ -193,7 +193,10 @@ def latest_colour_per_user(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def favourite_colour(spark: SparkSession, folder: str) -> DataFrame:
-    return counts(read(spark, folder, COLOUR_TOPIC))
+    """The whole colour job: publish the changelog, write each colour with its count, and return the counts."""
+    publish_changelog(spark, folder)
+    return favourite_colour_records(spark, folder).select(
+        F.col("key").alias("colour"), F.col("value").cast("long").alias("count"))
 
 
 def colour_counts_at_time(spark: SparkSession, folder: str, at="2026-02-15 00:00:00") -> DataFrame:
@@ -205,7 +208,11 @@ def colour_transitions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def colour_count_updates(spark: SparkSession, folder: str) -> DataFrame:
-    return count_updates(read(spark, folder, COLOUR_TOPIC))
+    """Write every update (colour, count as text) in log order per colour, and return the updates."""
+    updates = count_updates(read(spark, folder, COLOUR_TOPIC))
+    records = updates.select(F.col("colour").alias("key"), decimal_text(F.col("count")).alias("value"), *LOG_ORDER)
+    return write_records(spark, records, "colour-count-updates", order=["key", *LOG_ORDER]).select(
+        "partition", "offset", F.col("key").alias("colour"), F.col("value").cast("long").alias("count"))
 
 
 def colour_flows(spark: SparkSession, folder: str) -> DataFrame:
@@ -216,10 +223,14 @@ def colour_changes_per_user(spark: SparkSession, folder: str) -> DataFrame:
     return changes_per_user(read(spark, folder, COLOUR_TOPIC))
 
 
-def user_preference_changelog(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Write the changelog (each user's records in sequence order per file) and return it."""
+def publish_changelog(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the changelog with each user's records in sequence order, and return it as written."""
     return write_records(spark, preference_changelog(read(spark, folder, COLOUR_TOPIC)),
-                         "user-preference-changelog", out_dir, sort_within=["user", "seq"])
+                         "user-preference-changelog", out_dir, order=["user", "seq"])
+
+
+def user_preference_changelog(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    return publish_changelog(spark, folder, out_dir).select("user", "seq", "colour", "ts")
 
 
 def changelog_roundtrip(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.operators.tables import moment
-from tidelog.sources.topics import read_topic, spread_small_input, topic_path
+from tidelog.sources.topics import read_topic, topic_path
 
 TEXT_TOPIC = "text_input"
 COLOUR_TOPIC = "colour_input"
@@ -20,8 +20,8 @@ def epoch() -> Column:
 
 
 def read(spark: SparkSession, folder: str, topic: str) -> DataFrame:
-    """Read one topic export from a folder of exports, spread over the cluster's cores."""
-    return spread_small_input(read_topic(spark, topic_path(folder, topic)))
+    """Read one topic export from a folder of exports."""
+    return read_topic(spark, topic_path(folder, topic))
 
 
 def floor_to_epoch_millis(ts: Column) -> Column:

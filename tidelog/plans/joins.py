@@ -28,7 +28,7 @@ from tidelog.operators.asof import asof_left_join
 from tidelog.operators.running import Running
 from tidelog.operators.tables import changelog_to_table, latest_per_key
 from tidelog.plans import balances, colours
-from tidelog.plans.common import BALANCE_TOPIC, COLOUR_TOPIC, PREFERENCE_TOPIC, combine_one_row_results, moment, read
+from tidelog.plans.common import BALANCE_TOPIC, PREFERENCE_TOPIC, combine_one_row_results, moment, read
 from tidelog.sinks.records import write_records
 from tidelog.sources.topics import LOG_ORDER, RECORD_ID
 
@@ -88,7 +88,7 @@ def changelog_quality(preference_changelog: DataFrame) -> DataFrame:
     records = (preference_changelog.groupBy(*RECORD_ID, "key", "value")
                .agg(F.count(F.lit(1)).alias("copies")))
     per_record = records.agg(
-        F.sum("copies").cast("long").alias("rows"),
+        F.coalesce(F.sum("copies"), F.lit(0)).cast("long").alias("rows"),
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("key").isNull()).alias("null_keys"),
         F.count_if(F.col("key").isNotNull() & F.col("value").isNull()).alias("tombstones"),
@@ -127,10 +127,9 @@ def balance_totals_by_colour(balance_input: DataFrame, preference_changelog: Dat
                                         F.sum("balance").cast("long").alias("total_balance"))
 
 
-def balance_derived_colour(balance_input: DataFrame, colour_input: DataFrame) -> DataFrame:
-    """Balance changes joined, as of each, to the changelog the colour job publishes from its lines."""
-    published = colours.valid_lines(colour_input).select(
-        F.col("user").alias("name"), "ts", "partition", "offset", "colour")
+def balance_derived_colour(balance_input: DataFrame, changelog: DataFrame) -> DataFrame:
+    """Balance changes joined, as of each, to a changelog as the colour job publishes it."""
+    published = changelog.select(F.col("user").alias("name"), "ts", "partition", "offset", "colour")
     joined = _with_colour_as_of(balance_input, published)
     return joined.select("partition", "offset", "name", "colour",
                          F.col("running_balance").cast("long").alias("balance"))
@@ -153,7 +152,7 @@ def preference_snapshot_at_time(spark: SparkSession, folder: str, at="2026-02-15
 
 
 def balance_with_colour(spark: SparkSession, folder: str) -> DataFrame:
-    return balance_colour(read(spark, folder, BALANCE_TOPIC), read(spark, folder, PREFERENCE_TOPIC))
+    return balance_colour(balances.checked_input(spark, folder), read(spark, folder, PREFERENCE_TOPIC))
 
 
 def balance_with_final_colour(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,7 +168,8 @@ def colour_balance_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def balance_with_derived_colour(spark: SparkSession, folder: str) -> DataFrame:
-    return balance_derived_colour(read(spark, folder, BALANCE_TOPIC), read(spark, folder, COLOUR_TOPIC))
+    """Publish the colour job's changelog, then join the balance changes to it."""
+    return balance_derived_colour(read(spark, folder, BALANCE_TOPIC), colours.publish_changelog(spark, folder))
 
 
 def colour_balance_latest(spark: SparkSession, folder: str) -> DataFrame:
@@ -182,5 +182,5 @@ def preference_changelog_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def colour_balance_records(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the balance-colour output topic (zstd Parquet key/value records) and return it."""
-    joined = balance_colour(read(spark, folder, BALANCE_TOPIC), read(spark, folder, PREFERENCE_TOPIC))
+    joined = balance_colour(balances.checked_input(spark, folder), read(spark, folder, PREFERENCE_TOPIC))
     return write_records(spark, colour_balance_record_rows(joined), "balance-colour-changes", out_dir)

@@ -59,9 +59,11 @@ def counts(text_input: DataFrame) -> DataFrame:
 
 def count_updates(text_input: DataFrame) -> DataFrame:
     """A word's running count after each occurrence, ordered by log order then position."""
+    # Copies of a line give equal tokens, which meet in the scan's own shuffle; the lines are not shuffled before.
+    occurrences = text_input.select("partition", "offset", "ts", F.posexplode(split_words(F.col("value"))).alias("pos", "word"))
     scanned = running_aggregates(
-        tokens(text_input), keys=["word"], order=["ts", "partition", "offset", "pos"],
-        aggs=[Running("count", "count", "pos")])
+        occurrences.withColumn("pos", F.col("pos").cast("int")), keys=["word"], order=["ts", "partition", "offset", "pos"],
+        aggs=[Running("count", "count", "pos")], dedupe_on=["partition", "offset", "pos"])
     return scanned.select("partition", "offset", "pos", "word", F.col("count").cast("long").alias("count"))
 
 
@@ -79,7 +81,7 @@ def input_quality(text_input: DataFrame) -> DataFrame:
                .agg(F.count(F.lit(1)).alias("copies")))
     sized = records.select("copies", "value", F.size(split_words(F.col("value"))).alias("n"))
     per_record = sized.agg(
-        F.sum("copies").cast("long").alias("rows"),
+        F.coalesce(F.sum("copies"), F.lit(0)).cast("long").alias("rows"),
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("value").isNull()).alias("null_values"),
         F.count_if(F.col("value") == "").alias("empty_values"),
@@ -132,11 +134,18 @@ def line_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def word_count(spark: SparkSession, folder: str) -> DataFrame:
-    return counts(read(spark, folder, TEXT_TOPIC))
+    """Write each word with its count as decimal text, and return the counts."""
+    return word_count_records(spark, folder).select(
+        F.col("key").alias("word"), F.col("value").cast("long").alias("count"))
 
 
 def word_count_updates(spark: SparkSession, folder: str) -> DataFrame:
-    return count_updates(read(spark, folder, TEXT_TOPIC))
+    """Write every update (word, count as text) in order per word, and return the updates."""
+    count = F.col("value").cast("long")
+    updates = count_updates(read(spark, folder, TEXT_TOPIC))
+    records = updates.select(F.col("word").alias("key"), decimal_text(F.col("count")).alias("value"), "partition", "offset", "pos")
+    return write_records(spark, records, "word-count-updates", order=["key", count]).select(
+        "partition", "offset", "pos", F.col("key").alias("word"), count.alias("count"))
 
 
 def top_100_words(spark: SparkSession, folder: str) -> DataFrame:

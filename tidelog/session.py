@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -20,14 +21,19 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str | None = None, shuffle_partitions: int = 8, app_name: str = "tidelog",
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, app_name: str = "tidelog",
                   extra_conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with tidelog's recommended settings."""
+    """Create (or reuse) a session with tidelog's recommended settings.
+
+    The number of shuffle partitions stays as the cluster or the submit command
+    sets it, unless ``shuffle_partitions`` is given.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions is not None:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})
     for k, v in conf.items():
         builder = builder.config(k, v)
@@ -39,9 +45,9 @@ def build_session(master: str | None = None, shuffle_partitions: int = 8, app_na
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be a shared file system (HDFS, S3, ...). When the
-    setting is absent (local runs, tests) a folder under the system temp
-    directory is configured once for this session.
+    On a cluster this must be a shared file system (HDFS, S3, ...), and a
+    session without the setting raises an error. In local mode a folder under
+    the system temp directory is configured once for this session instead.
     """
     try:
         root = spark.conf.get("spark.checkpoint.dir", None)
@@ -55,6 +61,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     except Exception:
         return base
     root = sc.getCheckpointDir()
+    if not root and not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not root:
         sc.setCheckpointDir(base)
         root = sc.getCheckpointDir()

@@ -35,11 +35,14 @@ def write_changes(changes: DataFrame, batch_id: int, path: str) -> None:
 def upsert_writer(path: str, keys: list[str]):
     """A ``foreachBatch`` function that upserts each batch's rows into the table at ``path``.
 
-    Rows with the same key inside one batch keep the last one written by
-    the aggregate, which for update-mode aggregates is unique per key.
+    An update-mode aggregate has one row per key in a batch. A batch that
+    repeats a key has no defined outcome, so its write fails.
     """
+    once = F.when(F.col("_rows") > 1, F.raise_error(F.lit("a batch holds a key twice"))).otherwise(F.lit(True))
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_changes(batch.dropDuplicates(keys), batch_id, path)
+        counted = batch.withColumn("_rows", F.count("*").over(Window.partitionBy(*keys)))
+        write_changes(counted.filter(once).drop("_rows"), batch_id, path)
     return write
 
 

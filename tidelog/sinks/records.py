@@ -9,7 +9,7 @@ job never leaves partial files visible to readers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tidelog.session import new_work_dir
 
@@ -17,16 +17,17 @@ COMPRESSION = "zstd"
 
 
 def write_records(spark: SparkSession, records: DataFrame, name: str, out_dir: str | None = None,
-                  sort_within: list[str] | None = None) -> DataFrame:
+                  order: list[str | Column] | None = None) -> DataFrame:
     """Write ``records`` to ``out_dir`` (a fresh folder under the checkpoint root by default).
 
     Returns the records read back from the written folder, so the result
-    reflects exactly what consumers of the folder see. ``sort_within`` orders
-    rows inside each file (e.g. per key by sequence number).
+    reflects exactly what consumers of the folder see. ``order`` sorts the rows
+    within and across files (e.g. by key and sequence number); a key with many
+    rows may span several files.
     """
     path = out_dir or new_work_dir(spark, name)
-    if sort_within:
-        records = records.sortWithinPartitions(*sort_within)
+    if order:
+        records = records.repartitionByRange(*order).sortWithinPartitions(*order)
     records.write.mode("overwrite").option("compression", COMPRESSION).parquet(path)
     return spark.read.parquet(path)
 

@@ -9,7 +9,6 @@ from tidelog.sources.topics import (
     read_kafka_topic,
     read_topic,
     read_topic_stream,
-    spread_small_input,
     topic_path,
 )
 
@@ -22,6 +21,5 @@ __all__ = [
     "read_kafka_topic",
     "read_topic",
     "read_topic_stream",
-    "spread_small_input",
     "topic_path",
 ]

@@ -100,24 +100,3 @@ def drop_copies(df: DataFrame) -> DataFrame:
     if missing:
         raise ValueError(f"drop_copies needs the record id columns; missing {missing}")
     return df.distinct()
-
-
-def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Hash-spread an export that arrives in fewer partitions than the cluster has cores.
-
-    A topic export written as one large file with one row group is read by
-    one task, which would then do all per-row work (JSON decoding,
-    tokenizing) alone. Spreading on the record id keeps copies of a record
-    together, so a later :func:`drop_copies` needs no further shuffle. Inputs
-    that already have enough partitions (the normal case on a cluster) are
-    returned unchanged.
-    """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the input as read.
-        return df
-    if partitions >= target:
-        return df
-    return df.repartition(target, *RECORD_ID)
