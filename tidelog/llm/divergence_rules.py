@@ -133,7 +133,7 @@ def references(rows: DataFrame) -> list[Row]:
 
 
 def _nearest(name: str, languages: list[Row]) -> Column:
-    return F.least(*[distance(F.col(name), r[name]) for r in languages], F.lit(1.0))
+    return F.least(*[distance(F.col(name), r[name]) for r in languages], F.lit(1.0), F.lit(1.0))
 
 
 def judge(docs: DataFrame, common: dict[str, tuple[str, ...]] = COMMON_WORDS) -> DataFrame:
