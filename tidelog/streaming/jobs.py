@@ -43,16 +43,17 @@ from tidelog.streaming import processors
 from tidelog.streaming.processors import BalanceFold, BalanceWithColour, GroupCount, RunningCount, UserPreference
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-# Copies of a record share its broker time; state for a record id is kept
-# this long behind the newest time seen. A record arriving further behind
-# (a partition lagging the others by more than this) would be taken for a
-# copy, so the horizon must exceed the largest lag between partitions.
-COPY_HORIZON = "1 hour"
+# How long the ids of records are remembered to recognise copies, behind the
+# newest broker time. Without this setting they are kept for good and every
+# record counts, however late. With it, state stays bounded, and records
+# further behind are dropped: it must exceed the largest lag between partitions.
 COPY_HORIZON_CONF = "spark.tidelog.copyHorizon"
-# Files per micro-batch. Starting from the earliest record, an uncapped first
-# batch would hold the whole backlog; keyed processors sort each key's rows
-# of a batch in memory, so batches stay bounded.
-FILES_PER_TRIGGER = 32
+# Files per micro-batch (None: all that have landed). The keyed jobs sort the
+# records of a micro-batch into log order and go on from there, so a cap is
+# right only where every file follows the ones before it in log order, and
+# where two topics are joined, in equal steps of time. It then bounds the rows
+# of a key that are sorted in memory when a backlog is read.
+FILES_PER_TRIGGER = None
 
 
 def prepare_session(spark: SparkSession) -> None:
@@ -69,11 +70,13 @@ def prepare_session(spark: SparkSession) -> None:
 def distinct_records(stream: DataFrame, extra_id: list[str] | None = None) -> DataFrame:
     """Drop re-read copies (same record id) from a stream of topic records.
 
-    The horizon is ``spark.tidelog.copyHorizon`` when the session sets it.
+    Exact, unless the session sets ``spark.tidelog.copyHorizon``.
     """
-    horizon = stream.sparkSession.conf.get(COPY_HORIZON_CONF, None) or COPY_HORIZON
-    return (stream.withWatermark("ts", horizon)
-            .dropDuplicatesWithinWatermark(list(extra_id or []) + RECORD_ID))
+    ids = list(extra_id or []) + RECORD_ID
+    horizon = stream.sparkSession.conf.get(COPY_HORIZON_CONF, None)
+    if horizon:
+        return stream.withWatermark("ts", horizon).dropDuplicatesWithinWatermark(ids)
+    return stream.dropDuplicates(ids)
 
 
 def _trigger(writer, available_now: bool, interval: str | None):
