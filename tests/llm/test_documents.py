@@ -42,14 +42,15 @@ def test_bpe_matches_the_tokenizer_library(spark, docs):
     from tokenizers import Tokenizer
     path = bpe_codec.tokenizer_path()
     library = Tokenizer.from_file(path)
-    codec = bpe_codec.BpeCodec(open(path, encoding="utf-8").read())
+    definition = open(path, encoding="utf-8").read()
+    encoder, decoder = bpe_codec.BpeEncoder(definition), bpe_codec.BpeDecoder(definition)
     rng = random.Random(2)
     parts = ["a", "the", "ing", " ", "  ", "\n", "é", "日", "😀", "12", "!", "'s", "<|endoftext|>", "\x85", "ab", "--", "zz", "Ġ", "՘"]
     for _ in range(3_000):
         text = "".join(rng.choice(parts) for _ in range(rng.randint(0, 25)))
-        ids = np.frombuffer(codec.encode(text), "<u4").tolist()
+        ids = np.frombuffer(encoder.encode(text), "<u4").tolist()
         assert ids == library.encode(text, add_special_tokens=False).ids
-        assert codec.decode(codec.encode(text)) == text
+        assert decoder.decode(encoder.encode(text)) == text
     encoded = bpe_codec.encode_documents(docs, path)
     decoded = encoded.select("doc_id", "text", bpe_codec.Bpe(spark, path).decode(F.col("token_ids")).alias("back")).collect()
     assert all(r.back == (r.text or "") for r in decoded) and len(decoded) == docs.count()

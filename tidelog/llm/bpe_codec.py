@@ -34,7 +34,7 @@ SPLIT = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{L}{N}{S}]+|[{S}]+(?![^{S
 STABLE = "[\x00-՗Ḁ-῾ -⁯ぁ-ゖァ-ヺ一-鿕가-힣]*"
 
 # Distinct words kept with their ids in each Python worker; beyond it the memory starts anew.
-WORDS_KEPT = 400_000
+WORDS_KEPT = 100_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -68,8 +68,42 @@ def _unbroken(run: str) -> list[tuple[str, str]]:
     return [(run[a], run[b - 1]) for a, b in zip(cuts, cuts[1:])]
 
 
-class BpeCodec:
-    """Encoder and decoder for one byte-level BPE vocabulary (the text of a tokenizer JSON file)."""
+def _vocabulary(spec: dict) -> tuple[dict[bytes, int], dict[str, int]]:
+    """Ids of the ordinary tokens by their bytes, and of the special tokens by their text."""
+    letters = _byte_letters()
+    tokens = {_spell(t, letters): i for t, i in spec["model"]["vocab"].items() if all(c in letters for c in t)}
+    return tokens, {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
+
+
+def _spell(token: str, letters: dict[str, int]) -> bytes:
+    return bytes(letters[c] for c in token)
+
+
+class BpeDecoder:
+    """Decoder for one byte-level BPE vocabulary (the text of a tokenizer JSON file)."""
+
+    def __init__(self, definition: str):
+        tokens, special = _vocabulary(json.loads(definition))
+        # Offset table: all tokens' bytes in one run, and where each begins.
+        texts = {i: t for t, i in tokens.items()} | {i: t.encode() for t, i in special.items()}
+        pieces = [texts.get(i, b"") for i in range(1 + max(texts))]
+        self._bytes = np.frombuffer(b"".join(pieces), np.uint8)
+        self._offsets = np.concatenate([[0], np.cumsum([len(p) for p in pieces])])
+
+    def decode(self, ids: bytes) -> str:
+        """The text of packed token ids; bytes that are not UTF-8 become replacement characters."""
+        ids = np.frombuffer(ids, "<u4")
+        starts = self._offsets[ids]
+        lengths = self._offsets[ids + 1] - starts
+        ends = np.cumsum(lengths)
+        if not len(ids):
+            return ""
+        places = np.arange(ends[-1]) + np.repeat(starts - ends + lengths, lengths)
+        return self._bytes[places].tobytes().decode("utf-8", "replace")
+
+
+class BpeEncoder:
+    """Encoder for one byte-level BPE vocabulary (the text of a tokenizer JSON file)."""
 
     def __init__(self, definition: str):
         import ahocorasick
@@ -77,21 +111,19 @@ class BpeCodec:
 
         spec = json.loads(definition)
         letters = _byte_letters()
-        spell = lambda token: bytes(letters[c] for c in token)
-        self._vocab = {spell(t): i for t, i in spec["model"]["vocab"].items() if all(c in letters for c in t)}
-        self._special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
-        size = 1 + max([*self._vocab.values(), *self._special.values()])
+        vocab, self._special = _vocabulary(spec)
+        size = 1 + max([*vocab.values(), *self._special.values()])
 
         # Merge table: the pair each token is made of, and when (rank) that merge happens.
         self._rank, self._parts, self._made = {}, {}, [-1] * size
         for rank, merge in enumerate(spec["model"]["merges"]):
-            left, right = map(spell, merge.split(" ") if isinstance(merge, str) else merge)
-            pair = self._vocab[left], self._vocab[right]
-            token = self._vocab[left + right]
+            left, right = (_spell(t, letters) for t in (merge.split(" ") if isinstance(merge, str) else merge))
+            pair = vocab[left], vocab[right]
+            token = vocab[left + right]
             if token not in self._parts:
                 self._parts[token], self._made[token] = pair, rank
             self._rank[pair] = rank
-        usable = {t: i for t, i in self._vocab.items() if len(t) == 1 or i in self._parts and self._reachable(i)}
+        usable = {t: i for t, i in vocab.items() if len(t) == 1 or i in self._parts and self._reachable(i)}
         self._automaton = ahocorasick.Automaton()
         for token, i in usable.items():
             self._automaton.add_word(token.decode("latin-1"), (len(token) - 1, i))
@@ -103,12 +135,6 @@ class BpeCodec:
             self._length[i] = len(token)
             self._shorter[i] = next((usable[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in usable), -1)
 
-        # Offset table: all tokens' bytes in one run, and where each begins.
-        texts = {i: t for t, i in self._vocab.items()} | {i: t.encode() for t, i in self._special.items()}
-        pieces = [texts.get(i, b"") for i in range(size)]
-        self._bytes = np.frombuffer(b"".join(pieces), np.uint8)
-        self._offsets = np.concatenate([[0], np.cumsum([len(p) for p in pieces])])
-
         self._find = _splitter()
         self._stable = re.compile(STABLE).fullmatch
         self._cut = re.compile("(" + "|".join(map(re.escape, sorted(self._special, key=len, reverse=True))) + ")") \
@@ -209,21 +235,17 @@ class BpeCodec:
         return b"".join(array("I", [self._special[p]]).tobytes() if p in self._special else self._encode_plain(p)
                         for p in self._cut.split(text) if p)
 
-    def decode(self, ids: bytes) -> str:
-        """The text of packed token ids; bytes that are not UTF-8 become replacement characters."""
-        ids = np.frombuffer(ids, "<u4")
-        starts = self._offsets[ids]
-        lengths = self._offsets[ids + 1] - starts
-        ends = np.cumsum(lengths)
-        if not len(ids):
-            return ""
-        places = np.arange(ends[-1]) + np.repeat(starts - ends + lengths, lengths)
-        return self._bytes[places].tobytes().decode("utf-8", "replace")
+
+# One of each per Python worker. Spark runs encoding and decoding in workers of
+# their own, so a decoding one holds no automaton.
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> BpeEncoder:
+    return BpeEncoder(definition)
 
 
-@lru_cache(maxsize=2)
-def _codec(definition: str) -> BpeCodec:
-    return BpeCodec(definition)
+@lru_cache(maxsize=1)
+def _decoder(definition: str) -> BpeDecoder:
+    return BpeDecoder(definition)
 
 
 class Bpe:
@@ -235,11 +257,11 @@ class Bpe:
             definition = spark.sparkContext.broadcast(f.read())
 
         def encode(texts: pa.Array) -> pa.Array:
-            codec = _codec(definition.value)
+            codec = _encoder(definition.value)
             return pa.array([codec.encode(t.as_py() or "") for t in texts], pa.binary())
 
         def decode(ids: pa.Array) -> pa.Array:
-            codec = _codec(definition.value)
+            codec = _decoder(definition.value)
             return pa.array([None if i is None else codec.decode(i) for i in ids.to_pylist()], pa.string())
 
         # Marked non-deterministic only so that the optimizer never runs them twice for one row.
