@@ -22,6 +22,9 @@ CASES = [
     (balances.repeated_balance_payloads, balances_sql.REPEATED_BALANCE_PAYLOADS),
     (balances.top_balance_accounts, balances_sql.TOP_BALANCES),
     (balances.balance_daily_totals, balances_sql.BALANCE_DAILY_TOTALS),
+    (balances.balance_hot_accounts, balances_sql.BALANCE_HOT_ACCOUNTS),
+    (joins.preference_periods, joins_sql.PREFERENCE_PERIODS),
+    (joins.preference_changelog_deletes, joins_sql.PREFERENCE_CHANGELOG_DELETES),
     (joins.preference_snapshot, joins_sql.PREFERENCE_SNAPSHOT),
     (joins.preference_snapshot_at_time, joins_sql.PREFERENCE_SNAPSHOT_AT_TIME),
     (joins.balance_with_colour, joins_sql.BALANCE_WITH_COLOUR),

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tidelog.plans import balances, words
@@ -48,3 +49,21 @@ def test_word_counts_keep_late_words(spark, data_dir):
     jobs.start_word_count(spark, f"{root}/landing", f"{root}/out", f"{root}/checkpoint", max_files=2).awaitTermination()
     found = read_current(spark, f"{root}/out", ["word"]).select("word", "count")
     assert diff_rows(spark_rows(found), spark_rows(words.word_count(spark, folder))) == []
+
+
+def test_balances_keep_changes_that_come_late(spark, data_dir):
+    from tidelog.sinks.change_table import read_current
+
+    folder, root = os.path.join(data_dir, "sf0.001"), new_work_dir(spark, "late-balances")
+    land_later_half_first(spark, folder, "balance_input", f"{root}/landing")
+    jobs.start_balance_state(spark, f"{root}/landing", f"{root}/out", f"{root}/checkpoint", max_files=1).awaitTermination()
+    found = read_current(spark, f"{root}/out", ["name"]).select("name", "balance", "latest_change_time", "count")
+    assert diff_rows(spark_rows(found), spark_rows(balances.balance_state(spark, folder))) == []
+
+
+def test_colours_fail_on_lines_that_come_late(spark, data_dir):
+    folder, root = os.path.join(data_dir, "sf0.001"), new_work_dir(spark, "late-colours")
+    land_later_half_first(spark, folder, "colour_input", f"{root}/landing")
+    query = jobs.start_colour_transitions(spark, f"{root}/landing", f"{root}/out", f"{root}/checkpoint", max_files=1)
+    with pytest.raises(StreamingQueryException, match="follow it in the log"):
+        query.awaitTermination()

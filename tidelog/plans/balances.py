@@ -20,7 +20,7 @@ Plans are written for inputs far larger than memory:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidelog.functions.balance import ACCEPTED, DROPPED, ERROR_REASONS, NULL_VALUE, with_decoded_balance_change
@@ -31,6 +31,7 @@ from tidelog.sinks.records import write_quarantine, write_records
 from tidelog.sources.topics import LOG_ORDER, RECORD_ID, drop_copies
 
 TOP_N = 100
+HOT_N = 10
 
 
 def decode_records(balance_input: DataFrame) -> DataFrame:
@@ -159,6 +160,25 @@ def repeated_payloads(balance_input: DataFrame) -> DataFrame:
             .where(F.col("records") >= 2))
 
 
+def _utc_day() -> Column:
+    return F.date_from_unix_date(F.floor(F.unix_seconds("ts") / 86400).cast("int"))
+
+
+def hot_accounts(balance_input: DataFrame, n: int = HOT_N) -> DataFrame:
+    """Per UTC day the ``n`` accounts with most accepted changes: ``day, rank, name, changes, share`` of the day's.
+
+    Shows how skewed the account key is, to choose the bucket width of running
+    scans. Each task ranks its own accounts first, so a day's final ranking
+    gets only ``n`` rows from each.
+    """
+    per_account = (drop_copies(accepted_changes(balance_input).select("partition", "offset", "ts", "name"))
+                   .groupBy(_utc_day().alias("day"), "name").agg(F.count(F.lit(1)).alias("changes")))
+    totals = per_account.groupBy("day").agg(F.sum("changes").alias("total"))
+    most_first = Window.partitionBy("day").orderBy(F.col("changes").desc(), F.col("name").asc())
+    top = per_account.withColumn("rank", F.row_number().over(most_first)).where(F.col("rank") <= n)
+    return top.join(totals, "day").select("day", "rank", "name", "changes", (F.col("changes") / F.col("total")).alias("share"))
+
+
 def daily_totals(balance_input: DataFrame) -> DataFrame:
     """Per UTC day of broker time: accepted changes, their total amount and the accounts that changed.
 
@@ -166,7 +186,7 @@ def daily_totals(balance_input: DataFrame) -> DataFrame:
     time zone. Distinct accounts are counted in two steps (per day and
     account, then per day), so one busy day is reduced before its final row.
     """
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("ts") / 86400).cast("int")).alias("day")
+    day = _utc_day().alias("day")
     changes = drop_copies(accepted_changes(balance_input).select("partition", "offset", "ts", "name", "balance"))
     per_account = (changes.groupBy(day, "name")
                    .agg(F.count(F.lit(1)).alias("n"), F.sum("balance").cast("long").alias("amount")))
@@ -246,5 +266,9 @@ def balance_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     return daily_totals(read(spark, folder, BALANCE_TOPIC))
 
 
+def balance_hot_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    return hot_accounts(read(spark, folder, BALANCE_TOPIC))
+
+
 def top_balance_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return top_balances(read(spark, folder, BALANCE_TOPIC))

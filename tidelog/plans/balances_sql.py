@@ -3,7 +3,7 @@
 Each constant is a complete query over the topic export registered as the
 view ``balance_input``. Tests run them with DuckDB and compare with the Spark
 plans. The shared fragment decodes payloads with the same rules as
-:func:`tidelog.functions.balance.decode_balance_change`.
+:func:`tidelog.functions.balance.with_decoded_balance_change`.
 """
 
 # One row per record (copies merged), with its decoding.
@@ -139,3 +139,13 @@ SELECT (DATE '1970-01-01' + CAST(floor(epoch_us(ts) / 86400000000) AS INTEGER))
        count(*) AS changes, sum(balance)::BIGINT AS amount, count(DISTINCT name) AS accounts
 FROM accepted GROUP BY 1
 """
+
+BALANCE_HOT_ACCOUNTS = f"""
+WITH {DECODED_BALANCE_RECORDS},
+per_account AS (
+  SELECT (ts AT TIME ZONE 'UTC')::DATE AS day, name, count(*) AS changes FROM accepted GROUP BY 1, 2)
+SELECT day, rank::INTEGER AS rank, name, changes, share FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY changes DESC, name) AS rank,
+         changes / sum(changes) OVER (PARTITION BY day) AS share FROM per_account)
+WHERE rank <= 10
+"""

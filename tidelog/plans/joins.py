@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tidelog.functions.encode import colour_balance_json
 from tidelog.operators.asof import asof_left_join
-from tidelog.operators.running import Running
+from tidelog.operators.running import DEFAULT_BUCKET_SECONDS, Running, running_aggregates
 from tidelog.operators.tables import changelog_to_table, latest_per_key
 from tidelog.plans import balances, colours
 from tidelog.plans.common import BALANCE_TOPIC, PREFERENCE_TOPIC, combine_one_row_results, moment, read
@@ -101,6 +101,50 @@ def changelog_quality(preference_changelog: DataFrame) -> DataFrame:
     return combine_one_row_results([per_record, last])
 
 
+def _changelog_steps(preference_changelog: DataFrame) -> DataFrame:
+    """Keyed changelog records as ``user, ts, partition, offset, entry``; an entry holds the colour, null for a delete.
+
+    The entry itself is never null, so "the last entry" can be a delete.
+    """
+    return preference_changelog.where(F.col("key").isNotNull()).select(
+        F.col("key").alias("user"), "ts", "partition", "offset", F.struct(F.col("value").alias("colour")).alias("entry"))
+
+
+def colour_periods(preference_changelog: DataFrame) -> DataFrame:
+    """The changelog as a history table: ``user, colour, valid_from, valid_to`` (null while it lasts).
+
+    One row per unbroken span with the same colour. Of records with equal
+    ``ts`` only the last takes effect. Both scans spread a user with many
+    records over time buckets; the second one runs backwards over the changes
+    to find where each span ends.
+    """
+    moments = (_changelog_steps(preference_changelog).groupBy("user", "ts")
+               .agg(F.max_by("entry", F.struct("partition", "offset")).alias("entry")))
+    changes = (running_aggregates(moments, ["user"], ["ts"], [Running("before", "last", "entry", inclusive=False)])
+               .where(~F.col("entry.colour").eqNullSafe(F.col("before.colour")))
+               .select("user", "ts", F.col("entry.colour").alias("colour"), (-F.unix_micros("ts")).alias("backwards")))
+    ends = running_aggregates(changes, ["user"], ["backwards"], [Running("valid_to", "last", "ts", inclusive=False)],
+                              bucket=F.floor(F.col("backwards") / (DEFAULT_BUCKET_SECONDS * 1_000_000)))
+    return ends.where(F.col("colour").isNotNull()).select("user", "colour", F.col("ts").alias("valid_from"), "valid_to")
+
+
+def changelog_deletes(preference_changelog: DataFrame) -> DataFrame:
+    """Per user with deletes: ``deletes, empty_deletes, set_again``.
+
+    An empty delete finds the user without a preference; ``set_again`` counts
+    colours set for a user who had one before but has none now.
+    """
+    steps = _changelog_steps(preference_changelog).withColumn("colour", F.col("entry.colour"))
+    scanned = running_aggregates(
+        steps, ["user"], LOG_ORDER, [Running("before", "last", "entry", inclusive=False),
+                                     Running("sets_before", "count", "colour", inclusive=False)], dedupe_on=RECORD_ID)
+    is_delete, without = F.col("colour").isNull(), F.col("before.colour").isNull()
+    return scanned.groupBy("user").agg(
+        F.count_if(is_delete).alias("deletes"),
+        F.count_if(is_delete & without).alias("empty_deletes"),
+        F.count_if(~is_delete & without & (F.col("sets_before") > 0)).alias("set_again")).where("deletes > 0")
+
+
 def balance_final_colour(balance_input: DataFrame, preference_changelog: DataFrame) -> DataFrame:
     """Each balance update with the account's colour in the final preference table."""
     updates = balances.updates(balance_input).select("partition", "offset", "name", "balance")
@@ -151,6 +195,14 @@ def preference_snapshot_at_time(spark: SparkSession, folder: str, at="2026-02-15
     return snapshot_at(read(spark, folder, PREFERENCE_TOPIC), at)
 
 
+def preference_periods(spark: SparkSession, folder: str) -> DataFrame:
+    return colour_periods(read(spark, folder, PREFERENCE_TOPIC))
+
+
+def preference_changelog_deletes(spark: SparkSession, folder: str) -> DataFrame:
+    return changelog_deletes(read(spark, folder, PREFERENCE_TOPIC))
+
+
 def balance_with_colour(spark: SparkSession, folder: str) -> DataFrame:
     return balance_colour(balances.checked_input(spark, folder), read(spark, folder, PREFERENCE_TOPIC))
 

@@ -105,3 +105,29 @@ SELECT (SELECT count(*) FROM preference_changelog) AS "rows",
        (SELECT count(*) FROM snapshot) AS present_keys
 FROM pref_recs
 """
+
+PREFERENCE_PERIODS = f"""
+WITH {PREFERENCES},
+moments AS (
+  SELECT "key" AS "user", ts, value AS colour FROM (
+    SELECT *, row_number() OVER (PARTITION BY "key", ts ORDER BY partition DESC, "offset" DESC) AS rn
+    FROM pref_recs WHERE "key" IS NOT NULL) WHERE rn = 1),
+changes AS (
+  SELECT * FROM (SELECT *, lag(colour) OVER (PARTITION BY "user" ORDER BY ts) AS old FROM moments)
+  WHERE colour IS DISTINCT FROM old)
+SELECT "user", colour, valid_from, valid_to FROM (
+  SELECT "user", colour, ts AS valid_from, lead(ts) OVER (PARTITION BY "user" ORDER BY ts) AS valid_to FROM changes)
+WHERE colour IS NOT NULL
+"""
+
+PREFERENCE_CHANGELOG_DELETES = f"""
+WITH {PREFERENCES},
+steps AS (
+  SELECT "key" AS "user", value, lag(value) OVER w AS old,
+         count(value) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS sets_before
+  FROM pref_recs WHERE "key" IS NOT NULL WINDOW w AS (PARTITION BY "key" ORDER BY ts, partition, "offset"))
+SELECT "user", count(*) FILTER (WHERE value IS NULL) AS deletes,
+       count(*) FILTER (WHERE value IS NULL AND old IS NULL) AS empty_deletes,
+       count(*) FILTER (WHERE value IS NOT NULL AND old IS NULL AND sets_before > 0) AS set_again
+FROM steps GROUP BY "user" HAVING count(*) FILTER (WHERE value IS NULL) > 0
+"""

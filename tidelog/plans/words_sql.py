@@ -65,3 +65,7 @@ WORD_COUNT_RECORDS = f"""
 WITH {TOKENS}
 SELECT word AS "key", count(*)::VARCHAR AS "value" FROM tokens GROUP BY word
 """
+
+WORD_COUNT_UPDATE_RECORDS = f"""
+SELECT partition, "offset", pos, word AS "key", "count"::VARCHAR AS "value" FROM ({WORD_COUNT_UPDATES})
+"""

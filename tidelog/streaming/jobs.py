@@ -13,14 +13,11 @@ with exactly-once semantics:
   an idempotent change table (:mod:`tidelog.sinks.change_table`).
 
 Progress lives in the checkpoint folder: a stopped query restarts from its
-last committed micro-batch without loss or double counting. Keyed-state jobs
-drop re-read copies exactly, with per-partition high-water marks in the
-key's state (:mod:`tidelog.streaming.processors`), so nothing is dropped for
-its age. Jobs built on Spark's own aggregates (word counts, line tokens,
-rejects) drop copies with ``dropDuplicatesWithinWatermark`` on the record
-id; copies carry their original's broker time, and the horizon must exceed
-the lag between topic partitions. Keyed state never expires, so late events
-are always applied.
+last committed micro-batch without loss or double counting. Every job drops
+re-read copies exactly and none drops a record for its age: keyed-state jobs
+remember the ids they applied (:mod:`tidelog.streaming.processors`), jobs built
+on Spark's own aggregates (word counts, line tokens, rejects) use
+``dropDuplicates``. Keyed state never expires.
 """
 
 from __future__ import annotations
@@ -35,7 +32,9 @@ from tidelog.functions.colour import parse_colour_line
 from tidelog.functions.encode import decimal_text
 from tidelog.functions.text import words
 from tidelog.operators.regroup import regroup_deltas, transitions
+from tidelog.plans.balances import state_records
 from tidelog.plans.common import floor_to_epoch_millis
+from tidelog.plans.joins import colour_balance_record_rows
 from tidelog.session import ship_package
 from tidelog.sinks.change_table import upsert_writer
 from tidelog.sources.topics import RECORD_ID, read_topic_stream
@@ -48,11 +47,14 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 # record counts, however late. With it, state stays bounded, and records
 # further behind are dropped: it must exceed the largest lag between partitions.
 COPY_HORIZON_CONF = "spark.tidelog.copyHorizon"
-# Files per micro-batch (None: all that have landed). The keyed jobs sort the
-# records of a micro-batch into log order and go on from there, so a cap is
-# right only where every file follows the ones before it in log order, and
-# where two topics are joined, in equal steps of time. It then bounds the rows
-# of a key that are sorted in memory when a backlog is read.
+# What jobs that depend on log order (colours) do with a record that comes in a
+# later micro-batch than records after it: "fail" (the default), or "apply" it
+# as the newest, as a consumer that follows arrival order does.
+LATE_RECORDS_CONF = "spark.tidelog.lateRecords"
+# Files per micro-batch (None: all that have landed). A micro-batch is sorted
+# into log order. With a cap, jobs that depend on that order need files that
+# follow one another in it, and two joined topics need files of equal steps of
+# time. It then bounds the rows of a key that are sorted in memory.
 FILES_PER_TRIGGER = None
 
 
@@ -67,6 +69,13 @@ def prepare_session(spark: SparkSession) -> None:
     cloudpickle.register_pickle_by_value(processors)
 
 
+def _allow_late(spark: SparkSession) -> bool:
+    choice = spark.conf.get(LATE_RECORDS_CONF, "fail")
+    if choice not in ("fail", "apply"):
+        raise ValueError(f"{LATE_RECORDS_CONF} is 'fail' or 'apply', not {choice!r}")
+    return choice == "apply"
+
+
 def distinct_records(stream: DataFrame, extra_id: list[str] | None = None) -> DataFrame:
     """Drop re-read copies (same record id) from a stream of topic records.
 
@@ -123,14 +132,25 @@ def start_word_count(spark: SparkSession, source: str, table_dir: str, checkpoin
     return _upsert(counts, table_dir, ["word"], checkpoint, "word_count", available_now)
 
 
+def _stream_word_counts(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
+    prepare_session(spark)
+    return _stream_tokens(spark, source, max_files, drop_copies=False).groupBy("word").transformWithStateInPandas(
+        statefulProcessor=RunningCount(), outputStructType=RunningCount.OUTPUT, outputMode="Append", timeMode="None")
+
+
 def start_word_count_updates(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                              max_files: int | None = FILES_PER_TRIGGER, available_now: bool = True) -> StreamingQuery:
     """Append each word's running count after every occurrence."""
-    prepare_session(spark)
-    tokens = _stream_tokens(spark, source, max_files, drop_copies=False)
-    counted = tokens.groupBy("word").transformWithStateInPandas(
-        statefulProcessor=RunningCount(), outputStructType=RunningCount.OUTPUT, outputMode="Append", timeMode="None")
-    return _append(counted, out_dir, checkpoint, "word_count_updates", available_now)
+    return _append(_stream_word_counts(spark, source, max_files), out_dir, checkpoint, "word_count_updates",
+                   available_now)
+
+
+def start_word_count_records(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
+                             max_files: int | None = FILES_PER_TRIGGER, available_now: bool = True) -> StreamingQuery:
+    """Append the word-count output topic: key = word, value = its count so far as decimal text."""
+    records = _stream_word_counts(spark, source, max_files).select(
+        "partition", "offset", "pos", F.col("word").alias("key"), decimal_text(F.col("count")).alias("value"))
+    return _append(records, out_dir, checkpoint, "word_count_records", available_now)
 
 
 # balance ----------------------------------------------------------------------------------
@@ -148,13 +168,25 @@ def _stream_accepted(spark: SparkSession, source: str, max_files: int | None) ->
             .select("partition", "offset", "ts", "name", "balance", F.unix_millis("published_at").alias("published_ms")))
 
 
+def _stream_balances(spark: SparkSession, source: str, max_files: int | None, latest_only: bool = False) -> DataFrame:
+    prepare_session(spark)
+    return _stream_accepted(spark, source, max_files).groupBy("name").transformWithStateInPandas(
+        statefulProcessor=BalanceFold(latest_only), outputStructType=BalanceFold.OUTPUT, outputMode="Append",
+        timeMode="None")
+
+
 def start_balance_updates(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                           max_files: int | None = FILES_PER_TRIGGER, available_now: bool = True) -> StreamingQuery:
     """Append each account's running state after every accepted change (per-name keyed state)."""
-    prepare_session(spark)
-    folded = _stream_accepted(spark, source, max_files).groupBy("name").transformWithStateInPandas(
-        statefulProcessor=BalanceFold(), outputStructType=BalanceFold.OUTPUT, outputMode="Append", timeMode="None")
-    return _append(folded, out_dir, checkpoint, "balance_updates", available_now)
+    return _append(_stream_balances(spark, source, max_files), out_dir, checkpoint, "balance_updates", available_now)
+
+
+def start_balance_output_records(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
+                                 max_files: int | None = FILES_PER_TRIGGER,
+                                 available_now: bool = True) -> StreamingQuery:
+    """Append the balance output topic: key = account, value = its state after each change as JSON."""
+    records = state_records(_stream_balances(spark, source, max_files))
+    return _append(records, out_dir, checkpoint, "balance_output_records", available_now)
 
 
 def start_balance_rejects(spark: SparkSession, source: str, quarantine_dir: str, checkpoint: str,
@@ -165,14 +197,23 @@ def start_balance_rejects(spark: SparkSession, source: str, quarantine_dir: str,
     return _append(rejects, quarantine_dir, checkpoint, "balance_rejects", available_now)
 
 
+def with_quarantine(start):
+    """A balance stream's ``start_*`` function that also quarantines the error records.
+
+    They are appended to ``<out_dir>-quarantine`` by a second query with a
+    checkpoint of its own, so neither query can hold up the other. Returns both.
+    """
+    def start_both(spark: SparkSession, balance_source: str, *folders: str, **options) -> list[StreamingQuery]:
+        out_dir, checkpoint = folders[-2:]
+        return [start(spark, balance_source, *folders, **options),
+                start_balance_rejects(spark, balance_source, f"{out_dir}-quarantine", f"{checkpoint}-quarantine", **options)]
+    return start_both
+
+
 def start_balance_state(spark: SparkSession, source: str, table_dir: str, checkpoint: str,
                         max_files: int | None = FILES_PER_TRIGGER, available_now: bool = True) -> StreamingQuery:
     """Keep each account's current state in an upsert table, changed names per micro-batch."""
-    prepare_session(spark)
-    latest = _stream_accepted(spark, source, max_files).groupBy("name").transformWithStateInPandas(
-        statefulProcessor=BalanceFold(latest_only=True), outputStructType=BalanceFold.OUTPUT,
-        outputMode="Append", timeMode="None")
-    state = latest.select("name", "balance", "latest_change_time", "count")
+    state = _stream_balances(spark, source, max_files, latest_only=True).select("name", "balance", "latest_change_time", "count")
     return _upsert(state, table_dir, ["name"], checkpoint, "balance_state", available_now, mode="append")
 
 
@@ -184,10 +225,8 @@ def read_balance_state_store(spark: SparkSession, checkpoint: str) -> DataFrame:
                      F.col("value.count").alias("count"))
 
 
-def start_balance_with_colour(spark: SparkSession, balance_source: str, preference_source: str, out_dir: str,
-                              checkpoint: str, max_files: int | None = FILES_PER_TRIGGER,
-                              available_now: bool = True) -> StreamingQuery:
-    """Append each accepted change with the account's colour at that moment and its running balance."""
+def _stream_balance_colours(spark: SparkSession, balance_source: str, preference_source: str,
+                            max_files: int | None) -> DataFrame:
     prepare_session(spark)
     changes = _stream_accepted(spark, balance_source, max_files).select(
         "name", "ts", F.lit(1).alias("side"), "partition", "offset", F.lit(None).cast("string").alias("colour"),
@@ -196,12 +235,27 @@ def start_balance_with_colour(spark: SparkSession, balance_source: str, preferen
              .where(F.col("key").isNotNull())
              .select(F.col("key").alias("name"), "ts", F.lit(0).alias("side"), "partition", "offset",
                      F.col("value").alias("colour"), F.lit(None).cast("int").alias("balance")))
-    joined = changes.unionByName(prefs).groupBy("name").transformWithStateInPandas(
-        statefulProcessor=BalanceWithColour(), outputStructType=BalanceWithColour.OUTPUT, outputMode="Append",
-        timeMode="None")
+    return changes.unionByName(prefs).groupBy("name").transformWithStateInPandas(
+        statefulProcessor=BalanceWithColour(_allow_late(spark)), outputStructType=BalanceWithColour.OUTPUT,
+        outputMode="Append", timeMode="None")
+
+
+def start_balance_with_colour(spark: SparkSession, balance_source: str, preference_source: str, out_dir: str,
+                              checkpoint: str, max_files: int | None = FILES_PER_TRIGGER,
+                              available_now: bool = True) -> StreamingQuery:
+    """Append each accepted change with the account's colour at that moment and its running balance."""
+    joined = _stream_balance_colours(spark, balance_source, preference_source, max_files)
     return _append(joined, out_dir, checkpoint, "balance_with_colour", available_now)
 
 
+def start_colour_balance_records(spark: SparkSession, balance_source: str, preference_source: str, out_dir: str,
+                                 checkpoint: str, max_files: int | None = FILES_PER_TRIGGER,
+                                 available_now: bool = True) -> StreamingQuery:
+    """Append the balance-colour output topic: key = account, value = colour and running balance as JSON."""
+    records = colour_balance_record_rows(_stream_balance_colours(spark, balance_source, preference_source, max_files))
+    return _append(records, out_dir, checkpoint, "colour_balance_records", available_now)
+
+
 # preferences and colours ------------------------------------------------------------------
 
 def start_preference_table(spark: SparkSession, source: str, table_dir: str, checkpoint: str,
@@ -224,7 +278,7 @@ def _stream_preferences(spark: SparkSession, source: str, max_files: int | None)
     parsed = records.select("partition", "offset", "ts", parse_colour_line(F.col("value")).alias("p"))
     lines = parsed.where("p.valid").select("partition", "offset", "ts", "p.user", "p.colour")
     return lines.groupBy("user").transformWithStateInPandas(
-        statefulProcessor=UserPreference(), outputStructType=UserPreference.OUTPUT, outputMode="Append",
+        statefulProcessor=UserPreference(_allow_late(spark)), outputStructType=UserPreference.OUTPUT, outputMode="Append",
         timeMode="None")
 
 

@@ -10,19 +10,23 @@ chunks, so they are concatenated and sorted before folding. Micro-batch
 size is capped at the source (files or offsets per trigger), which bounds
 the rows a key can bring into one call.
 
-Re-read copies are dropped exactly, without any time horizon: each key keeps
-the highest record id it applied per topic partition. A topic partition is
-read in offset order, so a record at or below its partition's mark was
-already applied and is a copy; copies inside one micro-batch are exact
-repeats and are dropped as such. Copies share the key of their original,
-so they always meet the same state.
+Re-read copies are dropped exactly, without any time horizon: each key
+remembers the record ids it has applied, as compressed bitmaps over blocks of
+offsets, and reads only the blocks that a micro-batch touches. Copies share the
+key of their original, so they always meet the same state.
+
+A record may arrive in a later micro-batch than records that follow it in the
+log. Sums and counts take it in when it comes, so their totals stay right.
+Where the order decides the result (a user's colour), it fails the query,
+unless late records are allowed; it then counts as the newest.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import pickle
+import zlib
 from collections.abc import Iterator
+from itertools import repeat
 
 import pandas as pd
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
@@ -38,23 +42,43 @@ def _ms_to_ts(ms: int) -> dt.datetime:
     return dt.datetime.fromtimestamp(ms / 1000, tz=UTC)
 
 
-MARKS_STATE = "marks binary"
-
-
-def _fresh(batch: pd.DataFrame, state, part_cols: list[str], id_cols: list[str]) -> pd.DataFrame:
-    """Rows of a sorted batch not applied before; advances the key's per-partition marks in ``state``."""
-    batch = batch.drop_duplicates(subset=part_cols + id_cols)
-    marks = pickle.loads(state.get()[0]) if state.exists() else {}
-    parts = list(batch[part_cols].itertuples(index=False, name=None))
-    ids = list(batch[id_cols].itertuples(index=False, name=None))
-    keep = []
-    for p, i in zip(parts, ids):
-        fresh = p not in marks or i > marks[p]
-        keep.append(fresh)
-        if fresh:
-            marks[p] = i
-    state.update((pickle.dumps(marks),))
-    return batch[keep]
+# Applied record ids: one bitmap per block of this many offsets.
+BLOCK = 1 << 16
+APPLIED = "applied", "side int, partition int, block long", "offsets binary"
+POSITION = "position", "ts long, side int, partition int, offset long"
+
+
+def _fresh(batch: pd.DataFrame, applied, ids: list[str]) -> pd.DataFrame:
+    """The records of a batch not applied before, each once; remembers them in the map state ``applied``."""
+    batch = batch.drop_duplicates(subset=ids)
+    sides = batch["side"].tolist() if "side" in batch else repeat(0)
+    places = [((int(side), partition, offset // BLOCK), offset % BLOCK)
+              for side, partition, offset in zip(sides, batch["partition"].tolist(), batch["offset"].tolist())]
+    bitmaps = {}
+    for block in {block for block, _ in places}:
+        stored = applied.getValue(block)
+        bitmaps[block] = bytearray(zlib.decompress(stored[0]) if stored else BLOCK // 8)
+    fresh = [not bitmaps[block][at // 8] >> at % 8 & 1 for block, at in places]
+    for (block, at), new in zip(places, fresh):
+        if new:
+            bitmaps[block][at // 8] |= 1 << at % 8
+    if any(fresh):
+        for block, bitmap in bitmaps.items():
+            applied.updateValue(block, (zlib.compress(bitmap, 1),))
+    return batch[fresh]
+
+
+def _follow_log(key: str, batch: pd.DataFrame, position, allow_late: bool) -> None:
+    """Move the key's log position past a sorted batch; fail if the batch begins before it."""
+    if batch.empty:
+        return
+    first, last = ((r.ts.value, int(r.get("side", 0)), int(r.partition), int(r.offset))
+                   for r in (batch.iloc[0], batch.iloc[-1]))
+    reached = tuple(position.get()) if position.exists() else first
+    if first < reached and not allow_late:
+        raise ValueError(f"record {first[3]} of partition {first[2]} (key {key!r}) came after records that follow it "
+                         "in the log; land whole slices in log order, or allow late records")
+    position.update(max(last, reached))
 
 
 class BalanceFold(StatefulProcessor):
@@ -73,10 +97,10 @@ class BalanceFold(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.state = handle.getValueState("balance_state", self.STATE)
-        self.marks = handle.getValueState("applied", MARKS_STATE)
+        self.applied = handle.getMapState(*APPLIED)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = _fresh(_sorted(rows, ["ts", "partition", "offset"]), self.marks, ["partition"], ["offset"])
+        batch = _fresh(_sorted(rows, ["ts", "partition", "offset"]), self.applied, ["partition", "offset"])
         balance, latest, count = self.state.get() if self.state.exists() else (0, 0, 0)
         out = []
         for r in batch.itertuples(index=False):
@@ -100,11 +124,11 @@ class RunningCount(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.state = handle.getValueState("word_count", "count long")
-        self.marks = handle.getValueState("applied", MARKS_STATE)
+        self.applied = handle.getMapState(*APPLIED)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = _fresh(_sorted(rows, ["ts", "partition", "offset", "pos"]), self.marks, ["partition"],
-                       ["offset", "pos"])
+        batch = _fresh(_sorted(rows, ["ts", "partition", "offset", "pos"]), self.applied,
+                       ["partition", "offset", "pos"])
         if batch.empty:
             return
         start = self.state.get()[0] if self.state.exists() else 0
@@ -123,12 +147,17 @@ class UserPreference(StatefulProcessor):
     OUTPUT = ("partition int, offset long, ts timestamp, user string, old_colour string, "
               "colour string, seq long")
 
+    def __init__(self, allow_late: bool = False):
+        self.allow_late = allow_late
+
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.state = handle.getValueState("preference", "colour string, seq long")
-        self.marks = handle.getValueState("applied", MARKS_STATE)
+        self.position = handle.getValueState(*POSITION)
+        self.applied = handle.getMapState(*APPLIED)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = _fresh(_sorted(rows, ["ts", "partition", "offset"]), self.marks, ["partition"], ["offset"])
+        batch = _fresh(_sorted(rows, ["ts", "partition", "offset"]), self.applied, ["partition", "offset"])
+        _follow_log(key[0], batch, self.position, self.allow_late)
         colour, seq = self.state.get() if self.state.exists() else (None, 0)
         out = []
         for r in batch.itertuples(index=False):
@@ -168,14 +197,18 @@ class BalanceWithColour(StatefulProcessor):
     OUTPUT = "partition int, offset long, name string, colour string, balance long"
     TABLE_SIDE = 0
 
+    def __init__(self, allow_late: bool = False):
+        self.allow_late = allow_late
+
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.state = handle.getValueState("account", "colour string, balance long")
-        self.marks = handle.getValueState("applied", MARKS_STATE)
+        self.position = handle.getValueState(*POSITION)
+        self.applied = handle.getMapState(*APPLIED)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        # The two topics have their own partitions, so marks are per (side, partition).
-        batch = _fresh(_sorted(rows, ["ts", "side", "partition", "offset"]), self.marks, ["side", "partition"],
-                       ["offset"])
+        batch = _fresh(_sorted(rows, ["ts", "side", "partition", "offset"]), self.applied,
+                       ["side", "partition", "offset"])
+        _follow_log(key[0], batch, self.position, self.allow_late)
         colour, balance = self.state.get() if self.state.exists() else (None, 0)
         out = []
         for r in batch.itertuples(index=False):
