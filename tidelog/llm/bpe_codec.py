@@ -139,7 +139,8 @@ class BpeEncoder:
         self._stable = re.compile(STABLE).fullmatch
         self._cut = re.compile("(" + "|".join(map(re.escape, sorted(self._special, key=len, reverse=True))) + ")") \
             if self._special else None
-        self._splitter = Tokenizer.from_str(definition).pre_tokenizer
+        no_model = {"model": spec["model"] | {"vocab": {}, "merges": []}, "added_tokens": [], "post_processor": None}
+        self._splitter = Tokenizer.from_str(json.dumps(spec | no_model)).pre_tokenizer
         self._known: dict[str, bytes] = {}
         self._adjacent: dict[int, bool] = {}
 
