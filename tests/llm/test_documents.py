@@ -142,6 +142,15 @@ def test_secrets_are_found_and_masked(spark):
     assert secret_forest.secrets(table.limit(0)).count() == 0
 
 
+def test_secrets_are_masked_in_rows_without_an_id(spark):
+    # Credentials made up for the test.
+    key = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b"
+    rows = [(None if i % 2 else 7, f'{PROSE} token = "{key[i:] + key[:i]}" {PROSE}') for i in range(10)] + [(None, None), (None, PROSE)]
+    masked = secret_forest.redact(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(masked) == len(rows)
+    assert sum(f'token = "[SECRET]" {PROSE}' in (r.text or "") for r in masked) == 10
+
+
 def test_licences_follow_the_order_of_sentences(spark):
     s = license_sentences.SENTENCES
     bsd = [s["bsd-grant"], s["bsd-source"], s["bsd-binary"]]

@@ -101,13 +101,18 @@ def secrets(docs: DataFrame, findings: DataFrame | None = None) -> DataFrame:
 
 
 def redact(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
-    """The documents with every secret in their texts replaced by ``mask``; all rows and columns stay."""
-    found = secrets(docs).filter("secret").groupBy(F.col("doc_id").alias("_id")) \
-        .agg(F.collect_set("value").alias("_values"))
+    """The documents with every secret in their texts replaced by ``mask``; all rows and columns stay.
+
+    Findings are matched to id and text together, so rows without an id, or
+    with the same one, are masked like all others.
+    """
+    row = F.xxhash64("doc_id", "text")
+    found = secrets(docs.select(row.alias("doc_id"), "text")).filter("secret") \
+        .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("value").alias("_values"))
     # Longer values first, as one may hold another.
     by_size = F.reverse(F.sort_array(F.transform("_values", lambda v: F.struct(F.length(v).alias("n"), v.alias("v")))))
     clean = F.aggregate(by_size, F.col("text"), lambda t, s: F.replace(t, s["v"], F.lit(mask)))
-    return docs.join(found, F.col("doc_id") == F.col("_id"), "left") \
+    return docs.join(found, row == F.col("_id"), "left") \
         .withColumn("text", F.when(F.col("_values").isNull(), F.col("text")).otherwise(clean)).select(docs.columns)
 
 
