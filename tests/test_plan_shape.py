@@ -43,3 +43,11 @@ def test_running_scans_read_their_keyed_shuffle_once(spark, data_dir):
         df.collect()
         final = _plan(df).split("+- == Initial Plan ==")[0]
         assert "ReusedExchange" in final and "_bucket" in final.split("ReusedExchange")[1].split("\n")[0]
+
+
+def test_word_counts_leave_the_lines_where_they_are(spark, data_dir):
+    topic = read(spark, os.path.join(data_dir, "sf0.001"), TEXT_TOPIC)
+    for df in (words.counts(topic), words.input_quality(topic)):
+        tree = df._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in tree and "SortMergeJoin" not in tree
+        assert "hashpartitioning(partition" not in tree

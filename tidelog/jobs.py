@@ -23,7 +23,8 @@ derives all three outputs from it, cutting the lineage so the JSON payloads
 are parsed a single time.
 
 Run as ``python -m tidelog.jobs <job> <input_folder> <output_folder>`` (under
-``spark-submit`` on a cluster).
+``spark-submit`` on a cluster). Outputs are never overwritten: a job fails if
+one of its output folders exists.
 """
 
 from __future__ import annotations
@@ -88,7 +89,7 @@ def run_balance(spark: SparkSession, input_folder: str, output_folder: str) -> d
     staged_path = _out(output_folder, "_staging/balance-decoded")
     decoded = drop_copies(balances.decode_records(read(spark, input_folder, BALANCE_TOPIC)).withColumn(
         "value", F.when(F.col("status").isin(*ERROR_REASONS), F.col("value"))))
-    decoded.write.mode("overwrite").option("compression", "zstd").parquet(staged_path)
+    decoded.write.option("compression", "zstd").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
 
     accepted = staged.where(F.col("status") == ACCEPTED).select(

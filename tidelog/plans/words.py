@@ -17,15 +17,16 @@ Scale notes:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidelog.functions.encode import decimal_text
+from tidelog.functions.text import is_wordless
 from tidelog.functions.text import words as split_words
 from tidelog.operators.running import Running, running_aggregates
 from tidelog.plans.common import TEXT_TOPIC, combine_one_row_results, read
 from tidelog.sinks.records import write_records
-from tidelog.sources.topics import RECORD_ID, drop_copies
+from tidelog.sources.topics import RECORD_ID, drop_copies, repeated_records
 
 TOP_N = 100
 # Relative standard deviation of the HyperLogLog++ distinct-word estimate;
@@ -52,9 +53,28 @@ def tokens(text_input: DataFrame, with_time: bool = True) -> DataFrame:
             .withColumn("pos", F.col("pos").cast("int")))
 
 
+def with_copies(text_input: DataFrame) -> DataFrame:
+    """Every row's ``value`` and how many ``copies`` of its record there are.
+
+    The few repeated ids are written out first. Spark then knows their size
+    when it plans the join, and leaves the lines where they are as long as the
+    ids are small enough to broadcast.
+    """
+    repeated = write_records(text_input.sparkSession, repeated_records(text_input), "repeated-lines")
+    return (text_input.select(*RECORD_ID, "value").join(repeated, RECORD_ID, "left")
+            .select("value", F.coalesce("copies", F.lit(1)).alias("copies")))
+
+
 def counts(text_input: DataFrame) -> DataFrame:
     """Occurrences per distinct word: ``word, count``."""
-    return tokens(text_input, with_time=False).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    return _word_counts(with_copies(text_input))
+
+
+def _word_counts(lines: DataFrame) -> DataFrame:
+    # The copies of a record are equal, so their words divide evenly by their number.
+    per_copies = (lines.select("copies", F.explode(split_words(F.col("value"))).alias("word"))
+                  .groupBy("word", "copies").agg(F.count(F.lit(1)).alias("n")))
+    return per_copies.groupBy("word").agg(F.sum(F.expr("n div copies")).alias("count"))
 
 
 def count_updates(text_input: DataFrame) -> DataFrame:
@@ -76,21 +96,22 @@ def top_words(text_input: DataFrame, n: int = TOP_N) -> DataFrame:
 
 def input_quality(text_input: DataFrame) -> DataFrame:
     """One-row profile: rows, records, null, empty and wordless values, words, distinct words."""
-    records = (text_input.select("partition", "offset", "value")
-               .groupBy(*RECORD_ID, "value")
-               .agg(F.count(F.lit(1)).alias("copies")))
-    sized = records.select("copies", "value", F.size(split_words(F.col("value"))).alias("n"))
-    per_record = sized.agg(
-        F.coalesce(F.sum("copies"), F.lit(0)).cast("long").alias("rows"),
-        F.count(F.lit(1)).alias("records"),
-        F.count_if(F.col("value").isNull()).alias("null_values"),
-        F.count_if(F.col("value") == "").alias("empty_values"),
-        F.count_if(F.col("value").isNotNull() & (F.col("n") == 0)).alias("wordless_values"),
-        F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0)).cast("long").alias("words"),
-    )
-    distinct = (records.select(F.explode(split_words(F.col("value"))).alias("word")).distinct()
-                .agg(F.count(F.lit(1)).alias("distinct_words")))
-    return combine_one_row_results([per_record, distinct])
+    lines = with_copies(text_input)
+    value = F.col("value")
+    per_copies = lines.groupBy("copies").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(value.isNull()).alias("null_values"),
+        F.count_if(value == "").alias("empty_values"),
+        F.count_if(is_wordless(value)).alias("wordless_values"))
+
+    def total(column: str) -> Column:
+        return F.coalesce(F.sum(F.expr(column)), F.lit(0)).cast("long")
+
+    per_record = per_copies.agg(
+        total("rows").alias("rows"), total("rows div copies").alias("records"),
+        *[total(f"{c} div copies").alias(c) for c in ("null_values", "empty_values", "wordless_values")])
+    words = _word_counts(lines).agg(total("count").alias("words"), F.count(F.lit(1)).alias("distinct_words"))
+    return combine_one_row_results([per_record, words])
 
 
 def approx_distinct(text_input: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:

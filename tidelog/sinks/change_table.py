@@ -6,9 +6,10 @@ micro-batch. This sink stores those changes as one folder per batch id,
 flag. The current table is, per key, the change from the highest batch id,
 minus deleted keys.
 
-Writes are idempotent: a batch replayed after a failure overwrites its own
-folder, and a write killed midway leaves only uncommitted temporary files
-that readers ignore. So the table holds each batch exactly once.
+Nothing is ever deleted or replaced. A batch replayed after a failure adds
+the same rows to its folder once more, and readers take one row per key, so
+each batch counts exactly once. A write killed midway leaves only uncommitted
+temporary files that readers ignore.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ def write_changes(changes: DataFrame, batch_id: int, path: str) -> None:
     """Store one micro-batch's changed keys (with an optional ``_deleted`` flag)."""
     if DELETED_COL not in changes.columns:
         changes = changes.withColumn(DELETED_COL, F.lit(False))
-    (changes.write.mode("overwrite").option("compression", COMPRESSION)
+    (changes.write.mode("append").option("compression", COMPRESSION)
      .parquet(os.path.join(path, f"{BATCH_COL}={int(batch_id)}")))
 
 

@@ -23,12 +23,12 @@ def write_records(spark: SparkSession, records: DataFrame, name: str, out_dir: s
     Returns the records read back from the written folder, so the result
     reflects exactly what consumers of the folder see. ``order`` sorts the rows
     within and across files (e.g. by key and sequence number); a key with many
-    rows may span several files.
+    rows may span several files. A folder that exists already is an error.
     """
     path = out_dir or new_work_dir(spark, name)
     if order:
         records = records.repartitionByRange(*order).sortWithinPartitions(*order)
-    records.write.mode("overwrite").option("compression", COMPRESSION).parquet(path)
+    records.write.option("compression", COMPRESSION).parquet(path)
     return spark.read.parquet(path)
 
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TOPIC_SCHEMA = T.StructType([
@@ -86,6 +87,14 @@ def read_kafka_topic(spark: SparkSession, options: dict[str, str], stream: bool
                           "CAST(value AS STRING) AS value")
 
 
+def repeated_records(df: DataFrame) -> DataFrame:
+    """Ids of the records that an export holds more than once, and their number of ``copies``.
+
+    Only the ids are shuffled, not the payloads.
+    """
+    return df.groupBy(*RECORD_ID).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
+
+
 def drop_copies(df: DataFrame) -> DataFrame:
     """Keep one row per record: re-read copies share ``(partition, offset)`` and every column.
 
