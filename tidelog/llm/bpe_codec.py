@@ -237,8 +237,7 @@ class BpeEncoder:
                         for p in self._cut.split(text) if p)
 
 
-# One of each per Python worker. Spark runs encoding and decoding in workers of
-# their own, so a decoding one holds no automaton.
+# One of each per Python worker; one that only decodes holds no automaton.
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> BpeEncoder:
     return BpeEncoder(definition)
@@ -265,9 +264,17 @@ class Bpe:
             codec = _decoder(definition.value)
             return pa.array([None if i is None else codec.decode(i) for i in ids.to_pylist()], pa.string())
 
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            # The small decoder comes first: the encoder then reuses the memory that reading the file took.
+            decoder, encoder = _decoder(definition.value), _encoder(definition.value)
+            ids = [encoder.encode(t.as_py() or "") for t in texts]
+            decoded = pa.array(map(decoder.decode, ids), pa.string())
+            return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), decoded], ["token_ids", "decoded"])
+
         # Marked non-deterministic only so that the optimizer never runs them twice for one row.
         self._encode = F.arrow_udf(encode, "binary").asNondeterministic()
         self._decode = F.arrow_udf(decode, "string").asNondeterministic()
+        self._both = F.arrow_udf(there_and_back, "struct<token_ids: binary, decoded: string>").asNondeterministic()
 
     def encode(self, text: Column) -> Column:
         """Packed little-endian 32-bit token ids (binary); a null text counts as empty."""
@@ -277,6 +284,10 @@ class Bpe:
         """The text that packed token ids spell; null for null."""
         return self._decode(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """``token_ids`` as :meth:`encode` gives them and the text ``decoded`` from them, by one worker instead of two."""
+        return self._both(text)
+
 
 def tokenizer_path(tokenizer_dir: str | None = None) -> str:
     """The byte-level vocabulary in a tokenizer folder (default: the folder TOKENIZER_DIR names)."""
@@ -296,8 +307,8 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document, decode it again, and return digests of both directions."""
-    path = tokenizer_path()
-    encoded = encode_documents(read_documents(spark, folder).select("doc_id", "text"), path)
-    decoded = encoded.drop("text").withColumn("decoded", Bpe(spark, path).decode(F.col("token_ids")))
-    return decoded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
-                          F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+    bpe = Bpe(spark, tokenizer_path())
+    both = read_documents(spark, folder).select("doc_id", bpe.round_trip(F.col("text")).alias("both")).select("doc_id", "both.*")
+    return both.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+                       F.sha2("token_ids", 256).alias("ids_sha256"),
+                       F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
