@@ -151,6 +151,24 @@ def test_secrets_are_masked_in_rows_without_an_id(spark):
     assert sum(f'token = "[SECRET]" {PROSE}' in (r.text or "") for r in masked) == 10
 
 
+def test_every_secret_of_a_word_is_masked(spark):
+    # Credentials made up for the test.
+    key = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b"
+    forms = {
+        f"aws_secret_access_key={key}": "aws_secret_access_key=[SECRET]",
+        f"GITHUB_TOKEN={key} and the token": "GITHUB_TOKEN=[SECRET] and the token",
+        f'{{"client_secret":"{key}","size":12,"api_key":"{key[::-1]}","password":"pa(ss"}}':
+            '{"client_secret":"[SECRET]","size":12,"api_key":"[SECRET]","password":"[SECRET]"}',
+        "DB_PASSWORD=river by the river": "DB_PASSWORD=[SECRET] by the river",
+        "password: river\nthe river": "password: [SECRET]\nthe river",
+        'the "password" : "river" of': 'the "password" : "[SECRET]" of',
+        "token=eyJhbGciOi.eyJzdWIiOi.c2lnbmF0dXJl end": "token=[SECRET] end",
+        "token = lexer.next(text) password=None author: Smith": "token = lexer.next(text) password=None author: Smith"}
+    rows = [(i, f"{PROSE}{t}") for i, t in enumerate(forms)] + [(100 + i, f"{PROSE} {4111111111111111 + 7 * i} {PROSE}") for i in range(30)]
+    masked = {r.doc_id: r.text for r in secret_forest.redact(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [masked[i] for i in range(len(forms))] == [PROSE + t for t in forms.values()]
+
+
 def test_licences_follow_the_order_of_sentences(spark):
     s = license_sentences.SENTENCES
     bsd = [s["bsd-grant"], s["bsd-source"], s["bsd-binary"]]

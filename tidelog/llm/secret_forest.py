@@ -1,6 +1,7 @@
 """Find secrets in texts; a random forest drops the false ones.
 
-Candidates are long runs of letters and digits. A forest judges each by its
+Candidates are values of any length that are assigned to a credential's name,
+and long runs of letters and digits. A forest judges each by its
 length, its changes between kinds of characters, how much of it common words
 cover, whether it looks like part of a path, and the words next to it. It is
 trained on labelled findings; without any, findings label themselves by
@@ -18,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.llm.common import read_documents, written
-from tidelog.llm.divergence_rules import split_words
+from tidelog.llm.divergence_rules import let, split_words
 
-# Shortest candidate, findings the forest is fitted on at most, and the probability that makes a secret.
+# Shortest candidate that no credential's name is given for, findings the forest is fitted on at most, and the probability that makes a secret.
 SHORTEST = 12
 SAMPLE_SIZE = 20_000
 TREES = 20
@@ -29,41 +30,81 @@ SECRET_FROM = 0.5
 # Names that secrets are assigned to.
 CREDENTIAL = r"(?i)(token|secret|passw|pwd|api_?key|access_?key|private|auth|credential|bearer)"
 
-# Keys that their issuers mark by a prefix: cloud access keys, repository, payment and chat tokens.
-ISSUED = r"^((AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{30,}|sk_live_[0-9A-Za-z]{16,}|xox[abprs]-[0-9A-Za-z-]{10,})$"
+# Keys that their issuers mark by a prefix: cloud access keys, repository, payment and chat tokens, signed web tokens.
+ISSUED = r"^(eyJ[\w-]+\.eyJ[\w-]+\.[\w-]*|(AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{30,}|sk_live_[0-9A-Za-z]{16,}|xox[abprs]-[0-9A-Za-z-]{10,})$"
 
 # Common parts of names and prose; a value made of them is no random secret.
 DICTIONARY = ("the", "and", "ing", "ion", "ent", "for", "with", "that", "data", "file", "image", "index", "user", "name",
               "test", "example", "sample", "version", "http", "www", "page", "item", "list", "table", "order", "event",
               "report", "config", "default", "value", "number", "time", "date", "code", "class", "node")
 
-_VALUE = r"([A-Za-z0-9+/_-]{%d,}={0,2})" % SHORTEST
+# The end of a credential's name, and the sign that assigns a value. Their length is bounded, as they are looked for
+# behind a position. Quotes may be escaped.
+_NAME = r"(?i:token|secret|password|passwd|passphrase|passwort|pwd|credentials?|" \
+        r"(?:api|access|secret|private|account|auth|signing|encryption)[_-]?key)[_-]?[0-9]{0,2}"
+_QUOTES = r"""[\\"'`]{0,4}"""
+_SIGN = rf"{_QUOTES} ?[:=]{{1,2}}>?"
+
+# An assigned value is all that its quotes hold. Without quotes it is no constant, and no call or subscript in code.
+_ENDS = r"""\s"'`\\,;&<>(){}\[\]"""
+_ASSIGNED = rf"""(?<=[:=>"'`])(?:(?<={_NAME}{_SIGN}[\\]{{0,2}}["'`])[^\s"'`\\]+|""" \
+            rf"""(?<={_NAME}{_SIGN})(?!(?i:null|none|nil|true|false|undefined)(?:[{_ENDS}]|$))[^{_ENDS}:=][^{_ENDS}]*+(?![(\[{{]))"""
+
+# Other candidates: signed web tokens, and whole runs of letters and digits with a digit.
+_RUN = "A-Za-z0-9+/_-"
+_LONG = rf"(?<![{_RUN}])(?:eyJ[\w-]+\.eyJ[\w-]+\.[\w-]*|" \
+        rf"(?=[A-Za-z+/_-]*+[0-9])[{_RUN}]{{{SHORTEST},}}+(?:={{1,2}}(?![{_RUN}]))?)"
+
+# What stands between the match before and this one, and the value.
+_NEXT = rf"(?s)\G(.*?)({_ASSIGNED}|{_LONG})"
 
 FEATURES = ("length", "digits", "capitals", "switches", "case_switches", "vowels", "covered", "hex", "slashes", "dots",
             "assigned", "named")
 
 
 def candidates(docs: DataFrame) -> DataFrame:
-    """One row per candidate: doc_id, position (its word's, from 0), value and the forest's features."""
-    near = lambda words, i: F.coalesce(F.get(words, i), F.lit(""))
-    rows = docs.select("doc_id", split_words(F.col("text")).alias("words"))
-    likely = F.filter(F.transform("words", lambda w, i: F.when(
-        (F.length(w) >= SHORTEST) & w.rlike("[0-9]") & w.rlike(_VALUE), i)), lambda i: i.isNotNull())
-    found = rows.withColumn("found", likely).filter(F.size("found") > 0) \
-        .select("doc_id", F.explode(F.transform("found", lambda i: F.struct(
-            i.alias("position"), near(F.col("words"), i).alias("word"),
-            F.concat_ws(" ", near(F.col("words"), i - 2), near(F.col("words"), i - 1)).alias("before")))).alias("x")) \
-        .select("doc_id", "x.*").withColumn("value", F.regexp_extract("word", _VALUE, 1)).filter(F.col("value").rlike("[0-9]"))
+    """One row per candidate: doc_id, position (its word's, from 0), value and the forest's features.
+
+    A word may hold many candidates, as JSON without blanks does. Values
+    assigned to a credential's name count at any length, all others from
+    ``SHORTEST`` characters on and with a digit.
+    """
+    def likely(words):
+        near = lambda i: F.coalesce(F.get(words, i), F.lit(""))
+        before = lambda i: F.concat_ws(" ", near(i - 2), near(i - 1))
+        # A name in the words before is put in front of the word, so that name = value reads like name=value.
+        name = lambda w, i: F.when(near(i - 1).rlike("[:=]>?$") & before(i).rlike(f"{_NAME}{_SIGN}$"), "token=") \
+            .when(w.rlike("^[:=]") & near(i - 1).rlike(f"{_NAME}{_QUOTES}$"), "token").otherwise("")
+        found = F.transform(words, lambda w, i: F.when(
+            (F.length(w) >= SHORTEST) & w.rlike("[0-9]") & w.rlike(_LONG) | w.rlike("[:=].") & w.rlike(_ASSIGNED) | (name(w, i) != ""),
+            F.struct(i.alias("position"), F.concat(name(w, i), w).alias("word"), before(i).alias("before"))))
+        return F.filter(found, lambda x: x.isNotNull())
+
+    def matches(values, gaps):
+        return F.transform(values, lambda v, i: F.struct(i.alias("at"), v.alias("value"), F.right(F.concat(
+            F.coalesce(F.get(values, i - 1), F.lit("")), F.get(gaps, i)), F.lit(80)).alias("gap")))
+
+    # Words and matches are bound by ``let``: the optimizer would else compute them again for each element.
+    in_words = docs.select("doc_id", F.explode(let(split_words(F.col("text")), likely)).alias("x")).select("doc_id", "x.*")
+    parts = lambda group: F.regexp_extract_all("word", F.lit(_NEXT), F.lit(group))
+    # A long word is not copied to each of its candidates, only the end of what stands before the value.
+    found = in_words.select(
+        "doc_id", "position", "before", F.regexp_count("word", F.lit("[/\\\\]")).alias("in_path"),
+        F.regexp_count("word", F.lit("[.@]")).alias("in_host"),
+        let(parts(2), lambda values: let(parts(1), lambda gaps: matches(values, gaps))).alias("matches")) \
+        .select("doc_id", "position", "before", "in_path", "in_host", F.explode("matches").alias("x")) \
+        .select("doc_id", "position", "before", "in_path", "in_host", "x.*")
     size = F.length("value")
     share = lambda pattern: F.regexp_count("value", F.lit(pattern)) / size
-    # The name may stand before the value in the same word, as in name=value.
-    lead = F.concat_ws(" ", "before", F.left("word", F.position("value", "word") - 1))
+    # The name may stand before the value in the same word, as in name=value; other fields of the word do not count.
+    gap = F.regexp_replace("gap", "^.*[,;&{}]", "")
+    lead = F.when(F.col("at") == 0, F.concat_ws(" ", "before", gap)).otherwise(gap)
     features = {
         "length": size, "digits": share("[0-9]"), "capitals": share("[A-Z]"),
         "switches": share("[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])"), "case_switches": share("[a-z](?=[A-Z])|[A-Z](?=[a-z])"),
         "vowels": share("[aeiouAEIOU]"), "covered": 1 - F.length(F.regexp_replace("value", "(?i)" + "|".join(DICTIONARY), "")) / size,
-        "hex": F.col("value").rlike("^[0-9a-fA-F]+$"), "slashes": F.regexp_count("word", F.lit("[/\\\\]")),
-        "dots": F.regexp_count("word", F.lit("[.@]")), "assigned": lead.rlike("[=:][\"' ]*$"), "named": lead.rlike(CREDENTIAL)}
+        "hex": F.col("value").rlike("^[0-9a-fA-F]+$"), "slashes": F.col("in_path"), "dots": F.col("in_host"),
+        "assigned": lead.rlike(r"""[=:]>?[\\"'` ]*$"""), "named": lead.rlike(CREDENTIAL)}
     return found.select("doc_id", "position", "value", *[features[f].cast("double").alias(f) for f in FEATURES])
 
 
@@ -104,14 +145,20 @@ def redact(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
     """The documents with every secret in their texts replaced by ``mask``; all rows and columns stay.
 
     Findings are matched to id and text together, so rows without an id, or
-    with the same one, are masked like all others.
+    with the same one, are masked like all others. Short values and plain words
+    are masked only where they are assigned to a credential's name.
     """
     row = F.xxhash64("doc_id", "text")
     found = secrets(docs.select(row.alias("doc_id"), "text")).filter("secret") \
         .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("value").alias("_values"))
     # Longer values first, as one may hold another.
     by_size = F.reverse(F.sort_array(F.transform("_values", lambda v: F.struct(F.length(v).alias("n"), v.alias("v")))))
-    clean = F.aggregate(by_size, F.col("text"), lambda t, s: F.replace(t, s["v"], F.lit(mask)))
+    anywhere = lambda v: (F.length(v) >= SHORTEST) & v.rlike("[0-9]")
+    quoted = lambda v: F.concat(F.lit(rf"({_NAME}{_QUOTES}\s*[:=]{{1,2}}>?\s*{_QUOTES})\Q"), F.replace(v, F.lit(r"\E"), F.lit(r"\E\\E\Q")),
+                                F.lit(rf"\E(?=[{_ENDS}]|$)"))
+    shown = "$1" + mask.replace("\\", r"\\").replace("$", r"\$")
+    clean = F.aggregate(by_size, F.col("text"), lambda t, s: F.when(anywhere(s["v"]), F.replace(t, s["v"], F.lit(mask)))
+                        .otherwise(F.regexp_replace(t, quoted(s["v"]), F.lit(shown))))
     return docs.join(found, row == F.col("_id"), "left") \
         .withColumn("text", F.when(F.col("_values").isNull(), F.col("text")).otherwise(clean)).select(docs.columns)
 
