@@ -130,6 +130,12 @@ def test_top_k_equals_brute_force(spark):
     assert pivot_search.top_k(pivot_search.quantised(table.limit(0), "e"), F.lit(True)).count() == 0
 
 
+def test_query_parts_are_even_for_multiples():
+    for parts in (2, 5, 10, 50):
+        sizes = np.bincount(pivot_search._part_of(np.arange(0, 500_000, 50), parts), minlength=parts)
+        assert sizes.min() > 0.7 * 10_000 / parts
+
+
 def test_secrets_are_found_and_masked(spark):
     # Credentials made up for the test.
     key = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b"

@@ -57,6 +57,14 @@ def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return a @ b.T
 
 
+def _part_of(ids: np.ndarray, parts: int) -> np.ndarray:
+    """A part from 0 for each id. Ids are mixed first, as they may all be multiples of one number."""
+    x = ids.astype(np.int64).view(np.uint64)
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return ((x ^ (x >> np.uint64(31))) % np.uint64(parts)).astype(np.int32)
+
+
 def top_k(vectors: DataFrame, is_query: Column, k: int = TOP, pivots: int = PIVOTS, annuli: int = ANNULI,
           block: int = BLOCK) -> DataFrame:
     """The ``k`` largest inner products of each query with every other id, ties to the smaller id.
@@ -135,7 +143,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = TOP, pivots: int = PIVO
                 part = np.arange(len(a)) - np.searchsorted(a + q * len(low), a + q * len(low))
                 ids = b.column(0).to_numpy()
                 names = {"query_id": pa.array(ids[q]), "q": b.column(1).take(pa.array(q)), "pivot": pivot[a],
-                         "ring": rings[a], "part": part.astype(np.int32), "query_part": (ids[q] % query_parts).astype(np.int32)}
+                         "ring": rings[a], "part": part.astype(np.int32), "query_part": _part_of(ids[q], query_parts)}
                 yield pa.RecordBatch.from_arrays([pa.array(x) if isinstance(x, np.ndarray) else x for x in names.values()],
                                                  list(names))
         return choose
