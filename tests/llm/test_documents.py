@@ -70,6 +70,12 @@ def test_simhash_groups_equal_brute_force(docs):
     assert simhash_trees.near_duplicates(empty(docs)).count() == 0
 
 
+def test_one_document_of_each_group_stays_when_ids_repeat(spark):
+    rows = [(1, PROSE * 3)] * 3 + [(2, PROSE * 3), (None, PROSE * 3)] + [(None, "quite another text about stones")] * 2
+    kept = simhash_trees.keep_first(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == [(1, PROSE * 3), (None, "quite another text about stones")]
+
+
 def test_vantage_trees_lose_no_close_pair():
     rng = np.random.default_rng(3)
     values = rng.integers(0, 2 ** 64, 300, dtype=np.uint64)

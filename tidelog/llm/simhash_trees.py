@@ -185,12 +185,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
 
 
 def keep_first(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The documents left when only the smallest id of each group of near-duplicates stays.
+    """One document of each group of near-duplicates: the one with the smallest id.
 
-    Rows that repeat the id that stays, and rows without an id, stay as well.
+    Ids may repeat or be missing, so rows get numbers of their own, which are
+    written to stay the same. Rows without an id come last in their group.
     """
-    found = near_duplicates(docs, shingle_words, max_bits)
-    return docs.join(found.filter("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    key = F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), "_row")
+    found = near_duplicates(rows.select(key.alias("doc_id"), "text"), shingle_words, max_bits)
+    return rows.join(found.filter("doc_id != component_id").select("doc_id._row"), "_row", "left_anti").select(docs.columns)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
