@@ -236,6 +236,14 @@ def test_likelihoods(docs):
     assert recurrent_lm.likelihoods(empty(docs), training).count() == 0
 
 
+def test_end_counts_where_many_words_are_more_frequent(spark, monkeypatch):
+    monkeypatch.setattr(recurrent_lm, "SHARED_WORDS", 3)
+    texts = spark.createDataFrame([(1, "a b c d e " * 9), (2, "a b c d e " * 9)], "doc_id long, text string")
+    for r in recurrent_lm.likelihoods(texts, F.lit(True)).collect():
+        assert r.n_known == r.n_tokens == 46
+        assert r.base_score == pytest.approx(45 * math.log10(19 / 99) + math.log10(3 / 99))
+
+
 def test_recurrent_network_slopes():
     """Backpropagated output slopes agree with differences of the loss, and windows do not change a score."""
     network = recurrent_lm.Network(np.array([5.0, 3, 2, 7, 1, 1]), classes=2, state=4)

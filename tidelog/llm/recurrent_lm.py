@@ -226,7 +226,7 @@ def train(docs: DataFrame, counts: DataFrame) -> Model:
     rows = counts.count()
     least = counts.agg(F.percentile_approx("n", max(0.0, 1 - SHARED_WORDS / rows), 100_000)).first()[0] \
         if rows > SHARED_WORDS else 0
-    top = counts.filter(F.col("n") > least).limit(SHARED_WORDS).toPandas().sort_values(["n", "word"], ascending=[False, True])
+    top = counts.filter(F.col("n") > least).orderBy(F.desc("n"), "word").limit(SHARED_WORDS).toPandas()
     words, n, shapes = [bytes(w) for w in top.word], top.n.to_numpy(), top["shape"].to_numpy()
     known = [i for i, w in enumerate(words) if w != END][:VOCABULARY]
     # Occurrences and words of each shape, without those the network knows by themselves.
@@ -235,12 +235,13 @@ def train(docs: DataFrame, counts: DataFrame) -> Model:
         sizes[r["shape"]] = r["n"], r["v"]
     np.subtract.at(sizes, shapes[known], np.stack([n[known], np.ones(len(known))], 1))
     # Symbols: the shapes, the end, then the vocabulary by frequency.
-    ends = int(n[words.index(END)]) if END in words else 0
+    ends = counts.filter(F.col("word") == F.lit(END)).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     network = Network(np.concatenate([sizes[:, 0], [ends], n[known]]))
-    place = {i: SHAPES + 1 + at for at, i in enumerate(known)} | ({words.index(END): SHAPES} if END in words else {})
+    place = {i: SHAPES + 1 + at for at, i in enumerate(known)}
     logs = np.log10(n + 1.0).tolist()
     table = {w: (place[i], logs[i], 0.0) if i in place else (int(shapes[i]), logs[i], logs[i]) for i, w in enumerate(words)}
-    table.setdefault(END, (SHAPES, 0.0, 0.0))
+    # Every text has an end, however many words are more frequent.
+    table[END] = SHAPES, float(np.log10(ends + 1.0)), 0.0
     model = Model(network, table, np.log10(sizes.sum(1) + 1))
     total = max(1, ends)
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) <= int((1 << 30) * min(1.0, 0.9 * SAMPLE_TEXTS / total))
