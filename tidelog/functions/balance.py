@@ -55,7 +55,8 @@ def with_decoded_balance_change(df: DataFrame, value: str = "value") -> DataFram
 
     ``status`` is one of ``null``, ``malformed``, ``balance_range``,
     ``no_time``, ``dropped`` or ``accepted``. ``balance`` is an INT (0 when
-    absent) and ``published_at`` a TIMESTAMP; both are null for errors.
+    absent) and ``published_at`` a TIMESTAMP; both are null for payloads that
+    cannot be decoded.
 
     The work is staged in three projections (parse, extract, classify) so
     the JSON is parsed once per row: Spark does not share subexpressions
@@ -130,7 +131,7 @@ def with_decoded_balance_change(df: DataFrame, value: str = "value") -> DataFram
     out = F.struct(
         F.col("status"),
         F.when(decoded, name).alias("name"),
-        F.when(F.col("status").isin(ACCEPTED, DROPPED), balance).alias("balance"),
+        F.when(decoded, balance).alias("balance"),
         F.when(decoded, published_at).alias("published_at"),
     )
     return classified.select(*cols, F.inline(F.array(out)))

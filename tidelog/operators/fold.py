@@ -28,18 +28,22 @@ from __future__ import annotations
 
 import itertools
 import pickle
+from collections import namedtuple
 from collections.abc import Callable, Iterator
 from typing import Any
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tidelog.operators.running import BUCKET, time_bucket
 from tidelog.session import ship_package
 
 _STATE = "_fold_state"
+_HAS_STATE = "_has_state"
 
 
 def _fold_groups(batches: Iterator[pd.DataFrame], group_cols: list[str], columns: list[str],
@@ -121,3 +125,52 @@ def ordered_fold(df: DataFrame, key: str, order: list[str], initial: Callable[[]
         return _fold_groups(batches, part, columns, pickle.loads, step, emit, None, start_col=_STATE)
 
     return with_carry.select(*columns, BUCKET, _STATE).mapInPandas(refold, output_schema)
+
+
+def fold_onwards(df: DataFrame, key: str, order: list[str], state: T.StructType, initial: tuple,
+                 step: Callable[[Any, Any, Any], tuple], earlier: DataFrame | None = None) -> DataFrame:
+    """Fold rows per ``key`` in ``order``, going on from saved states; each row gets the state after it.
+
+    ``state`` names and types the state's fields, which become columns.
+    ``initial`` is the state of a new key and ``step(key, row, state)`` gives the
+    next one, where ``row`` and ``state`` are named tuples. ``earlier`` has a row
+    with ``key`` and the state's fields for each key seen before, as
+    :func:`last_states` returns them. A step may depend on everything before it,
+    so each key is folded in one task; rows stream through it in batches.
+    """
+    ship_package(df.sparkSession)
+    fields, columns = state.names, df.columns
+    rows = df.where(F.col(key).isNotNull()).withColumn(_HAS_STATE, F.lit(False))
+    rows = rows.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in state.fields])
+    if earlier is not None:
+        known = earlier.select(key, *fields).join(rows.select(key).distinct(), key, "left_semi")
+        rows = rows.unionByName(known.withColumn(_HAS_STATE, F.lit(True)), allowMissingColumns=True)
+    result = T.StructType([*df.schema.fields, *state.fields])
+    arrow, Row, State = to_arrow_schema(result), namedtuple("Row", columns), namedtuple("State", fields)
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, now = None, State(*initial)
+        for batch in batches:
+            given = dict(zip(batch.schema.names, [c.to_pylist() for c in batch.columns]))
+            out = []
+            for name, has_state, row, saved in zip(given[key], given[_HAS_STATE], zip(*[given[c] for c in columns]),
+                                                   zip(*[given[f] for f in fields])):
+                if name != current:
+                    current, now = name, State(*initial)
+                if has_state:
+                    now = State(*saved)
+                else:
+                    now = State(*step(name, Row(*row), now))
+                    out.append((*row, *now))
+            arrays = [pa.array(c, f.type) for c, f in zip(zip(*out) if out else [()] * len(arrow), arrow)]
+            yield pa.RecordBatch.from_arrays(arrays, schema=arrow)
+
+    # The saved state comes before the key's rows.
+    in_order = rows.repartition(key).sortWithinPartitions(key, F.desc(_HAS_STATE), *order)
+    return in_order.mapInArrow(fold, result)
+
+
+def last_states(folded: DataFrame, key: str, order: list[str], state: T.StructType) -> DataFrame:
+    """Each key's state after its last row of :func:`fold_onwards`."""
+    last = F.max_by(F.struct(*state.names), F.struct(*order)).alias("_last")
+    return folded.groupBy(key).agg(last).select(key, "_last.*")

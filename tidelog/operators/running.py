@@ -28,12 +28,15 @@ are identical rows, so they share key and bucket and meet in one task.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 KINDS = ("sum", "count", "max", "min", "last")
 BUCKET = "_bucket"
+_BEFORE_ALL = -(1 << 62)
 DEFAULT_BUCKET_SECONDS = 60
 # Session setting for the default bucket width. A bucket should hold a
 # few million rows of the hottest key at most: narrow it as data grows.
@@ -118,9 +121,13 @@ def _combine(agg: Running, carry: Column, inside: Column) -> Column:
 
 
 def running_aggregates(df: DataFrame, keys: list[str], order: list[str], aggs: list[Running],
-                       bucket: Column | None = None, dedupe_on: list[str] | None = None) -> DataFrame:
+                       bucket: Column | None = None, dedupe_on: list[str] | None = None,
+                       earlier: DataFrame | None = None) -> DataFrame:
     """Add running aggregates per ``keys`` in ``order`` (unique within a key) to ``df``.
 
+    ``earlier`` lets the scan go on where another one ended: the totals of all
+    rows before ``df``, from :func:`running_totals`.
+
     Rows whose key is null are not grouped and do not appear in the result.
 
     ``bucket`` defaults to slices of the first order column, which must then
@@ -160,6 +167,9 @@ def running_aggregates(df: DataFrame, keys: list[str], order: list[str], aggs: l
     per_bucket = rows.groupBy(*part_keys).agg(
         *[_partial(a, order, every_column if i == 0 else None).alias(p)
           for i, (a, p) in enumerate(zip(aggs, partial_names))])
+    if earlier is not None:
+        per_bucket = per_bucket.unionByName(earlier.select(
+            *keys, F.lit(_BEFORE_ALL).alias(BUCKET), *[F.col(a.name).alias(p) for a, p in zip(aggs, partial_names)]))
     before = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carries = per_bucket.select(
         *part_keys, *[_carry(a, F.col(p), before).alias(c) for a, p, c in zip(aggs, partial_names, carry_names)])
@@ -174,3 +184,29 @@ def running_aggregates(df: DataFrame, keys: list[str], order: list[str], aggs: l
           for a, c in zip(aggs, carry_names)],
     )
     return out
+
+
+def running_totals(df: DataFrame, keys: list[str], order: list[str], aggs: list[Running],
+                   earlier: DataFrame | None = None) -> DataFrame:
+    """The aggregates over all of ``df`` and everything ``earlier``, for each key in ``df``.
+
+    One row per key with a column per aggregate, from which a later scan goes
+    on. ``df`` holds each row once. Rows are combined before the shuffle, so a
+    hot key costs a row per task.
+    """
+    not_null = [F.col(k).isNotNull() for k in keys]
+    now = df.where(reduce(and_, not_null)).groupBy(*keys).agg(*[_partial(a, order).alias(a.name) for a in aggs])
+    if earlier is None:
+        return now
+    both = now.withColumn("_now", F.lit(1)).unionByName(earlier.select(*keys, *[a.name for a in aggs], F.lit(0).alias("_now")))
+
+    def merged(agg: Running) -> Column:
+        c = F.col(agg.name)
+        if agg.kind in ("sum", "count"):
+            return F.sum(c)
+        if agg.kind == "last":
+            return F.max_by(c, F.when(c.isNotNull(), F.col("_now")))
+        return F.max(c) if agg.kind == "max" else F.min(c)
+
+    return (both.groupBy(*keys).agg(*[merged(a).alias(a.name) for a in aggs], F.max("_now").alias("_now"))
+            .where("_now = 1").drop("_now"))

@@ -1,5 +1,5 @@
 """Structured Streaming forms of the jobs: checkpointed, restartable, exactly-once outputs."""
 
-from tidelog.streaming import jobs, processors
+from tidelog.streaming import batches, jobs
 
-__all__ = ["jobs", "processors"]
+__all__ = ["batches", "jobs"]

@@ -1,325 +1,316 @@
 """The stream jobs as checkpointed Structured Streaming queries.
 
-Each ``start_*`` function reads one or two topic landing folders as streams
-(:func:`tidelog.sources.topics.read_topic_stream`), applies the same
-decoding and parsing functions as the batch plans, and writes to a sink
-with exactly-once semantics:
-
-* append outputs go to the Parquet file sink, whose commit log makes each
-  micro-batch's files visible exactly once, even when a run is killed in
-  the middle of a write and replayed;
-* maintained tables (counts per word or colour, balance states, the
-  preference table) are upserted per micro-batch by ``foreachBatch`` into
-  an idempotent change table (:mod:`tidelog.sinks.change_table`).
-
-Progress lives in the checkpoint folder: a stopped query restarts from its
-last committed micro-batch without loss or double counting. Every job drops
-re-read copies exactly and none drops a record for its age: keyed-state jobs
-remember the ids they applied (:mod:`tidelog.streaming.processors`), jobs built
-on Spark's own aggregates (word counts, line tokens, rejects) use
-``dropDuplicates``. Keyed state never expires.
+Each ``start_*`` function takes its topics as streams of records (or the folders
+where topic-export files land) and keeps its results in a
+:class:`~tidelog.sinks.batch_store.BatchStore`: the output topic, the state per
+key, and the quarantine. A stopped query goes on from its last complete
+micro-batch without loss or double counting. See :mod:`tidelog.streaming.batches`.
+
+Output topics have the columns of every topic, ``partition, offset, ts, key,
+value``, with the ids and times of the records they come from, so one job's
+output is another's input. Each micro-batch adds a heartbeat, a record without
+key and value, whose time tells how far the job has come. Input topics may carry
+heartbeats too, so that a job that joins two topics need not wait for a quiet one.
+
+A record may arrive in a later micro-batch than records that follow it in the
+log. Sums and counts take it in when it comes, so their totals stay right. Where
+the order decides the result (a user's colour), it fails the query, unless late
+records are allowed; it then counts as the newest.
 """
 
 from __future__ import annotations
 
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tidelog.functions.balance import ACCEPTED, ERROR_REASONS, with_decoded_balance_change
+from tidelog.functions.balance import ACCEPTED, ERROR_REASONS
 from tidelog.functions.colour import parse_colour_line
-from tidelog.functions.encode import decimal_text
+from tidelog.functions.encode import balance_state_json, colour_balance_json, decimal_text
 from tidelog.functions.text import words
-from tidelog.operators.regroup import regroup_deltas, transitions
-from tidelog.plans.balances import state_records
-from tidelog.plans.common import floor_to_epoch_millis
-from tidelog.plans.joins import colour_balance_record_rows
-from tidelog.session import ship_package
-from tidelog.sinks.change_table import upsert_writer
-from tidelog.sources.topics import RECORD_ID, read_topic_stream
-from tidelog.streaming import processors
-from tidelog.streaming.processors import BalanceFold, BalanceWithColour, GroupCount, RunningCount, UserPreference
-
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-# How long the ids of records are remembered to recognise copies, behind the
-# newest broker time. Without this setting they are kept for good and every
-# record counts, however late. With it, state stays bounded, and records
-# further behind are dropped: it must exceed the largest lag between partitions.
-COPY_HORIZON_CONF = "spark.tidelog.copyHorizon"
+from tidelog.operators.fold import fold_onwards, last_states
+from tidelog.operators.regroup import regroup_deltas
+from tidelog.operators.running import Running, running_aggregates, running_totals
+from tidelog.plans.balances import decode_records
+from tidelog.plans.common import epoch, floor_to_epoch_millis
+from tidelog.sinks.batch_store import DELETED, BatchStore
+from tidelog.sources.topics import LOG_ORDER, RECORD_ID, TOPIC_SCHEMA, drop_copies, read_topic_stream
+from tidelog.streaming.batches import SIDE, MicroBatch, follow, start
+
 # What jobs that depend on log order (colours) do with a record that comes in a
 # later micro-batch than records after it: "fail" (the default), or "apply" it
 # as the newest, as a consumer that follows arrival order does.
 LATE_RECORDS_CONF = "spark.tidelog.lateRecords"
-# Files per micro-batch (None: all that have landed). A micro-batch is sorted
-# into log order. With a cap, jobs that depend on that order need files that
-# follow one another in it, and two joined topics need files of equal steps of
-# time. It then bounds the rows of a key that are sorted in memory.
-FILES_PER_TRIGGER = None
 
 
-def prepare_session(spark: SparkSession) -> None:
-    """Settings the stateful jobs need: RocksDB state and the processors on Python workers.
+def topic_stream(spark: SparkSession, source: str | DataFrame, max_files: int | None = None) -> DataFrame:
+    """A topic as a stream: a folder where its files land, or a stream of records such as ``read_kafka_topic`` gives.
 
-    The processors are pickled by value, since the Python process that
-    initialises keyed state on the driver does not see shipped packages.
+    ``max_files`` limits the files of a micro-batch. Jobs that depend on log
+    order then need files that follow one another in it.
     """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    ship_package(spark)
-    cloudpickle.register_pickle_by_value(processors)
+    return read_topic_stream(spark, source, max_files) if isinstance(source, str) else source
+
 
+def _heartbeat(batch: MicroBatch) -> DataFrame:
+    """One record without key and value at the time of the newest record read; it has partition -1."""
+    return batch.records.agg(F.max("ts").alias("ts")).where("ts is not null").select(
+        F.lit(-1).alias("partition"), F.lit(batch.number).cast("long").alias("offset"), "ts",
+        F.lit(None).cast("string").alias("key"), F.lit(None).cast("string").alias("value"))
 
-def _allow_late(spark: SparkSession) -> bool:
+
+def _in_log_order(spark: SparkSession, rows: DataFrame, order: list[str]) -> DataFrame:
+    """Rows with ``_reached``, the key's newest place in the log before them; fails on a row before that place."""
     choice = spark.conf.get(LATE_RECORDS_CONF, "fail")
     if choice not in ("fail", "apply"):
         raise ValueError(f"{LATE_RECORDS_CONF} is 'fail' or 'apply', not {choice!r}")
-    return choice == "apply"
-
-
-def distinct_records(stream: DataFrame, extra_id: list[str] | None = None) -> DataFrame:
-    """Drop re-read copies (same record id) from a stream of topic records.
-
-    Exact, unless the session sets ``spark.tidelog.copyHorizon``.
-    """
-    ids = list(extra_id or []) + RECORD_ID
-    horizon = stream.sparkSession.conf.get(COPY_HORIZON_CONF, None)
-    if horizon:
-        return stream.withWatermark("ts", horizon).dropDuplicatesWithinWatermark(ids)
-    return stream.dropDuplicates(ids)
-
-
-def _trigger(writer, available_now: bool, interval: str | None):
-    if available_now:
-        return writer.trigger(availableNow=True)
-    return writer.trigger(processingTime=interval or "10 seconds")
+    if choice == "apply":
+        return rows
+    message = F.concat(F.lit("record "), "offset", F.lit(" of partition "), "partition", F.lit(
+        " came after records that follow it in the log; land whole slices in log order, or allow late records"))
+    return rows.where(F.when(F.col("_reached") > F.struct(*order), F.raise_error(message)).otherwise(F.lit(True)))
 
 
-def _append(df: DataFrame, out_dir: str, checkpoint: str, name: str, available_now: bool = True,
-            interval: str | None = None) -> StreamingQuery:
-    writer = (df.writeStream.format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint)
-              .option("compression", "zstd").outputMode("append").queryName(name))
-    return _trigger(writer, available_now, interval).start()
-
-
-def _upsert(df: DataFrame, table_dir: str, keys: list[str], checkpoint: str, name: str,
-            available_now: bool = True, interval: str | None = None, mode: str = "update") -> StreamingQuery:
-    writer = (df.writeStream.foreachBatch(upsert_writer(table_dir, keys)).option("checkpointLocation", checkpoint)
-              .outputMode(mode).queryName(name))
-    return _trigger(writer, available_now, interval).start()
+def _record_order(order: list[str]) -> tuple[Column, Running]:
+    return F.struct(*order).alias("_place"), Running("_reached", "max", "_place", inclusive=False)
 
 
 # word count -------------------------------------------------------------------------------
 
-def _stream_tokens(spark: SparkSession, source: str, max_files: int | None, drop_copies: bool = True) -> DataFrame:
-    records = read_topic_stream(spark, source, max_files)
-    if drop_copies:
-        records = distinct_records(records)
-    return (records.select("partition", "offset", "ts", F.posexplode(words(F.col("value"))).alias("pos", "word"))
-            .withColumn("pos", F.col("pos").cast("int")))
-
+def _tokens(lines: DataFrame) -> DataFrame:
+    return lines.select("partition", "offset", "ts", F.posexplode(words(F.col("value"))).alias("pos", "word")) \
+        .withColumn("pos", F.col("pos").cast("int"))
 
-def start_line_tokens(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                      max_files: int | None = FILES_PER_TRIGGER, available_now: bool = True) -> StreamingQuery:
-    """Append one row per word of each new text line: ``partition, offset, pos, word``."""
-    tokens = _stream_tokens(spark, source, max_files).select("partition", "offset", "pos", "word")
-    return _append(tokens, out_dir, checkpoint, "line_tokens", available_now)
 
+def start_line_tokens(spark: SparkSession, source: str | DataFrame, out_dir: str, checkpoint: str, max_files: int | None = None,
+                      **options) -> StreamingQuery:
+    """``tokens``: one row per word of each text line, ``partition, offset, pos, word``."""
+    def step(batch: MicroBatch) -> dict[str, DataFrame]:
+        lines = drop_copies(batch.unread(batch.records.select(*LOG_ORDER, "value")))
+        return {"tokens": _tokens(lines).drop("ts")}
+    return start(topic_stream(spark, source, max_files), step, out_dir, checkpoint, "line_tokens", **options)
 
-def start_word_count(spark: SparkSession, source: str, table_dir: str, checkpoint: str,
-                     max_files: int | None = FILES_PER_TRIGGER, available_now: bool = True) -> StreamingQuery:
-    """Keep ``word, count`` up to date: each micro-batch upserts the words whose count changed."""
-    counts = _stream_tokens(spark, source, max_files).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    return _upsert(counts, table_dir, ["word"], checkpoint, "word_count", available_now)
 
+_WORD_COUNT = [Running("count", "count", "pos")]
 
-def _stream_word_counts(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
-    prepare_session(spark)
-    return _stream_tokens(spark, source, max_files, drop_copies=False).groupBy("word").transformWithStateInPandas(
-        statefulProcessor=RunningCount(), outputStructType=RunningCount.OUTPUT, outputMode="Append", timeMode="None")
 
+def start_word_count(spark: SparkSession, source: str | DataFrame, out_dir: str, checkpoint: str, max_files: int | None = None,
+                     **options) -> StreamingQuery:
+    """``counts``: a table of each ``word`` and its ``count``."""
+    def step(batch: MicroBatch) -> dict[str, DataFrame]:
+        tokens = _tokens(drop_copies(batch.unread(batch.records.select(*LOG_ORDER, "value"))))
+        return {"counts": running_totals(tokens, ["word"], LOG_ORDER, _WORD_COUNT, batch.saved("counts", "word"))}
+    return start(topic_stream(spark, source, max_files), step, out_dir, checkpoint, "word_count", {"counts": ["word"]}, **options)
 
-def start_word_count_updates(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                             max_files: int | None = FILES_PER_TRIGGER, available_now: bool = True) -> StreamingQuery:
-    """Append each word's running count after every occurrence."""
-    return _append(_stream_word_counts(spark, source, max_files), out_dir, checkpoint, "word_count_updates",
-                   available_now)
 
-
-def start_word_count_records(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                             max_files: int | None = FILES_PER_TRIGGER, available_now: bool = True) -> StreamingQuery:
-    """Append the word-count output topic: key = word, value = its count so far as decimal text."""
-    records = _stream_word_counts(spark, source, max_files).select(
-        "partition", "offset", "pos", F.col("word").alias("key"), decimal_text(F.col("count")).alias("value"))
-    return _append(records, out_dir, checkpoint, "word_count_records", available_now)
+def start_word_count_updates(spark: SparkSession, source: str | DataFrame, out_dir: str, checkpoint: str,
+                             max_files: int | None = None, **options) -> StreamingQuery:
+    """``updates``, the word-count output topic: each word's count after every occurrence; and the table ``counts``."""
+    def step(batch: MicroBatch) -> dict[str, DataFrame]:
+        # Copies of a line give equal words, which meet in one task of the staged rows' shuffle.
+        tokens = batch.staged("tokens", _tokens(batch.unread(batch.records.select(*LOG_ORDER, "value"))).distinct())
+        order, counts = [*LOG_ORDER, "pos"], batch.saved("counts", "word")
+        updates = running_aggregates(tokens, ["word"], order, _WORD_COUNT, earlier=counts)
+        return {"updates": updates.select(*LOG_ORDER, "pos", F.col("word").alias("key"), decimal_text(F.col("count")).alias("value")),
+                "counts": running_totals(tokens, ["word"], order, _WORD_COUNT, counts)}
+    return start(topic_stream(spark, source, max_files), step, out_dir, checkpoint, "word_count_updates", {"counts": ["word"]}, **options)
 
 
 # balance ----------------------------------------------------------------------------------
 
-def _stream_decoded(spark: SparkSession, source: str, max_files: int | None, drop_copies: bool = True) -> DataFrame:
-    records = read_topic_stream(spark, source, max_files)
-    if drop_copies:
-        records = distinct_records(records)
-    return with_decoded_balance_change(records.select("partition", "offset", "ts", "value"))
+_BALANCE = [Running("balance_sum", "sum", "balance"), Running("latest", "max", "published_at"), Running("count", "count", "balance")]
 
 
-def _stream_accepted(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
-    """Accepted changes; copies are left for the keyed state to drop exactly."""
-    return (_stream_decoded(spark, source, max_files, drop_copies=False).where(F.col("status") == ACCEPTED)
-            .select("partition", "offset", "ts", "name", "balance", F.unix_millis("published_at").alias("published_ms")))
+def balance_totals(changes: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Saved state of the accounts in ``changes`` (each accepted change once), from which the balance job can go on."""
+    return running_totals(changes, ["name"], LOG_ORDER, _BALANCE, earlier)
 
 
-def _stream_balances(spark: SparkSession, source: str, max_files: int | None, latest_only: bool = False) -> DataFrame:
-    prepare_session(spark)
-    return _stream_accepted(spark, source, max_files).groupBy("name").transformWithStateInPandas(
-        statefulProcessor=BalanceFold(latest_only), outputStructType=BalanceFold.OUTPUT, outputMode="Append",
-        timeMode="None")
+def balance_states(totals: DataFrame) -> DataFrame:
+    """``name, balance, latest_change_time, count`` from running or saved totals."""
+    return totals.select(*[c for c in totals.columns if c in LOG_ORDER], "name", F.col("balance_sum").cast("long").alias("balance"),
+                         floor_to_epoch_millis(F.coalesce("latest", epoch())).alias("latest_change_time"), "count")
 
 
-def start_balance_updates(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                          max_files: int | None = FILES_PER_TRIGGER, available_now: bool = True) -> StreamingQuery:
-    """Append each account's running state after every accepted change (per-name keyed state)."""
-    return _append(_stream_balances(spark, source, max_files), out_dir, checkpoint, "balance_updates", available_now)
+def start_balances(spark: SparkSession, source: str | DataFrame, out_dir: str, checkpoint: str, max_files: int | None = None,
+                   **options) -> StreamingQuery:
+    """Follow every account's balance.
 
+    ``updates`` is the balance output topic: the account's state after each
+    accepted change as JSON, and as columns. ``states`` holds the totals per
+    account, ``quarantine`` the records that cannot be applied with their reason.
+    """
+    def step(batch: MicroBatch) -> dict[str, DataFrame]:
+        is_error = F.col("status").isin(*ERROR_REASONS)
+        decoded = batch.unread(decode_records(batch.records)).withColumn("value", F.when(is_error, F.col("value")))
+        rows = batch.staged("decoded", decoded.where(is_error | (F.col("status") == ACCEPTED)).distinct())
+        changes = rows.where(F.col("status") == ACCEPTED).select(*LOG_ORDER, "name", "balance", "published_at")
+        earlier = batch.saved("states", "name")
+        states = balance_states(running_aggregates(changes, ["name"], LOG_ORDER, _BALANCE, earlier=earlier))
+        value = balance_state_json(F.col("name"), F.col("balance"), F.col("latest_change_time"), F.col("count"))
+        updates = states.select(*LOG_ORDER, F.col("name").alias("key"), value.alias("value"), "balance", "latest_change_time", "count")
+        return {"updates": updates.unionByName(_heartbeat(batch), allowMissingColumns=True),
+                "states": balance_totals(changes, earlier),
+                "quarantine": rows.where(is_error).select(*LOG_ORDER, "value", F.col("status").alias("reason"))}
+    return start(topic_stream(spark, source, max_files), step, out_dir, checkpoint, "balances", {"states": ["name"]}, **options)
+
+
+def hand_over(spark: SparkSession, changes: DataFrame, out_dir: str) -> None:
+    """Save the states after ``changes`` (each accepted change once) as the start of a balance stream that is to run into ``out_dir``.
+
+    Feed the stream only records after these. Calling it again changes nothing.
+    """
+    store = BatchStore(spark, out_dir)
+    if not store.holds(-1):
+        empty = {"updates": "partition int, offset long, ts timestamp, key string, value string, balance long, latest_change_time timestamp, count long",
+                 "quarantine": "partition int, offset long, ts timestamp, value string, reason string",
+                 "read_offsets": "side int, partition int, block long, bits binary"}
+        store.write(-1, {"states": balance_totals(changes), **{name: spark.createDataFrame([], schema) for name, schema in empty.items()}})
+
+
+def start_fold(spark: SparkSession, source: str | DataFrame, prepare: Callable[[DataFrame], DataFrame], key: str, state: T.StructType,
+               initial: tuple, step: Callable[[Any, Any, Any], tuple], out_dir: str, checkpoint: str, max_files: int | None = None,
+               **options) -> StreamingQuery:
+    """Run a caller's own fold per key in log order; see :func:`tidelog.operators.fold.fold_onwards`.
+
+    ``prepare`` turns topic records into the rows to fold and keeps their place
+    in the log. ``updates`` has these rows with the state after each, ``states``
+    the last state per key.
+    """
+    def fold(batch: MicroBatch) -> dict[str, DataFrame]:
+        rows = batch.unread(prepare(batch.records)).distinct()
+        folded = batch.staged("folded", fold_onwards(rows, key, LOG_ORDER, state, initial, step, batch.saved("states", key)))
+        return {"updates": folded, "states": last_states(folded, key, LOG_ORDER, state)}
+    return start(topic_stream(spark, source, max_files), fold, out_dir, checkpoint, "fold", {"states": [key]}, **options)
 
-def start_balance_output_records(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                                 max_files: int | None = FILES_PER_TRIGGER,
-                                 available_now: bool = True) -> StreamingQuery:
-    """Append the balance output topic: key = account, value = its state after each change as JSON."""
-    records = state_records(_stream_balances(spark, source, max_files))
-    return _append(records, out_dir, checkpoint, "balance_output_records", available_now)
 
+# colours ----------------------------------------------------------------------------------
 
-def start_balance_rejects(spark: SparkSession, source: str, quarantine_dir: str, checkpoint: str,
-                          max_files: int | None = FILES_PER_TRIGGER, available_now: bool = True) -> StreamingQuery:
-    """Append error records with their reason to a quarantine folder."""
-    rejects = (_stream_decoded(spark, source, max_files).where(F.col("status").isin(*ERROR_REASONS))
-               .select("partition", "offset", "value", F.col("status").alias("reason")))
-    return _append(rejects, quarantine_dir, checkpoint, "balance_rejects", available_now)
+_COUNT = [Running("count", "sum", "delta")]
 
 
-def with_quarantine(start):
-    """A balance stream's ``start_*`` function that also quarantines the error records.
+def start_colours(spark: SparkSession, source: str | DataFrame, out_dir: str, checkpoint: str, max_files: int | None = None,
+                  **options) -> StreamingQuery:
+    """Follow every user's favourite colour and count users per colour.
 
-    They are appended to ``<out_dir>-quarantine`` by a second query with a
-    checkpoint of its own, so neither query can hold up the other. Returns both.
+    ``changelog`` is the user-preference topic: key = user, value = colour, with
+    the colour before and the user's number of lines so far. ``updates`` is the
+    favourite-colour output topic: a colour's count after each line that names
+    or leaves it. ``counts`` holds the count per colour, 0 where all have left.
     """
-    def start_both(spark: SparkSession, balance_source: str, *folders: str, **options) -> list[StreamingQuery]:
-        out_dir, checkpoint = folders[-2:]
-        return [start(spark, balance_source, *folders, **options),
-                start_balance_rejects(spark, balance_source, f"{out_dir}-quarantine", f"{checkpoint}-quarantine", **options)]
-    return start_both
-
-
-def start_balance_state(spark: SparkSession, source: str, table_dir: str, checkpoint: str,
-                        max_files: int | None = FILES_PER_TRIGGER, available_now: bool = True) -> StreamingQuery:
-    """Keep each account's current state in an upsert table, changed names per micro-batch."""
-    state = _stream_balances(spark, source, max_files, latest_only=True).select("name", "balance", "latest_change_time", "count")
-    return _upsert(state, table_dir, ["name"], checkpoint, "balance_state", available_now, mode="append")
-
-
-def read_balance_state_store(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """The per-account state saved by :func:`start_balance_updates`, read from its checkpoint."""
-    st = spark.read.format("statestore").option("stateVarName", "balance_state").load(checkpoint)
-    return st.select(F.col("key.name").alias("name"), F.col("value.balance").alias("balance"),
-                     floor_to_epoch_millis(F.timestamp_millis("value.latest_ms")).alias("latest_change_time"),
-                     F.col("value.count").alias("count"))
-
-
-def _stream_balance_colours(spark: SparkSession, balance_source: str, preference_source: str,
-                            max_files: int | None) -> DataFrame:
-    prepare_session(spark)
-    changes = _stream_accepted(spark, balance_source, max_files).select(
-        "name", "ts", F.lit(1).alias("side"), "partition", "offset", F.lit(None).cast("string").alias("colour"),
-        "balance")
-    prefs = (read_topic_stream(spark, preference_source, max_files)
-             .where(F.col("key").isNotNull())
-             .select(F.col("key").alias("name"), "ts", F.lit(0).alias("side"), "partition", "offset",
-                     F.col("value").alias("colour"), F.lit(None).cast("int").alias("balance")))
-    return changes.unionByName(prefs).groupBy("name").transformWithStateInPandas(
-        statefulProcessor=BalanceWithColour(_allow_late(spark)), outputStructType=BalanceWithColour.OUTPUT,
-        outputMode="Append", timeMode="None")
-
-
-def start_balance_with_colour(spark: SparkSession, balance_source: str, preference_source: str, out_dir: str,
-                              checkpoint: str, max_files: int | None = FILES_PER_TRIGGER,
-                              available_now: bool = True) -> StreamingQuery:
-    """Append each accepted change with the account's colour at that moment and its running balance."""
-    joined = _stream_balance_colours(spark, balance_source, preference_source, max_files)
-    return _append(joined, out_dir, checkpoint, "balance_with_colour", available_now)
-
-
-def start_colour_balance_records(spark: SparkSession, balance_source: str, preference_source: str, out_dir: str,
-                                 checkpoint: str, max_files: int | None = FILES_PER_TRIGGER,
-                                 available_now: bool = True) -> StreamingQuery:
-    """Append the balance-colour output topic: key = account, value = colour and running balance as JSON."""
-    records = colour_balance_record_rows(_stream_balance_colours(spark, balance_source, preference_source, max_files))
-    return _append(records, out_dir, checkpoint, "colour_balance_records", available_now)
-
-
-# preferences and colours ------------------------------------------------------------------
-
-def start_preference_table(spark: SparkSession, source: str, table_dir: str, checkpoint: str,
-                           max_files: int | None = FILES_PER_TRIGGER, available_now: bool = True) -> StreamingQuery:
-    """Maintain ``user, colour`` from the changelog: set keys are upserted, tombstoned keys deleted.
-
-    The last record per key (by offset) is a ``max_by`` aggregate, which
-    re-read copies cannot change, so no deduplication state is needed.
+    def step(batch: MicroBatch) -> dict[str, DataFrame]:
+        place, reached = _record_order(LOG_ORDER)
+        aggs = [Running("old_colour", "last", "colour", inclusive=False), Running("seq", "count", "colour"), reached]
+        parsed = batch.records.select(*LOG_ORDER, parse_colour_line(F.col("value")).alias("p")).where("p.valid")
+        lines = batch.staged("lines", batch.unread(parsed.select(*LOG_ORDER, "p.user", "p.colour", place)).distinct())
+        users = batch.saved("users", "user")
+        history = batch.staged("history", _in_log_order(
+            spark, running_aggregates(lines, ["user"], LOG_ORDER, aggs, earlier=users), LOG_ORDER).drop("_place", "_reached"))
+        deltas = regroup_deltas(history, "colour", "old_colour").select(*LOG_ORDER, F.col("group").alias("name"), "delta")
+        counts = batch.saved("counts", "name")
+        counted = running_aggregates(deltas, ["name"], LOG_ORDER, _COUNT, earlier=counts)
+        changelog = history.select(*LOG_ORDER, F.col("user").alias("key"), F.col("colour").alias("value"), "old_colour", "seq")
+        return {"changelog": changelog.unionByName(_heartbeat(batch), allowMissingColumns=True),
+                "updates": counted.select(*LOG_ORDER, F.col("name").alias("key"), decimal_text(F.col("count")).alias("value")),
+                "users": running_totals(lines, ["user"], LOG_ORDER, aggs, users),
+                "counts": running_totals(deltas, ["name"], LOG_ORDER, _COUNT, counts)}
+    return start(topic_stream(spark, source, max_files), step, out_dir, checkpoint, "colours", {"users": ["user"], "counts": ["name"]},
+                 **options)
+
+
+def start_preference_table(spark: SparkSession, source: str | DataFrame, out_dir: str, checkpoint: str,
+                           max_files: int | None = None, **options) -> StreamingQuery:
+    """``preferences``: a table of ``user, colour`` from a preference changelog; see :func:`preferences`.
+
+    The last record of a key by offset decides, so copies and late records change nothing.
     """
-    last = (read_topic_stream(spark, source, max_files).where(F.col("key").isNotNull())
-            .groupBy("key").agg(F.max_by(F.struct("value"), F.col("offset")).alias("last"))
-            .select(F.col("key").alias("user"), F.col("last.value").alias("colour"),
-                    F.col("last.value").isNull().alias("_deleted")))
-    return _upsert(last, table_dir, ["user"], checkpoint, "preference_table", available_now)
-
+    def step(batch: MicroBatch) -> dict[str, DataFrame]:
+        last = F.max_by(F.struct("value", "offset"), "offset").alias("last")
+        return {"preferences": batch.records.where("key is not null").groupBy(F.col("key").alias("user")).agg(last).select(
+            "user", F.col("last.value").alias("colour"), "last.offset", F.col("last.value").isNull().alias(DELETED))}
+    return start(topic_stream(spark, source, max_files), step, out_dir, checkpoint, "preference_table", **options)
 
-def _stream_preferences(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
-    prepare_session(spark)
-    records = read_topic_stream(spark, source, max_files)
-    parsed = records.select("partition", "offset", "ts", parse_colour_line(F.col("value")).alias("p"))
-    lines = parsed.where("p.valid").select("partition", "offset", "ts", "p.user", "p.colour")
-    return lines.groupBy("user").transformWithStateInPandas(
-        statefulProcessor=UserPreference(_allow_late(spark)), outputStructType=UserPreference.OUTPUT, outputMode="Append",
-        timeMode="None")
 
+def preferences(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The table that :func:`start_preference_table` maintains."""
+    return BatchStore(spark, out_dir).current("preferences", ["user"], "offset").select("user", "colour")
 
-def start_colour_transitions(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                             max_files: int | None = FILES_PER_TRIGGER, available_now: bool = True) -> StreamingQuery:
-    """Append every change of a user's colour: ``partition, offset, user, old_colour, new_colour``."""
-    hist = _stream_preferences(spark, source, max_files)
-    out = (transitions(hist, "colour", "old_colour")
-           .select("partition", "offset", "user", "old_colour", F.col("colour").alias("new_colour")))
-    return _append(out, out_dir, checkpoint, "colour_transitions", available_now)
 
+def compact_preferences(spark: SparkSession, out_dir: str) -> bool:
+    """Merge the batches of the preference table; may run beside its stream. False if there is nothing to merge."""
+    return BatchStore(spark, out_dir).compact("preferences", ["user"], "offset")
 
-def start_user_preference_changelog(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                                    max_files: int | None = FILES_PER_TRIGGER, available_now: bool = True) -> StreamingQuery:
-    """Append the user-preference changelog: ``user, seq, colour, ts`` per valid line."""
-    hist = _stream_preferences(spark, source, max_files)
-    return _append(hist.select("user", "seq", "colour", "ts"), out_dir, checkpoint, "preference_changelog",
-                   available_now)
 
+# balances with colours --------------------------------------------------------------------
 
-def _stream_deltas(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
-    hist = _stream_preferences(spark, source, max_files)
-    return regroup_deltas(hist, "colour", "old_colour", group="group").select(
-        "partition", "offset", "ts", F.col("group").alias("colour"), "delta")
+_TABLE, _STREAM = 0, 1
 
 
-def start_colour_count_updates(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                               max_files: int | None = FILES_PER_TRIGGER, available_now: bool = True) -> StreamingQuery:
-    """Append each colour's count after every valid line (two chained keyed states).
+def start_balance_colours(spark: SparkSession, balances: str | DataFrame, colours: str | DataFrame, out_dir: str, checkpoint: str,
+                          max_files: int | None = None, **options) -> StreamingQuery:
+    """Join the balance output topic to the preference changelog: each balance with the account's colour at its time.
 
-    Rows carry the topic record form too: key = colour, value = count as decimal text.
+    ``updates`` is the balance-colour output topic, with name, colour and balance
+    as columns. Records wait until both topics have passed their time, whichever
+    job is ahead; ``waiting`` holds them between micro-batches. A topic has
+    passed a time when a record or heartbeat of that time has come.
     """
-    counted = _stream_deltas(spark, source, max_files).groupBy("colour").transformWithStateInPandas(
-        statefulProcessor=GroupCount(), outputStructType=GroupCount.OUTPUT, outputMode="Append", timeMode="None")
-    records = counted.withColumn("key", F.col("colour")).withColumn("value", decimal_text(F.col("count")))
-    return _append(records, out_dir, checkpoint, "colour_count_updates", available_now)
-
-
-def start_favourite_colour(spark: SparkSession, source: str, table_dir: str, checkpoint: str,
-                           max_files: int | None = FILES_PER_TRIGGER, available_now: bool = True) -> StreamingQuery:
-    """Keep users per colour in an upsert table; counts fall when users leave a colour."""
-    counts = (_stream_deltas(spark, source, max_files).groupBy("colour")
-              .agg(F.sum("delta").cast("long").alias("count")))
-    return _upsert(counts, table_dir, ["colour"], checkpoint, "favourite_colour", available_now)
+    def side(source: str | DataFrame, number: int) -> DataFrame:
+        return topic_stream(spark, source, max_files).select(F.lit(number).alias(SIDE), *TOPIC_SCHEMA.names)
+
+    order = ["ts", SIDE, *RECORD_ID]
+
+    def step(batch: MicroBatch) -> dict[str, DataFrame]:
+        place, reached = _record_order(order)
+        aggs = [Running("entry", "last", "setting"), reached]
+        passed = batch.records.groupBy(SIDE).agg(F.max("ts").alias("ts"))
+        before, waiting = batch.saved("passed", SIDE), batch.store.last("waiting")
+        if before is not None:
+            passed = passed.unionByName(before).groupBy(SIDE).agg(F.max("ts").alias("ts"))
+        passed = batch.staged("passed", passed)
+        # Null until both topics have been heard of.
+        until = F.lit(passed.agg(F.when(F.count("*") == 2, F.min(F.unix_micros("ts")))).first()[0])
+        rows = batch.unread(batch.records).where("key is not null").distinct()
+        rows = batch.staged("rows", rows if waiting is None else rows.unionByName(waiting))
+        ready = F.coalesce(F.unix_micros("ts") <= until, F.lit(False))
+        setting = F.when(F.col(SIDE) == _TABLE, F.struct(F.col("value").alias("colour"))).alias("setting")
+        now = rows.where(ready).select(SIDE, *TOPIC_SCHEMA.names, setting, place)
+        accounts = batch.saved("accounts", "key")
+        joined = _in_log_order(spark, running_aggregates(now, ["key"], order, aggs, earlier=accounts), order).where(F.col(SIDE) == _STREAM)
+        balance = F.from_json("value", "balance long")["balance"]
+        typed = joined.select(*LOG_ORDER, "key", F.col("entry.colour").alias("colour"), balance.alias("balance"))
+        return {"updates": typed.withColumn("value", colour_balance_json(F.col("colour"), F.col("balance"))),
+                "accounts": running_totals(now, ["key"], order, aggs, accounts), "passed": passed, "waiting": rows.where(~ready)}
+
+    both = side(colours, _TABLE).unionByName(side(balances, _STREAM))
+    return start(both, step, out_dir, checkpoint, "balance_colours", {"accounts": ["key"], "passed": [SIDE]}, **options)
+
+
+def output_topic(spark: SparkSession, out_dir: str, table: str = "updates") -> DataFrame:
+    """An output topic's records so far, without heartbeats."""
+    return BatchStore(spark, out_dir).read(table).where("key is not null")
+
+
+def output_stream(spark: SparkSession, out_dir: str, table: str = "updates") -> DataFrame:
+    """Another job's output topic as the input of a stream job, heartbeats included."""
+    return follow(spark, out_dir, table, TOPIC_SCHEMA)
+
+
+def publish_to_kafka(spark: SparkSession, out_dir: str, table: str, checkpoint: str, options: dict[str, str],
+                     available_now: bool = True) -> StreamingQuery:
+    """Send another job's output topic to a Kafka topic, each key's records in log order.
+
+    ``options`` name the broker and the ``topic`` and pass security settings
+    (``kafka.*``). After a failure records may be sent again. Needs Spark's Kafka
+    connector on the classpath.
+    """
+    def send(batch: DataFrame, number: int) -> None:
+        records = batch.where("key is not null").repartition("key").sortWithinPartitions("key", *LOG_ORDER)
+        records.select("key", "value").write.format("kafka").options(**options).save()
+
+    writer = output_stream(spark, out_dir, table).writeStream.foreachBatch(send).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
