@@ -255,3 +255,35 @@ def test_recurrent_network_slopes():
     step[2, 1] = 1e-3
     change = (network.log_probabilities(states - step, symbols) - network.log_probabilities(states + step, symbols)).sum() / 2e-3
     assert change == pytest.approx(slopes["states"][2, 1], abs=1e-3)
+    # Every kind of weight, over a window in which texts end.
+    before, after = np.random.default_rng(7).integers(0, 6, (2, 9, 3))
+    network.p = {n: v * 5 for n, v in network.p.items()}
+    h = np.full((3, 4), 0.3, np.float32)
+    slopes, _ = network.slopes(before, after, h, 0)
+
+    def loss():
+        now, total = h, 0.0
+        for row, target in zip(before, after):
+            now = network.read(row[None], now * (row != 0)[:, None])[0]
+            total -= network.log_probabilities(now, target).sum()
+        return total
+
+    for name, slope in slopes.items():
+        place = np.unravel_index(np.abs(slope).argmax(), slope.shape)
+        network.p[name][place] += 0.01
+        above = loss()
+        network.p[name][place] -= 0.02
+        assert (above - loss()) / 0.02 == pytest.approx(slope[place], rel=0.02), name
+        network.p[name][place] += 0.01
+
+
+def test_every_text_teaches_the_network(spark):
+    """A pattern that only the last tenth of the texts holds makes its own kind of text likelier, at equal word counts."""
+    rng = random.Random(4)
+    plain = [" ".join(rng.choices("abcdefgh", k=40)) for _ in range(1800)]
+    pattern = " ".join("abcdefgh" * 5)
+    rows = list(enumerate(plain + [pattern] * 200))
+    texts = spark.createDataFrame(rows + [(5000, pattern), (5001, " ".join(sorted(pattern.split())))], "doc_id long, text string")
+    score = lambda learned: {r.doc_id: r.score for r in recurrent_lm.likelihoods(texts, learned).where("doc_id >= 5000").collect()}
+    all_, without = score(F.col("doc_id") < 5000), score(F.col("doc_id") < 1800)
+    assert all_[5000] > without[5000] + 2 and all_[5000] > all_[5001] + 2

@@ -8,7 +8,8 @@ follows its count in the corpus.
 
 Word counts cover every training text. Frequent words and their counts are
 broadcast, up to a fixed number; the counts of rarer words are joined in.
-Weights are learned by truncated backpropagation on a bounded sample of texts.
+The network learns from every training text by truncated backpropagation, each
+task from its own texts; the weights are averaged between rounds.
 """
 
 from __future__ import annotations
@@ -16,10 +17,12 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from copy import deepcopy
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,12 +37,13 @@ STATE = 24
 # Words whose counts every task holds; rarer words are looked up by a join.
 SHARED_WORDS = 100_000
 
-# Training: texts at most, words at most, passes, texts read side by side, words per backpropagation.
-SAMPLE_TEXTS = 1_500
-SAMPLE_WORDS = 600_000
-PASSES = 2
-STREAMS = 64
+# Training: places read side by side at most, windows they leave at least, words per backpropagation.
+STREAMS = 512
+STEPS = 100
 WINDOW = 32
+# The eighths of the texts that each round learns from, and the words a task learns from at once.
+ROUNDS = (1, 1, 2, 4)
+STREAM_WORDS = 2_000_000
 
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 END = b" "  # no word is blank
@@ -75,9 +79,16 @@ def word_counts(docs: DataFrame) -> DataFrame:
         .agg(F.sum("n").alias("n"))
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(1, keepdims=True)
-    return x - np.log(np.exp(x).sum(1, keepdims=True))
+def _softmax(x: np.ndarray, chosen: np.ndarray, slopes: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Log-probability of the chosen row in each column, and the loss's slopes if wanted; ``x`` is used up."""
+    columns = np.arange(x.shape[1])
+    x -= x.max(0)
+    found = x[chosen, columns]
+    total = np.exp(x, out=x).sum(0)
+    if slopes:
+        x /= total
+        x[chosen, columns] -= 1
+    return found - np.log(total), x
 
 
 class Network:
@@ -112,69 +123,94 @@ class Network:
         return states
 
     def log_probabilities(self, states: np.ndarray, symbols: np.ndarray, slopes: dict | None = None) -> np.ndarray:
-        """Natural log-probability of each symbol given its state; ``slopes`` receives the loss's slopes."""
-        p, of = self.p, self.class_of[symbols]
-        rows = np.arange(len(symbols))
-        logs = _log_softmax(states @ p["classes"] + p["class_bias"])
-        result = logs[rows, of]
-        if slopes is not None:
-            wrong = np.exp(logs)
-            wrong[rows, of] -= 1
-            slopes |= {"classes": states.T @ wrong, "class_bias": wrong.sum(0), "words": np.zeros_like(p["words"]),
-                       "word_bias": np.zeros_like(p["word_bias"]), "states": wrong @ p["classes"].T}
+        """Natural log-probability of each symbol given its state; ``slopes`` receives the loss's slopes.
+
+        Steps stand side by side in columns, ordered by class, so that each class is one block.
+        """
+        p = self.p
+        of = self.class_of[symbols].astype(np.int16)
         order = np.argsort(of, kind="stable")
-        for at in np.split(order, np.flatnonzero(np.diff(of[order])) + 1) if len(order) else []:
-            low, high = self.edges[of[at[0]]:of[at[0]] + 2]
-            logs = _log_softmax(states[at] @ p["words"][:, low:high] + p["word_bias"][low:high])
-            place = np.arange(len(at)), symbols[at] - low
-            result[at] += logs[place]
+        of, within = of[order], symbols[order] - self.edges[of[order]]
+        columns = np.ascontiguousarray(states[order].T)
+        found, wrong = _softmax(p["classes"].T @ columns + p["class_bias"][:, None], of, slopes is not None)
+        if slopes is not None:
+            back = p["classes"] @ wrong
+            slopes |= {"classes": columns @ wrong.T, "class_bias": wrong.sum(1), "words": np.zeros_like(p["words"]),
+                       "word_bias": np.zeros_like(p["word_bias"])}
+        ends = np.searchsorted(of, np.arange(len(self.edges)))
+        for low, high, start, end in zip(self.edges[:-1], self.edges[1:], ends[:-1], ends[1:]):
+            if start == end:
+                continue
+            block, words = columns[:, start:end], p["words"][:, low:high]
+            logs, wrong = _softmax(words.T @ block + p["word_bias"][low:high, None], within[start:end], slopes is not None)
+            found[start:end] += logs
             if slopes is not None:
-                wrong = np.exp(logs)
-                wrong[place] -= 1
-                slopes["words"][:, low:high] = states[at].T @ wrong
-                slopes["word_bias"][low:high] = wrong.sum(0)
-                slopes["states"][at] += wrong @ p["words"][:, low:high].T
+                slopes["words"][:, low:high] = block @ wrong.T
+                slopes["word_bias"][low:high] = wrong.sum(1)
+                back[:, start:end] += words @ wrong
+        result = np.empty_like(found)
+        result[order] = found
+        if slopes is not None:
+            slopes["states"] = np.empty_like(states)
+            slopes["states"][order] = back.T
         return result
 
-    def fit(self, stream: np.ndarray, end: int, passes: int = PASSES, rate: float = 0.01) -> None:
-        """Truncated backpropagation over a stream of symbols in which ``end`` closes each text."""
-        length = len(stream) // STREAMS
-        if length < 2:
-            return
-        columns = stream[:length * STREAMS].reshape(STREAMS, length).T
-        k = self.p["turn"].shape[0]
-        mean = {n: np.zeros_like(v) for n, v in self.p.items()}
-        square = {n: np.zeros_like(v) for n, v in self.p.items()}
-        step, steps = 0, passes * -(-(length - 1) // WINDOW)
-        for _ in range(passes):
-            h = np.zeros((STREAMS, k), np.float32)
-            for at in range(0, length - 1, WINDOW):
-                before, after = columns[at:at + WINDOW][:length - 1 - at], columns[at + 1:at + 1 + WINDOW]
-                keep, states, slopes = [], [], {}
-                for row in before:  # a new text starts from nothing
-                    h = self.read(row[None], h * (row != end)[:, None], keep)[0]
-                    states.append(h)
-                self.log_probabilities(np.concatenate(states), after.ravel(), slopes)
-                out = slopes.pop("states").reshape(*after.shape, k)
-                slopes |= {"turn": np.zeros_like(self.p["turn"]), "inputs": np.zeros_like(self.p["inputs"])}
-                back = np.zeros_like(h)
-                for t in range(len(before) - 1, -1, -1):
-                    was, z, r, new, u = keep[t]
-                    back = back + out[t]
-                    to_new = back * (1 - z) * (1 - new ** 2)
-                    to_z = back * (was - new) * z * (1 - z)
-                    to_r = to_new * u * r * (1 - r)
-                    np.add.at(slopes["inputs"], before[t], np.concatenate([to_z, to_r, to_new], 1))
-                    to_turn = np.concatenate([to_z, to_r, to_new * r], 1)
-                    slopes["turn"] += was.T @ to_turn
-                    back = (back * z + to_turn @ self.p["turn"].T) * (before[t] != end)[:, None]
-                step += 1
-                pace = rate * (1 - step / (steps + 1)) * np.sqrt(1 - 0.999 ** step) / (1 - 0.9 ** step)
-                for n, slope in slopes.items():
-                    slope = np.clip(slope / after.size, -1, 1)
-                    mean[n] += 0.1 * (slope - mean[n])
-                    square[n] += 0.001 * (slope ** 2 - square[n])
-                    self.p[n] -= (pace * mean[n] / (np.sqrt(square[n]) + 1e-6)).astype(np.float32)
+    def slopes(self, before: np.ndarray, after: np.ndarray, h: np.ndarray, end: int) -> tuple[dict[str, np.ndarray], np.ndarray]:
+        """Slopes of the summed loss over one window of steps, and the state after it. ``end`` sets the state back."""
+        k, steps = h.shape[1], len(before)
+        keep, states, slopes = [], np.empty((*before.shape, k), np.float32), {}
+        for t, row in enumerate(before):  # a new text starts from nothing
+            h = states[t] = self.read(row[None], h * (row != end)[:, None], keep)[0]
+        self.log_probabilities(states.reshape(-1, k), after.ravel(), slopes)
+        out = slopes.pop("states").reshape(states.shape)
+        to_inputs, to_turn = np.empty((2, *before.shape, 3 * k), np.float32)
+        back, turned = np.zeros_like(h), np.ascontiguousarray(self.p["turn"].T)
+        for t in range(steps - 1, -1, -1):
+            was, z, r, new, u = keep[t]
+            back += out[t]
+            moved = back * (1 - z)
+            to_new = moved * (1 - new * new)
+            to_inputs[t, :, :k] = moved * (was - new) * z
+            to_inputs[t, :, k:2 * k] = to_new * u * r * (1 - r)
+            to_inputs[t, :, 2 * k:] = to_new
+            to_turn[t] = to_inputs[t]
+            to_turn[t, :, 2 * k:] *= r
+            back = (back * z + to_turn[t] @ turned) * (before[t] != end)[:, None]
+        slopes["turn"] = np.concatenate([was for was, *_ in keep]).T @ to_turn.reshape(-1, 3 * k)
+        order = np.argsort(before.ravel().astype(np.int16), kind="stable")
+        symbols = before.ravel()[order]
+        first = np.flatnonzero(np.diff(symbols, prepend=-1))
+        slopes["inputs"] = np.zeros_like(self.p["inputs"])
+        slopes["inputs"][symbols[first]] = np.add.reduceat(to_inputs.reshape(-1, 3 * k)[order], first)
+        return slopes, h
+
+    def fit(self, stream: np.ndarray, end: int, rate: float = 0.01, moments: dict | None = None) -> None:
+        """Truncated backpropagation over a stream of symbols in which ``end`` closes each text.
+
+        The stream is read at several places side by side: as many as leave
+        ``STEPS`` windows, ``STREAMS`` at most. ``moments`` carries the optimizer on
+        from one stream to the next.
+        """
+        lanes = max(1, min(STREAMS, len(stream) // (WINDOW * STEPS)))
+        length = len(stream) // lanes
+        columns = stream[:length * lanes].reshape(lanes, length).T
+        moments = {} if moments is None else moments
+        if not moments:
+            moments |= {"step": 0, "mean": {n: np.zeros_like(v) for n, v in self.p.items()},
+                        "square": {n: np.zeros_like(v) for n, v in self.p.items()}}
+        h = np.zeros((lanes, self.p["turn"].shape[0]), np.float32)
+        for at in range(0, length - 1, WINDOW):
+            before, after = columns[at:at + WINDOW][:length - 1 - at], columns[at + 1:at + 1 + WINDOW]
+            slopes, h = self.slopes(before, after, h, end)
+            moments["step"] += 1
+            step = moments["step"]
+            pace = rate * np.sqrt(1 - 0.999 ** step) / (1 - 0.9 ** step)
+            for n, slope in slopes.items():
+                slope = np.clip(slope / after.size, -1, 1)
+                mean, square = moments["mean"][n], moments["square"][n]
+                mean += 0.1 * (slope - mean)
+                square += 0.001 * (slope ** 2 - square)
+                self.p[n] -= (pace * mean / (np.sqrt(square) + 1e-6)).astype(np.float32)
 
     def score(self, texts: list[np.ndarray], end: int, window: int = 256, texts_at_once: int = 1_000) -> np.ndarray:
         """Natural log-probability of each text (its symbols with the end). States go on from window to window."""
@@ -220,8 +256,8 @@ class Model:
         return np.array(symbols), sum(logs), sum(spelled), rare
 
 
-def train(docs: DataFrame, counts: DataFrame) -> Model:
-    """Fit a model on a bounded sample of ``docs``, given the word counts of all of them."""
+def vocabulary(counts: DataFrame) -> Model:
+    """An untrained model for the words in ``counts``."""
     # Words more frequent than the count that leaves about SHARED_WORDS; the limit only guards the driver.
     rows = counts.count()
     least = counts.agg(F.percentile_approx("n", max(0.0, 1 - SHARED_WORDS / rows), 100_000)).first()[0] \
@@ -242,15 +278,66 @@ def train(docs: DataFrame, counts: DataFrame) -> Model:
     table = {w: (place[i], logs[i], 0.0) if i in place else (int(shapes[i]), logs[i], logs[i]) for i, w in enumerate(words)}
     # Every text has an end, however many words are more frequent.
     table[END] = SHAPES, float(np.log10(ends + 1.0)), 0.0
-    model = Model(network, table, np.log10(sizes.sum(1) + 1))
-    total = max(1, ends)
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) <= int((1 << 30) * min(1.0, 0.9 * SAMPLE_TEXTS / total))
-    sample = docs.filter(drawn).select("doc_id", "text").limit(SAMPLE_TEXTS).toPandas().sort_values(["doc_id", "text"])
-    texts = [model.encode(t)[0] for t in sample.text]
-    np.random.default_rng(0).shuffle(texts) if len({len(t) for t in texts}) > 1 else None
-    stream = np.concatenate([np.array([SHAPES]), *texts])[:SAMPLE_WORDS]
-    network.fit(stream, SHAPES)
-    return model
+    return Model(network, table, np.log10(sizes.sum(1) + 1))
+
+
+def _learned(texts: DataFrame, network: Network, rate: float) -> Network:
+    """The network after every task has learned from its own texts; the weights are averaged by words read."""
+    spark = texts.sparkSession
+    shared, names = spark.sparkContext.broadcast(network), list(network.p)
+
+    def learn(batches):
+        own, moments, held, read, waiting = deepcopy(shared.value), {}, [np.array([SHAPES], np.int16)], 0, 0
+
+        def fit():
+            nonlocal held, read, waiting
+            stream = np.concatenate(held)
+            read += len(stream) - 1
+            own.fit(stream.astype(np.int64), SHAPES, rate, moments)
+            held, waiting = [stream[-1:]], 0
+
+        for batch in batches:
+            for text in batch.column(0):
+                held.append(np.frombuffer(text.as_buffer(), np.int16))
+                waiting += len(held[-1])
+                if waiting > STREAM_WORDS:
+                    fit()
+        if len(held) > 1:
+            fit()
+        if read:
+            weights = np.concatenate([own.p[n].ravel() for n in names]).astype(np.float64) * read
+            yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId()]), pa.array([read]), pa.array([weights.tobytes()])],
+                                             ["task", "read", "weights"])
+
+    def add(tasks: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(w.as_buffer()) for w in tasks.column("weights"))
+        return pa.table({"read": [sum(tasks.column("read").to_pylist())], "weights": [total.tobytes()]})
+
+    # Sums of sums: neither a task nor the driver gets more than the square root of all.
+    groups = int(texts.rdd.getNumPartitions() ** 0.5) + 1
+    sums = texts.select("symbols").mapInArrow(learn, "task long, read long, weights binary") \
+        .groupBy(F.col("task") % groups).applyInArrow(add, "read long, weights binary").collect()
+    read = sum(r["read"] for r in sums)
+    if read:
+        mean, at = sum(np.frombuffer(r["weights"]) for r in sums) / read, 0
+        for n in names:
+            size = network.p[n].size
+            network.p[n] = mean[at:at + size].reshape(network.p[n].shape).astype(np.float32)
+            at += size
+    return network
+
+
+def train(texts: DataFrame, network: Network, rate: float = 0.01) -> Network:
+    """Learn from every text once, in rounds; ``texts`` has their ``symbols`` and a random long ``row``.
+
+    In a round each task runs truncated backpropagation over its own part,
+    starting from the weights that all tasks agreed on in the round before.
+    """
+    eighth, start = F.pmod("row", F.lit(8)), 0
+    for size in ROUNDS:
+        network = _learned(texts.where((eighth >= start) & (eighth < start + size)), network, rate)
+        start, rate = start + size, rate / 2
+    return network
 
 
 def likelihoods(docs: DataFrame, training: Column) -> DataFrame:
@@ -262,14 +349,14 @@ def likelihoods(docs: DataFrame, training: Column) -> DataFrame:
     empty training set gives an untrained network and a base score of zero.
     """
     spark = docs.sparkSession
-    learned = docs.filter(training)
-    counts = written(word_counts(learned), "word-counts")
+    counts = written(word_counts(docs.filter(training)), "word-counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    shared = spark.sparkContext.broadcast(train(learned, counts))
+    model = vocabulary(counts)
+    shared = spark.sparkContext.broadcast(model)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    names = ["row", "doc_id", "n_tokens", "known", "logs", "model", "rare"]
+    names = ["row", "doc_id", "learns", "n_tokens", "known", "logs", "within", "rare", "symbols"]
 
-    def score(batches):
+    def encode(batches):
         model = shared.value
         for batch in batches:
             if not batch.num_rows:
@@ -277,25 +364,36 @@ def likelihoods(docs: DataFrame, training: Column) -> DataFrame:
             symbols, logs, spelled, rare = zip(*[model.encode(t.as_py()) for t in batch.column(1)])
             # Words outside the vocabulary: the network gives their shape, the counts the word within it.
             within = [spelled[i] - model.shape_size[s[s < SHAPES]].sum() for i, s in enumerate(symbols)]
-            found = model.network.score(list(symbols), SHAPES) / np.log(10) + np.array(within)
             sizes = np.array([len(s) for s in symbols])
-            unknown_end = tokens == 0
-            rows = [random.getrandbits(62) for _ in sizes]
-            columns = [pa.array(rows), batch.column(0), pa.array(sizes), pa.array(sizes - [len(r) + unknown_end for r in rare]),
-                       pa.array(logs, pa.float64()), pa.array(found), pa.array(rare, pa.list_(pa.binary()))]
+            known = sizes - [len(r) + (tokens == 0) for r in rare]
+            columns = [pa.array([random.getrandbits(62) for _ in sizes]), batch.column(0), batch.column(2), pa.array(sizes), pa.array(known),
+                       pa.array(logs, pa.float64()), pa.array(within, pa.float64()), pa.array(rare, pa.list_(pa.binary())),
+                       pa.array([s.astype(np.int16).tobytes() for s in symbols], pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    scored = written(docs.select("doc_id", "text").mapInArrow(
-        score, f"row long, doc_id {kind}, n_tokens long, known long, logs double, model double, rare array<binary>"), "text-scores")
+    encoded = written(docs.select("doc_id", "text", training.alias("learns")).mapInArrow(
+        encode, f"row long, doc_id {kind}, learns boolean, n_tokens long, known long, logs double, within double, rare array<binary>, "
+                "symbols binary"), "encoded-texts")
+    network = spark.sparkContext.broadcast(train(encoded.where("learns").select("row", "symbols"), model.network))
+
+    def score(batches):
+        for batch in batches:
+            if batch.num_rows:
+                texts = [np.frombuffer(s.as_buffer(), np.int16).astype(np.int64) for s in batch.column(0)]
+                found = pa.array(network.value.score(texts, SHAPES) / np.log(10))
+                yield pa.RecordBatch.from_arrays([*batch.columns[1:], found], [*batch.schema.names[1:], "model"])
+
+    scored = encoded.select("symbols", "row", "doc_id", "n_tokens", "known", "logs", "within").mapInArrow(
+        score, f"row long, doc_id {kind}, n_tokens long, known long, logs double, within double, model double")
     # Counts of the rarer words, summed for each text.
-    rare = scored.select("row", F.explode("rare").alias("word")).join(counts, "word") \
+    rare = encoded.select("row", F.explode("rare").alias("word")).join(counts, "word") \
         .groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1.0)).alias("more_logs"))
     more = F.coalesce("more_logs", F.lit(0.0))
-    return scored.drop("rare").join(rare, "row", "left").select(
+    return scored.join(rare, "row", "left").select(
         "doc_id", "n_tokens", (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("logs") + more - F.col("n_tokens") * F.log10(F.lit(tokens + distinct + 1.0))).alias("base_score"),
-        (F.col("model") + more).alias("score"))
+        (F.col("model") + F.col("within") + more).alias("score"))
 
 
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
