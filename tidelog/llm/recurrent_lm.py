@@ -19,6 +19,7 @@ import re
 from collections import Counter
 from copy import deepcopy
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -72,11 +73,15 @@ def word_counts(docs: DataFrame) -> DataFrame:
             for text in batch.column(0):
                 seen.update(words_of(text.as_py()))
             if batch.num_rows:
-                yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.binary()), pa.array([shape(w) for w in seen], pa.int32()),
-                                                  pa.array(list(seen.values()), pa.int64())], ["word", "shape", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.binary()), pa.array(list(seen.values()), pa.int64())], ["word", "n"])
 
-    return docs.select("text").mapInArrow(count, "word binary, shape int, n long").groupBy("word", "shape") \
-        .agg(F.sum("n").alias("n"))
+    def add_shape(batches):
+        for batch in batches:
+            shapes = pa.array([shape(w) for w in batch.column(0).to_pylist()], pa.int32())
+            yield pa.RecordBatch.from_arrays([batch.column(0), shapes, batch.column(1)], ["word", "shape", "n"])
+
+    counts = docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return counts.mapInArrow(add_shape, "word binary, shape int, n long")
 
 
 def _softmax(x: np.ndarray, chosen: np.ndarray, slopes: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -106,20 +111,25 @@ class Network:
                   "classes": small(state, len(totals)) * 0.1, "class_bias": np.log(totals).astype(np.float32),
                   "words": small(state, size) * 0.1, "word_bias": logs.astype(np.float32)}
 
-    def read(self, before: np.ndarray, h: np.ndarray, keep: list | None = None) -> np.ndarray:
-        """The state after each step's input; ``keep`` collects what backpropagation needs."""
+    def read(self, before: np.ndarray, h: np.ndarray, keep: list | None = None, end: int | None = None) -> np.ndarray:
+        """The state after each step's input; ``keep`` collects what backpropagation needs, with steps as columns.
+
+        An input of ``end`` closes a text, and the next one starts from nothing.
+        """
         k = h.shape[1]
-        turn, states = self.p["turn"], np.empty((*before.shape, k), np.float32)
-        inputs = self.p["inputs"][before]
-        for t in range(len(before)):
-            u = h @ turn
-            gates = 1 / (1 + np.exp(-(inputs[t, :, :2 * k] + u[:, :2 * k])))
-            z, r = gates[:, :k], gates[:, k:]
-            new = np.tanh(inputs[t, :, 2 * k:] + r * u[:, 2 * k:])
+        turned, states = np.ascontiguousarray(self.p["turn"].T), np.empty((*before.shape, k), np.float32)
+        h = np.ascontiguousarray(h.T)
+        for t, row in enumerate(before):
+            if end is not None:
+                h = h * (row != end)
+            x, u = np.ascontiguousarray(self.p["inputs"][row].T), turned @ h
+            gates = 1 / (1 + np.exp(-(x[:2 * k] + u[:2 * k])))
+            z, r = gates[:k], gates[k:]
+            new = np.tanh(x[2 * k:] + r * u[2 * k:])
             if keep is not None:
-                keep.append((h, z, r, new, u[:, 2 * k:]))
+                keep.append((h, z, r, new, u[2 * k:]))
             h = new + z * (h - new)
-            states[t] = h
+            states[t] = h.T
         return states
 
     def log_probabilities(self, states: np.ndarray, symbols: np.ndarray, slopes: dict | None = None) -> np.ndarray:
@@ -157,32 +167,29 @@ class Network:
 
     def slopes(self, before: np.ndarray, after: np.ndarray, h: np.ndarray, end: int) -> tuple[dict[str, np.ndarray], np.ndarray]:
         """Slopes of the summed loss over one window of steps, and the state after it. ``end`` sets the state back."""
-        k, steps = h.shape[1], len(before)
-        keep, states, slopes = [], np.empty((*before.shape, k), np.float32), {}
-        for t, row in enumerate(before):  # a new text starts from nothing
-            h = states[t] = self.read(row[None], h * (row != end)[:, None], keep)[0]
+        k, keep, slopes = h.shape[1], [], {}
+        states = self.read(before, h, keep, end)
         self.log_probabilities(states.reshape(-1, k), after.ravel(), slopes)
         out = slopes.pop("states").reshape(states.shape)
-        to_inputs, to_turn = np.empty((2, *before.shape, 3 * k), np.float32)
-        back, turned = np.zeros_like(h), np.ascontiguousarray(self.p["turn"].T)
-        for t in range(steps - 1, -1, -1):
+        to_inputs = np.empty((len(before), 3 * k, before.shape[1]), np.float32)
+        back, slopes["turn"] = np.zeros_like(keep[0][0]), np.zeros_like(self.p["turn"])
+        for t in range(len(before) - 1, -1, -1):
             was, z, r, new, u = keep[t]
-            back += out[t]
+            back = back + out[t].T
             moved = back * (1 - z)
             to_new = moved * (1 - new * new)
-            to_inputs[t, :, :k] = moved * (was - new) * z
-            to_inputs[t, :, k:2 * k] = to_new * u * r * (1 - r)
-            to_inputs[t, :, 2 * k:] = to_new
-            to_turn[t] = to_inputs[t]
-            to_turn[t, :, 2 * k:] *= r
-            back = (back * z + to_turn[t] @ turned) * (before[t] != end)[:, None]
-        slopes["turn"] = np.concatenate([was for was, *_ in keep]).T @ to_turn.reshape(-1, 3 * k)
+            to_inputs[t, :k] = moved * (was - new) * z
+            to_inputs[t, k:2 * k] = to_new * u * r * (1 - r)
+            to_inputs[t, 2 * k:] = to_new * r
+            slopes["turn"] += was @ to_inputs[t].T
+            back = (back * z + self.p["turn"] @ to_inputs[t]) * (before[t] != end)
+            to_inputs[t, 2 * k:] = to_new
         order = np.argsort(before.ravel().astype(np.int16), kind="stable")
         symbols = before.ravel()[order]
         first = np.flatnonzero(np.diff(symbols, prepend=-1))
         slopes["inputs"] = np.zeros_like(self.p["inputs"])
-        slopes["inputs"][symbols[first]] = np.add.reduceat(to_inputs.reshape(-1, 3 * k)[order], first)
-        return slopes, h
+        slopes["inputs"][symbols[first]] = np.add.reduceat(to_inputs.transpose(0, 2, 1).reshape(-1, 3 * k)[order], first)
+        return slopes, states[-1]
 
     def fit(self, stream: np.ndarray, end: int, rate: float = 0.01, moments: dict | None = None) -> None:
         """Truncated backpropagation over a stream of symbols in which ``end`` closes each text.
@@ -212,7 +219,7 @@ class Network:
                 square += 0.001 * (slope ** 2 - square)
                 self.p[n] -= (pace * mean / (np.sqrt(square) + 1e-6)).astype(np.float32)
 
-    def score(self, texts: list[np.ndarray], end: int, window: int = 256, texts_at_once: int = 1_000) -> np.ndarray:
+    def score(self, texts: list[np.ndarray], end: int, window: int = 64, texts_at_once: int = 500) -> np.ndarray:
         """Natural log-probability of each text (its symbols with the end). States go on from window to window."""
         total = np.zeros(len(texts))
         lengths = np.array([len(t) for t in texts], int)
@@ -236,24 +243,27 @@ class Network:
 
 @dataclass
 class Model:
-    """A network with its vocabulary: each shared word's symbol and count, and the sizes of the shapes."""
+    """A network with its vocabulary: each shared word's place in ``table``, and the sizes of the shapes.
+
+    A row of ``table`` holds the word's symbol, log10(count + 1), and the same again
+    if the word is outside the network's vocabulary.
+    """
 
     network: Network
-    symbols: dict[bytes, tuple[int, float, float]]  # symbol, log10(count + 1), the same again if outside the vocabulary
+    places: dict[bytes, int]
+    table: np.ndarray
     shape_size: np.ndarray  # log10 of the occurrences and words of each shape, plus one
 
     def encode(self, text: str | None) -> tuple[np.ndarray, float, float, list[bytes]]:
         """Symbols of a text; log10(count + 1) of its shared words, all and those without a symbol; its rarer words."""
-        found, get = [], self.symbols.get
-        rare: list[bytes] = []
-        for w in [*words_of(text), END]:
-            known = get(w)
-            if known is None:
-                rare.append(w)
-                known = shape(w), 0.0, 0.0
-            found.append(known)
-        symbols, logs, spelled = zip(*found)
-        return np.array(symbols), sum(logs), sum(spelled), rare
+        words = [*words_of(text), END]
+        places = np.array([*map(self.places.get, words, repeat(-1))])
+        unknown = np.flatnonzero(places < 0)
+        rare = [words[i] for i in unknown]
+        found = self.table[places]
+        found[unknown] = 0
+        found[unknown, 0] = [shape(w) for w in rare]
+        return found[:, 0].astype(np.int16), found[:, 1].sum(), found[:, 2].sum(), rare
 
 
 def vocabulary(counts: DataFrame) -> Model:
@@ -273,12 +283,12 @@ def vocabulary(counts: DataFrame) -> Model:
     # Symbols: the shapes, the end, then the vocabulary by frequency.
     ends = counts.filter(F.col("word") == F.lit(END)).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     network = Network(np.concatenate([sizes[:, 0], [ends], n[known]]))
-    place = {i: SHAPES + 1 + at for at, i in enumerate(known)}
-    logs = np.log10(n + 1.0).tolist()
-    table = {w: (place[i], logs[i], 0.0) if i in place else (int(shapes[i]), logs[i], logs[i]) for i, w in enumerate(words)}
+    logs = np.log10(n + 1.0)
+    table = np.stack([shapes, logs, logs], 1)
+    table[known, 0], table[known, 2] = SHAPES + 1 + np.arange(len(known)), 0
     # Every text has an end, however many words are more frequent.
-    table[END] = SHAPES, float(np.log10(ends + 1.0)), 0.0
-    return Model(network, table, np.log10(sizes.sum(1) + 1))
+    table = np.append(table, [[SHAPES, np.log10(ends + 1.0), 0]], 0)
+    return Model(network, {w: i for i, w in enumerate(words)} | {END: len(words)}, table, np.log10(sizes.sum(1) + 1))
 
 
 def _learned(texts: DataFrame, network: Network, rate: float) -> Network:
@@ -368,7 +378,7 @@ def likelihoods(docs: DataFrame, training: Column) -> DataFrame:
             known = sizes - [len(r) + (tokens == 0) for r in rare]
             columns = [pa.array([random.getrandbits(62) for _ in sizes]), batch.column(0), batch.column(2), pa.array(sizes), pa.array(known),
                        pa.array(logs, pa.float64()), pa.array(within, pa.float64()), pa.array(rare, pa.list_(pa.binary())),
-                       pa.array([s.astype(np.int16).tobytes() for s in symbols], pa.binary())]
+                       pa.array([s.tobytes() for s in symbols], pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names)
 
     encoded = written(docs.select("doc_id", "text", training.alias("learns")).mapInArrow(
