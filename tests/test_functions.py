@@ -75,6 +75,12 @@ PAYLOADS = [
     ('{bad', "malformed", None, None, None),
     ('{"name":"i","bal', "malformed", None, None, None),
     ('[]', "malformed", None, None, None),
+    ('{"name":"i","balance":1,"publishedAt":1},"end"', "malformed", None, None, None),
+    ('{"name":"i","balance":1,"publishedAt":1},{}', "malformed", None, None, None),
+    ('{"name":"i","balance":1,"publishedAt":1}],[{}', "malformed", None, None, None),
+    (' {"name":"i","balance":1,"publishedAt":1}\n', "accepted", "i", 1, 1),
+    ('{"name":"i","balance":1e30,"publishedAt":1}', "balance_range", None, None, None),
+    ('{"name":"i","balance":true,"publishedAt":1}', "malformed", None, None, None),
     ('{"name":1,"balance":10,"publishedAt":1}', "malformed", None, None, None),
     ('{"name":"j","balance":"ten","publishedAt":1}', "malformed", None, None, None),
     ('{"name":"k","balance":10,"publishedAt":"yesterday"}', "malformed", None, None, None),

@@ -44,6 +44,7 @@ _QUOTED_INTEGER = r"^-?\d+$"
 # The payload is parsed as the first item of an array that this mark closes. Text after the
 # payload's end then either breaks the array or moves the mark.
 _END_MARK = "end"
+_OPENS_OBJECT = r"^[ \t\n\r]*\{"
 
 
 def _field_type(v: Column, field: str) -> Column:
@@ -66,37 +67,42 @@ def with_decoded_balance_change(df: DataFrame, value: str = "value") -> DataFram
     cols = df.columns
     parsed = df.withColumn("_v", F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit(f',"{_END_MARK}"]'))))
     v = F.col("_v")
-    payload = F.try_variant_get(v, "$[0]", "variant")
-    whole = F.try_variant_get(v, "$[1]", "string") == _END_MARK
-    extracted = parsed.select(
-        *cols,
-        (F.col(value).isNull() | F.coalesce(whole & F.is_variant_null(payload), F.lit(False))).alias("_is_null"),
-        F.coalesce(whole & F.schema_of_variant(payload).startswith("OBJECT"), F.lit(False)).alias("_is_object"),
-        _field_type(v, "name").alias("_name_t"),
-        F.try_variant_get(v, "$[0].name", "string").alias("_name_s"),
-        _field_type(v, "balance").alias("_bal_t"),
-        F.try_variant_get(v, "$[0].balance", "decimal(38,9)").alias("_bal_dec"),
-        F.try_variant_get(v, "$[0].balance", "string").alias("_bal_s"),
-        _field_type(v, "publishedAt").alias("_pub_t"),
-        F.try_variant_get(v, "$[0].publishedAt", "bigint").alias("_pub_l"),
-        F.try_variant_get(v, "$[0].publishedAt", "string").alias("_pub_s"),
-    )
+    # The mark must be the second item and the last, or else text follows the payload.
+    whole = (F.try_variant_get(v, "$[1]", "string") == _END_MARK) & F.try_variant_get(v, "$[2]", "variant").isNull()
+    typed = parsed.select(
+        *cols, "_v", F.coalesce(whole, F.lit(False)).alias("_whole"),
+        *[_field_type(v, field).alias(t) for field, t in (("name", "_name_t"), ("balance", "_bal_t"), ("publishedAt", "_pub_t"))])
     name_t, bal_t, pub_t = F.col("_name_t"), F.col("_bal_t"), F.col("_pub_t")
+
+    def read(field: str, kind: str, when: Column) -> Column:
+        """A field of this type, read only where it has it."""
+        return F.when(when, F.try_variant_get(v, f"$[0].{field}", kind))
+
+    extracted = typed.select(
+        *cols, "_name_t", "_bal_t", "_pub_t",
+        (F.col(value).isNull() | (F.col("_whole") & F.is_variant_null(F.try_variant_get(v, "$[0]", "variant")))).alias("_is_null"),
+        (F.col("_whole") & F.col(value).rlike(_OPENS_OBJECT)).alias("_is_object"),
+        read("name", "string", name_t == "STRING").alias("_name_s"),
+        read("balance", "bigint", bal_t.isin(*_INT_TYPES)).alias("_bal_l"),
+        read("balance", "decimal(38,9)", ~bal_t.isin(*_INT_TYPES)).alias("_bal_dec"),
+        read("balance", "string", bal_t == "STRING").alias("_bal_s"),
+        read("publishedAt", "bigint", pub_t.isin(*_INT_TYPES)).alias("_pub_l"),
+        read("publishedAt", "string", pub_t == "STRING").alias("_pub_s"),
+    )
     bal_dec = F.col("_bal_dec")
 
     name_ok = name_t.isNull() | name_t.isin("STRING", "VOID")
-    name = F.when(name_t == "STRING", F.col("_name_s"))
+    name = F.col("_name_s")
 
     bal_absent = bal_t.isNull() | (bal_t == "VOID")
     bal_numeric = bal_t.isin(*_INT_TYPES, "DOUBLE", "FLOAT") | bal_t.startswith("DECIMAL")
     bal_ok = bal_absent | bal_numeric | ((bal_t == "STRING") & F.col("_bal_s").rlike(_QUOTED_INTEGER))
     # Integer part (truncation toward zero) of the amount.
-    bal_int = F.when(bal_dec >= 0, F.floor(bal_dec)).otherwise(F.ceil(bal_dec))
+    bal_int = F.coalesce("_bal_l", F.when(bal_dec >= 0, F.floor(bal_dec)).otherwise(F.ceil(bal_dec)).try_cast("bigint"))
     in_range = bal_absent | (bal_int.isNotNull() & bal_int.between(_INT32_MIN, _INT32_MAX))
     balance = F.when(bal_absent, F.lit(0)).otherwise(bal_int).try_cast("int")
 
-    pub_ms = F.when(pub_t.isin(*_INT_TYPES), F.col("_pub_l"))
-    pub_text = F.when(pub_t == "STRING", F.col("_pub_s"))
+    pub_ms, pub_text = F.col("_pub_l"), F.col("_pub_s")
     pub_from_text = F.when(pub_text.rlike(_ISO_WITH_ZONE), F.try_to_timestamp(pub_text))
     pub_ms_ok = pub_ms.isNotNull() & (F.abs(pub_ms) <= _MAX_EPOCH_MS)
     pub_ok = (pub_t.isNull() | (pub_t == "VOID") | pub_ms_ok
