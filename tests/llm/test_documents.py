@@ -190,6 +190,46 @@ def test_licences_follow_the_order_of_sentences(spark):
     assert {r.doc_id: r.licences for r in found} == {1: ["MIT"], 2: ["BSD-2-Clause"], 3: [], 4: ["BSD-3-Clause"]}
 
 
+# Notices as they are published, wrapped and behind comment marks.
+NOTICES = {
+    "Apache-2.0": """/*
+ * Licensed under the Apache License, Version 2.0 (the "License");
+ * you may not use this file except in compliance with the License.
+ * You may obtain a copy of the License at
+ *
+ *     http://www.apache.org/licenses/LICENSE-2.0
+ *
+ * Unless required by applicable law or agreed to in writing, software
+ * distributed under the License is distributed on an "AS IS" BASIS,
+ * WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+ */""",
+    "GPL-3.0": """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.""",
+    "GPL-2.0": """This program is free software; you can redistribute it and/or
+modify it under the terms of the GNU General Public License
+as published by the Free Software Foundation; either version 2
+of the License, or (at your option) any later version.""",
+    "LGPL-2.1": """// This library is free software; you can redistribute it and/or
+// modify it under the terms of the GNU Lesser General Public
+// License as published by the Free Software Foundation; either
+// version 2.1 of the License, or (at your option) any later version.""",
+    "MPL-2.0": """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */""",
+    "MIT": "Some words\nThis project is licensed under the MIT License.",
+    "AGPL-3.0": "// SPDX-License-Identifier: AGPL-3.0-or-later\nint main;",
+}
+
+
+def test_published_notices_are_recognised(spark):
+    rows = [(name, text) for name, text in NOTICES.items()] + [("none", "A licence to print money " * 50_000), ("empty", "")]
+    found = license_sentences.licences(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert {r.doc_id: r.licences for r in found} == {name: [name] for name in NOTICES}
+    assert license_sentences.licences(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
 def test_forward_backward_equals_enumeration():
     rng = np.random.default_rng(5)
     lengths, scores, moves = np.array([4, 3, 1]), rng.normal(size=(8, 3)), np.exp(rng.normal(size=(3, 3)))
