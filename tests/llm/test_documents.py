@@ -327,3 +327,10 @@ def test_every_text_teaches_the_network(spark):
     score = lambda learned: {r.doc_id: r.score for r in recurrent_lm.likelihoods(texts, learned).where("doc_id >= 5000").collect()}
     all_, without = score(F.col("doc_id") < 5000), score(F.col("doc_id") < 1800)
     assert all_[5000] > without[5000] + 2 and all_[5000] > all_[5001] + 2
+
+
+def test_language_words_are_letters_in_full():
+    assert word_language.words_of("x² ½ ① Été-3") == ["x", "été"]
+    assert word_language.words_of("² ½ ①") == [] == word_language.words_of(None)
+    long = "".join(chr(0x4E00 + i) for i in range(300))
+    assert len(set(word_language.word_features(long))) > 500

@@ -37,7 +37,7 @@ _LETTERS = re.compile(r"[^\W\d_]+").findall
 
 def word_features(word: str) -> list[int]:
     """Hashed features of a lower-case word: itself, prefixes and suffixes to three letters, n-grams of two and three."""
-    w = f"^{word[:40]}$"
+    w = f"^{word}$"
     parts = [word, *(f"<{word[:n]}" for n in (1, 2, 3)), *(f">{word[-n:]}" for n in (1, 2, 3)),
              *(w[i:i + 2] for i in range(len(w) - 1)), *(w[i:i + 3] for i in range(len(w) - 2))]
     return [crc32(p.encode("utf-8", "replace")) % HASHES for p in parts]
@@ -113,7 +113,11 @@ class LanguageField:
 
 def words_of(text: str | None) -> list[str]:
     """The runs of letters in a text, in lower case."""
-    return _LETTERS((text or "").lower())
+    words = _LETTERS((text or "").lower())
+    if not words or "".join(words).isalpha():
+        return words
+    # Number signs such as ² or ½ count as word characters, but they are no letters.
+    return "".join(c if c.isalpha() else " " for c in " ".join(words)).split()
 
 
 def fit_field(texts: list[str], langs: list[str], passes: int = PASSES, seed: int = 0) -> LanguageField:
