@@ -33,6 +33,7 @@ CASES = [
     (joins.colour_asof_vs_final, joins_sql.COLOUR_ASOF_VS_FINAL),
     (joins.colour_balance_totals, joins_sql.COLOUR_BALANCE_TOTALS),
     (joins.balance_with_derived_colour, joins_sql.BALANCE_WITH_DERIVED_COLOUR),
+    (joins.colour_balance_by_day, joins_sql.COLOUR_BALANCE_BY_DAY),
     (joins.colour_balance_latest, joins_sql.COLOUR_BALANCE_LATEST),
     (joins.preference_changelog_quality, joins_sql.PREFERENCE_CHANGELOG_QUALITY),
     (colours.colour_lines_parsed, colours_sql.COLOUR_LINES_PARSED),
@@ -52,6 +53,7 @@ CASES = [
     (words.word_count, words_sql.WORD_COUNT),
     (words.word_count_updates, words_sql.WORD_COUNT_UPDATES),
     (words.top_100_words, words_sql.TOP_WORDS),
+    (words.trending_words, words_sql.TRENDING_WORDS),
     (words.text_input_quality, words_sql.TEXT_INPUT_QUALITY),
     (words.word_count_records, words_sql.WORD_COUNT_RECORDS),
 ]

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tidelog.functions.balance import ACCEPTED, DROPPED, ERROR_REASONS, NULL_VALUE, with_decoded_balance_change
 from tidelog.functions.encode import balance_state_json
 from tidelog.operators.running import Running, running_aggregates
-from tidelog.plans.common import BALANCE_TOPIC, epoch, floor_to_epoch_millis, moment, read
+from tidelog.plans.common import BALANCE_TOPIC, epoch, floor_to_epoch_millis, moment, read, utc_day
 from tidelog.sinks.records import write_quarantine, write_records
 from tidelog.sources.topics import LOG_ORDER, RECORD_ID, drop_copies
 
@@ -160,10 +160,6 @@ def repeated_payloads(balance_input: DataFrame) -> DataFrame:
             .where(F.col("records") >= 2))
 
 
-def _utc_day() -> Column:
-    return F.date_from_unix_date(F.floor(F.unix_seconds("ts") / 86400).cast("int"))
-
-
 def hot_accounts(balance_input: DataFrame, n: int = HOT_N) -> DataFrame:
     """Per UTC day the ``n`` accounts with most accepted changes: ``day, rank, name, changes, share`` of the day's.
 
@@ -172,7 +168,7 @@ def hot_accounts(balance_input: DataFrame, n: int = HOT_N) -> DataFrame:
     gets only ``n`` rows from each.
     """
     per_account = (drop_copies(accepted_changes(balance_input).select("partition", "offset", "ts", "name"))
-                   .groupBy(_utc_day().alias("day"), "name").agg(F.count(F.lit(1)).alias("changes")))
+                   .groupBy(utc_day().alias("day"), "name").agg(F.count(F.lit(1)).alias("changes")))
     totals = per_account.groupBy("day").agg(F.sum("changes").alias("total"))
     most_first = Window.partitionBy("day").orderBy(F.col("changes").desc(), F.col("name").asc())
     top = per_account.withColumn("rank", F.row_number().over(most_first)).where(F.col("rank") <= n)
@@ -186,7 +182,7 @@ def daily_totals(balance_input: DataFrame) -> DataFrame:
     time zone. Distinct accounts are counted in two steps (per day and
     account, then per day), so one busy day is reduced before its final row.
     """
-    day = _utc_day().alias("day")
+    day = utc_day().alias("day")
     changes = drop_copies(accepted_changes(balance_input).select("partition", "offset", "ts", "name", "balance"))
     per_account = (changes.groupBy(day, "name")
                    .agg(F.count(F.lit(1)).alias("n"), F.sum("balance").cast("long").alias("amount")))

@@ -29,6 +29,11 @@ def floor_to_epoch_millis(ts: Column) -> Column:
     return F.greatest(F.timestamp_millis(F.unix_millis(ts)), epoch())
 
 
+def utc_day(ts: str | Column = "ts") -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
 def combine_one_row_results(parts: list[DataFrame]) -> DataFrame:
     """Put several one-row aggregates side by side, without a cross join.
 

@@ -20,7 +20,7 @@ Scale notes:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidelog.functions.encode import colour_balance_json
@@ -28,9 +28,9 @@ from tidelog.operators.asof import asof_left_join
 from tidelog.operators.running import DEFAULT_BUCKET_SECONDS, Running, running_aggregates
 from tidelog.operators.tables import changelog_to_table, latest_per_key
 from tidelog.plans import balances, colours
-from tidelog.plans.common import BALANCE_TOPIC, PREFERENCE_TOPIC, combine_one_row_results, moment, read
+from tidelog.plans.common import BALANCE_TOPIC, PREFERENCE_TOPIC, combine_one_row_results, moment, read, utc_day
 from tidelog.sinks.records import write_records
-from tidelog.sources.topics import LOG_ORDER, RECORD_ID
+from tidelog.sources.topics import LOG_ORDER, RECORD_ID, drop_copies
 
 
 def snapshot(preference_changelog: DataFrame) -> DataFrame:
@@ -171,6 +171,41 @@ def balance_totals_by_colour(balance_input: DataFrame, preference_changelog: Dat
                                         F.sum("balance").cast("long").alias("total_balance"))
 
 
+def balance_by_colour_and_day(balance_input: DataFrame, preference_changelog: DataFrame) -> DataFrame:
+    """Accounts and total balance under each colour at the end of every UTC day: ``day, colour, names, total_balance``.
+
+    Days without any record in either topic have no rows. An account costs a
+    row only for days on which it changes: it then leaves its old colour with
+    its old balance and joins the new one. These moves add up per colour and
+    day, and only their sums are carried on over quiet days.
+    """
+    changes = drop_copies(balances.accepted_changes(balance_input).select(*LOG_ORDER, "name", "balance"))
+    amounts = changes.groupBy("name", utc_day().alias("day")).agg(F.sum("balance").alias("amount"))
+    entries = _changelog_steps(preference_changelog).groupBy(F.col("user").alias("name"), utc_day().alias("day")) \
+        .agg(F.max_by("entry", F.struct(*LOG_ORDER)).alias("entry"))
+    steps = amounts.unionByName(entries, allowMissingColumns=True).groupBy("name", "day") \
+        .agg(F.max("amount").alias("amount"), F.max("entry").alias("entry"))
+    scanned = running_aggregates(steps, ["name"], ["day"], [
+        Running("old_total", "sum", "amount", inclusive=False), Running("old_entry", "last", "entry", inclusive=False),
+        Running("total", "sum", "amount"), Running("new_entry", "last", "entry")], bucket=F.unix_date("day").cast("long"))
+
+    def move(entry: str, total: str, sign: int) -> Column:
+        # An account is there from its first accepted change on.
+        return F.when(F.col(total).isNotNull(), F.struct(F.col(f"{entry}.colour").alias("colour"), F.lit(sign).alias("names"),
+                                                         (F.col(total) * sign).alias("balance")))
+    moves = scanned.select("day", F.explode(F.array_compact(F.array(
+        move("old_entry", "old_total", -1), move("new_entry", "total", 1)))).alias("m")).select("day", "m.*")
+    per_day = moves.groupBy("colour", "day").agg(F.sum("names").alias("names"), F.sum("balance").alias("balance"))
+
+    days = balance_input.select(utc_day().alias("day")).union(preference_changelog.select(utc_day())).distinct()
+    last = F.lit(days.agg(F.max("day")).first()[0]).cast("date")
+    by_day = Window.partitionBy("colour").orderBy("day")
+    sums = per_day.select("colour", "day", F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), last).alias("until"),
+                          F.sum("names").over(by_day).alias("names"), F.sum("balance").over(by_day).cast("long").alias("total_balance"))
+    return (sums.where("names > 0").withColumn("day", F.explode(F.sequence("day", "until"))).join(days, "day", "left_semi")
+            .select("day", "colour", "names", "total_balance"))
+
+
 def balance_derived_colour(balance_input: DataFrame, changelog: DataFrame) -> DataFrame:
     """Balance changes joined, as of each, to a changelog as the colour job publishes it."""
     published = changelog.select(F.col("user").alias("name"), "ts", "partition", "offset", "colour")
@@ -219,6 +254,10 @@ def colour_balance_totals(spark: SparkSession, folder: str) -> DataFrame:
     return balance_totals_by_colour(read(spark, folder, BALANCE_TOPIC), read(spark, folder, PREFERENCE_TOPIC))
 
 
+def colour_balance_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return balance_by_colour_and_day(read(spark, folder, BALANCE_TOPIC), read(spark, folder, PREFERENCE_TOPIC))
+
+
 def balance_with_derived_colour(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the colour job's changelog, then join the balance changes to it."""
     return balance_derived_colour(read(spark, folder, BALANCE_TOPIC), colours.publish_changelog(spark, folder))

@@ -77,6 +77,19 @@ SELECT s.colour, count(*) AS names, sum(st.balance)::BIGINT AS total_balance
 FROM state st LEFT JOIN snapshot s ON st.name = s."user" GROUP BY s.colour
 """
 
+COLOUR_BALANCE_BY_DAY = f"""
+WITH {DECODED_BALANCE_RECORDS}, {PREFERENCES},
+days AS (
+  SELECT DISTINCT (ts AT TIME ZONE 'UTC')::DATE AS day FROM (SELECT ts FROM recs UNION ALL SELECT ts FROM pref_recs)),
+held AS (
+  SELECT day, name, sum(balance) AS balance FROM days JOIN accepted ON (ts AT TIME ZONE 'UTC')::DATE <= day GROUP BY day, name),
+coloured AS (
+  SELECT day, "key" AS name, arg_max({{'v': value}}, (ts, partition, "offset")).v AS colour
+  FROM days JOIN pref_recs ON (ts AT TIME ZONE 'UTC')::DATE <= day WHERE "key" IS NOT NULL GROUP BY day, "key")
+SELECT day, colour, count(*) AS names, sum(balance)::BIGINT AS total_balance
+FROM held LEFT JOIN coloured USING (day, name) GROUP BY day, colour
+"""
+
 BALANCE_WITH_DERIVED_COLOUR = f"""
 WITH {DECODED_BALANCE_RECORDS}, {LINES},
 table_log AS (SELECT "user" AS name, ts, partition, "offset", colour FROM lines),

@@ -24,7 +24,7 @@ from tidelog.functions.encode import decimal_text
 from tidelog.functions.text import is_wordless
 from tidelog.functions.text import words as split_words
 from tidelog.operators.running import Running, running_aggregates
-from tidelog.plans.common import TEXT_TOPIC, combine_one_row_results, read
+from tidelog.plans.common import TEXT_TOPIC, combine_one_row_results, read, utc_day
 from tidelog.sinks.records import write_records
 from tidelog.sources.topics import RECORD_ID, drop_copies, repeated_records
 
@@ -53,16 +53,16 @@ def tokens(text_input: DataFrame, with_time: bool = True) -> DataFrame:
             .withColumn("pos", F.col("pos").cast("int")))
 
 
-def with_copies(text_input: DataFrame) -> DataFrame:
-    """Every row's ``value`` and how many ``copies`` of its record there are.
+def with_copies(text_input: DataFrame, *more: str) -> DataFrame:
+    """Every row's ``value``, ``more`` columns, and how many ``copies`` of its record there are.
 
     The few repeated ids are written out first. Spark then knows their size
     when it plans the join, and leaves the lines where they are as long as the
     ids are small enough to broadcast.
     """
     repeated = write_records(text_input.sparkSession, repeated_records(text_input), "repeated-lines")
-    return (text_input.select(*RECORD_ID, "value").join(repeated, RECORD_ID, "left")
-            .select("value", F.coalesce("copies", F.lit(1)).alias("copies")))
+    return (text_input.select(*RECORD_ID, "value", *more).join(repeated, RECORD_ID, "left")
+            .select("value", *more, F.coalesce("copies", F.lit(1)).alias("copies")))
 
 
 def counts(text_input: DataFrame) -> DataFrame:
@@ -70,11 +70,11 @@ def counts(text_input: DataFrame) -> DataFrame:
     return _word_counts(with_copies(text_input))
 
 
-def _word_counts(lines: DataFrame) -> DataFrame:
+def _word_counts(lines: DataFrame, *by: str) -> DataFrame:
     # The copies of a record are equal, so their words divide evenly by their number.
-    per_copies = (lines.select("copies", F.explode(split_words(F.col("value"))).alias("word"))
-                  .groupBy("word", "copies").agg(F.count(F.lit(1)).alias("n")))
-    return per_copies.groupBy("word").agg(F.sum(F.expr("n div copies")).alias("count"))
+    per_copies = (lines.select("copies", *by, F.explode(split_words(F.col("value"))).alias("word"))
+                  .groupBy(*by, "word", "copies").agg(F.count(F.lit(1)).alias("n")))
+    return per_copies.groupBy(*by, "word").agg(F.sum(F.expr("n div copies")).alias("count"))
 
 
 def count_updates(text_input: DataFrame) -> DataFrame:
@@ -94,6 +94,26 @@ def top_words(text_input: DataFrame, n: int = TOP_N) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "word", "count")
 
 
+def trending(text_input: DataFrame, n: int = TOP_N) -> DataFrame:
+    """Per UTC day the ``n`` words whose use rose most since the day before: ``day, rank, word, count, rise``.
+
+    A word not used the day before rises by its whole count. The first day has
+    nothing before it and no rows. Lines become counts per day and word in the
+    tasks that read them; each task then ranks its own words first.
+    """
+    dated = text_input.withColumn("day", utc_day())
+    by_day = Window.partitionBy("word").orderBy("day")
+    before = F.when(F.lag("day").over(by_day) == F.date_sub("day", 1), F.lag("count").over(by_day))
+    rises = (_word_counts(with_copies(dated, "day"), "day")
+             .withColumn("rise", F.col("count") - F.coalesce(before, F.lit(0))).where("rise > 0"))
+    # A row per day of the feed, so one small window finds the first.
+    later = (dated.select("day").distinct().withColumn("first", F.min("day").over(Window.partitionBy(F.lit(0))))
+             .where("day > first").select("day"))
+    most_first = Window.partitionBy("day").orderBy(F.col("rise").desc(), F.col("word").asc())
+    return (rises.join(later, "day", "left_semi").withColumn("rank", F.row_number().over(most_first))
+            .where(F.col("rank") <= n).select("day", "rank", "word", "count", "rise"))
+
+
 def input_quality(text_input: DataFrame) -> DataFrame:
     """One-row profile: rows, records, null, empty and wordless values, words, distinct words."""
     lines = with_copies(text_input)
@@ -173,6 +193,10 @@ def top_100_words(spark: SparkSession, folder: str) -> DataFrame:
     return top_words(read(spark, folder, TEXT_TOPIC))
 
 
+def trending_words(spark: SparkSession, folder: str) -> DataFrame:
+    return trending(read(spark, folder, TEXT_TOPIC))
+
+
 def text_input_quality(spark: SparkSession, folder: str) -> DataFrame:
     return input_quality(read(spark, folder, TEXT_TOPIC))
 

@@ -49,6 +49,18 @@ SELECT (row_number() OVER (ORDER BY "count" DESC, encode(word) ASC))::INTEGER AS
 FROM wc ORDER BY "count" DESC, encode(word) ASC LIMIT 100
 """
 
+TRENDING_WORDS = f"""
+WITH {TOKENS},
+daily AS (SELECT (ts AT TIME ZONE 'UTC')::DATE AS day, word, count(*) AS "count" FROM tokens GROUP BY ALL),
+rises AS (
+  SELECT d.day, d.word, d."count", d."count" - coalesce(p."count", 0) AS rise
+  FROM daily d LEFT JOIN daily p ON p.word = d.word AND p.day = d.day - 1),
+ranked AS (
+  SELECT day, (row_number() OVER (PARTITION BY day ORDER BY rise DESC, encode(word)))::INTEGER AS "rank", word, "count", rise
+  FROM rises WHERE rise > 0 AND day > (SELECT min((ts AT TIME ZONE 'UTC')::DATE) FROM recs))
+SELECT * FROM ranked WHERE "rank" <= 100
+"""
+
 TEXT_INPUT_QUALITY = f"""
 WITH {TOKENS}
 SELECT (SELECT count(*) FROM text_input) AS "rows",
