@@ -11,7 +11,7 @@ from tidelog.plans import balances, joins, words
 from tidelog.session import new_work_dir
 from tidelog.sinks.batch_store import BatchStore
 from tidelog.sources.topics import TOPIC_SCHEMA, read_topic, topic_path
-from tidelog.streaming import batches, jobs
+from tidelog.streaming import batches, corrections, jobs
 from tidelog.testing import diff_rows, spark_rows
 
 BALANCE = ["partition", "offset", "name", "balance", "latest_change_time", "count"]
@@ -101,12 +101,45 @@ def test_a_hot_account_is_spread_over_tasks(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = spark.range(3000).select(F.lit("ann").alias("name"), F.timestamp_seconds(F.col("id") * 60).alias("ts"), F.lit(0).alias("partition"),
                                     F.col("id").alias("offset"), F.lit(1).alias("balance"), F.timestamp_seconds(F.lit(1)).alias("published_at"))
-    scanned = jobs.running_aggregates(rows, ["name"], ["ts", "partition", "offset"], jobs._BALANCE, earlier=jobs.balance_totals(rows))
+    scanned = jobs.running_aggregates(rows, ["name"], ["ts", "partition", "offset"], jobs.BALANCE_TOTALS, earlier=jobs.balance_totals(rows))
     parts = scanned.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.min("balance_sum").alias("least")).collect()
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert len(parts) > 4 and max(r.n for r in parts) < 1500 and min(r.least for r in parts) == 3001
 
 
+def test_late_changes_restate_later_ones(spark, data_dir, run):
+    """The amounts 10, 20 and 40: what comes late is put in its place, over several batches."""
+    root = new_work_dir(spark, "corrections")
+
+    def land(*rows):
+        spark.createDataFrame(list(rows), TOPIC_SCHEMA).write.mode("append").parquet(f"{root}/landing")
+        corrections.start_corrected_balances(spark, f"{root}/landing", f"{root}/out", f"{root}/checkpoint").awaitTermination()
+        return BatchStore(spark, f"{root}/out").last_batch()
+
+    def found(after):
+        rows = corrections.corrections(spark, f"{root}/out", after).collect()
+        return sorted((r.name, r.offset, r.old_balance, r.old_count, r.balance, r["count"]) for r in rows)
+
+    first = land(change(2, 2, amount=20), change(5, 5, "bob", 1))
+    assert found(-1) == [("ann", 2, None, None, 20, 1), ("bob", 5, None, None, 1, 1)]
+    second = land(change(1, 1, amount=10), change(2, 2, amount=20), change(6, 6, "bob", 2))
+    assert found(first) == [("ann", 1, None, None, 10, 1), ("ann", 2, 20, 1, 30, 2), ("bob", 6, None, None, 3, 2)]
+    land(change(0, 0, amount=40), change(3, 3, amount=1))
+    assert found(second) == [("ann", 0, None, None, 40, 1), ("ann", 1, 10, 1, 50, 2), ("ann", 2, 30, 2, 70, 3), ("ann", 3, None, None, 71, 4)]
+    assert found(first)[2] == ("ann", 2, 20, 1, 70, 3)
+    store = run(corrections.start_corrected_balances, "balance_input", max_files=1)
+    assert same(store.current("updates", ["name", "partition", "offset"]), balances.balance_updates, spark, data_dir)
+
+
+def test_saved_days_take_in_late_changes(spark):
+    root, day = new_work_dir(spark, "days"), 86400
+    for rows in ([change(2, day, amount=20), change(3, 3 * day)], [change(1, 1, amount=10), change(4, 3 * day + 5, amount=5), change(5, day, "bob")]):
+        spark.createDataFrame(rows, TOPIC_SCHEMA).write.mode("append").parquet(f"{root}/landing")
+        jobs.start_balances(spark, f"{root}/landing", f"{root}/out", f"{root}/checkpoint", by_day=True).awaitTermination()
+    found = sorted((r.name, r.day.day, r.old_balance, r.balance, r["count"]) for r in jobs.state_changes(spark, f"{root}/out").collect())
+    assert found == [("ann", 1, None, 10, 1), ("ann", 2, 10, 30, 2), ("ann", 4, 30, 36, 4), ("bob", 2, None, 1, 1)]
+
+
 def test_balances_wait_for_colours(spark):
     """A balance takes the colour of its time, though the colour topic lags behind."""
     root = new_work_dir(spark, "waiting")

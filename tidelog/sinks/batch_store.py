@@ -74,10 +74,19 @@ class BatchStore:
         newer = [r for r in commits if r.base_of is None and (base is None or r.batch_id > base.batch_id)]
         return [f"{r.folder}/{table}" for r in ([base] if base else []) + newer]
 
+    def last_batch(self) -> int | None:
+        """The number of the newest complete batch; None before the first."""
+        return max((r.batch_id for r in self._commits() if r.base_of is None), default=None)
+
+    def versions(self, table: str) -> DataFrame | None:
+        """All rows that batches appended to a table, with their batch's number; None before the first batch."""
+        folders = self.folders(table)
+        return self.spark.read.parquet(*folders) if folders else None
+
     def read(self, table: str) -> DataFrame | None:
         """All rows that batches appended to a table; None before the first batch."""
-        folders = self.folders(table)
-        return self.spark.read.parquet(*folders).drop(BATCH) if folders else None
+        rows = self.versions(table)
+        return None if rows is None else rows.drop(BATCH)
 
     def last(self, table: str) -> DataFrame | None:
         """The rows that the newest batch wrote to a table; None before the first batch."""

@@ -36,7 +36,7 @@ from tidelog.operators.fold import fold_onwards, last_states
 from tidelog.operators.regroup import regroup_deltas
 from tidelog.operators.running import Running, running_aggregates, running_totals
 from tidelog.plans.balances import decode_records
-from tidelog.plans.common import epoch, floor_to_epoch_millis
+from tidelog.plans.common import epoch, floor_to_epoch_millis, utc_day
 from tidelog.sinks.batch_store import DELETED, BatchStore
 from tidelog.sources.topics import LOG_ORDER, RECORD_ID, TOPIC_SCHEMA, drop_copies, read_topic_stream
 from tidelog.streaming.batches import SIDE, MicroBatch, follow, start
@@ -122,41 +122,72 @@ def start_word_count_updates(spark: SparkSession, source: str | DataFrame, out_d
 
 # balance ----------------------------------------------------------------------------------
 
-_BALANCE = [Running("balance_sum", "sum", "balance"), Running("latest", "max", "published_at"), Running("count", "count", "balance")]
+BALANCE_TOTALS = [Running("balance_sum", "sum", "balance"), Running("latest", "max", "published_at"), Running("count", "count", "balance")]
 
 
 def balance_totals(changes: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """Saved state of the accounts in ``changes`` (each accepted change once), from which the balance job can go on."""
-    return running_totals(changes, ["name"], LOG_ORDER, _BALANCE, earlier)
+    return running_totals(changes, ["name"], LOG_ORDER, BALANCE_TOTALS, earlier)
 
 
 def balance_states(totals: DataFrame) -> DataFrame:
     """``name, balance, latest_change_time, count`` from running or saved totals."""
-    return totals.select(*[c for c in totals.columns if c in LOG_ORDER], "name", F.col("balance_sum").cast("long").alias("balance"),
+    return totals.select(*[c for c in totals.columns if c in (*LOG_ORDER, "day", "old_balance")], "name", F.col("balance_sum").cast("long").alias("balance"),
                          floor_to_epoch_millis(F.coalesce("latest", epoch())).alias("latest_change_time"), "count")
 
 
+def decoded_changes(batch: MicroBatch) -> tuple[DataFrame, DataFrame]:
+    """A micro-batch's accepted balance changes, and its records that cannot be applied with their reason; each once."""
+    is_error = F.col("status").isin(*ERROR_REASONS)
+    decoded = batch.unread(decode_records(batch.records)).withColumn("value", F.when(is_error, F.col("value")))
+    rows = batch.staged("decoded", decoded.where(is_error | (F.col("status") == ACCEPTED)).distinct())
+    return (rows.where(F.col("status") == ACCEPTED).select(*LOG_ORDER, "name", "balance", "published_at"),
+            rows.where(is_error).select(*LOG_ORDER, "value", F.col("status").alias("reason")))
+
+
+def _day_totals(changes: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """What each UTC day added to each account, for the days in ``changes``."""
+    dated = changes.withColumn("day", utc_day())
+    if earlier is not None:
+        earlier = earlier.join(dated.select("day").distinct(), "day", "left_semi")
+    return running_totals(dated, ["day", "name"], LOG_ORDER, BALANCE_TOTALS, earlier)
+
+
+def state_changes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """What changed from day to day in the saved states of a balance stream that runs with ``by_day``.
+
+    One row per UTC day and account that changed on it: ``day, name, old_balance``
+    (null for a new account) and the state at the day's end, ``balance,
+    latest_change_time, count``. Changes that came late stand on their own day.
+    """
+    days = BatchStore(spark, out_dir).current("days", ["day", "name"]).select(
+        "day", "name", *[F.col(a.name).alias(f"day_{a.name}") for a in BALANCE_TOTALS])
+    onwards = [Running(a.name, "sum" if a.kind == "count" else a.kind, f"day_{a.name}") for a in BALANCE_TOTALS]
+    ends = running_aggregates(days, ["name"], ["day"], [*onwards, Running("old_balance", "sum", "day_balance_sum", inclusive=False)],
+                              bucket=F.unix_date("day").cast("long"))
+    return balance_states(ends).select("day", "name", "old_balance", "balance", "latest_change_time", "count")
+
+
 def start_balances(spark: SparkSession, source: str | DataFrame, out_dir: str, checkpoint: str, max_files: int | None = None,
-                   **options) -> StreamingQuery:
+                   by_day: bool = False, **options) -> StreamingQuery:
     """Follow every account's balance.
 
     ``updates`` is the balance output topic: the account's state after each
     accepted change as JSON, and as columns. ``states`` holds the totals per
     account, ``quarantine`` the records that cannot be applied with their reason.
+    With ``by_day`` the totals are also saved for each day; see :func:`state_changes`.
     """
     def step(batch: MicroBatch) -> dict[str, DataFrame]:
-        is_error = F.col("status").isin(*ERROR_REASONS)
-        decoded = batch.unread(decode_records(batch.records)).withColumn("value", F.when(is_error, F.col("value")))
-        rows = batch.staged("decoded", decoded.where(is_error | (F.col("status") == ACCEPTED)).distinct())
-        changes = rows.where(F.col("status") == ACCEPTED).select(*LOG_ORDER, "name", "balance", "published_at")
+        changes, quarantine = decoded_changes(batch)
         earlier = batch.saved("states", "name")
-        states = balance_states(running_aggregates(changes, ["name"], LOG_ORDER, _BALANCE, earlier=earlier))
+        states = balance_states(running_aggregates(changes, ["name"], LOG_ORDER, BALANCE_TOTALS, earlier=earlier))
         value = balance_state_json(F.col("name"), F.col("balance"), F.col("latest_change_time"), F.col("count"))
         updates = states.select(*LOG_ORDER, F.col("name").alias("key"), value.alias("value"), "balance", "latest_change_time", "count")
+        days = {"days": _day_totals(changes, batch.saved("days", "day", "name"))} if by_day else {}
         return {"updates": updates.unionByName(_heartbeat(batch), allowMissingColumns=True),
-                "states": balance_totals(changes, earlier),
-                "quarantine": rows.where(is_error).select(*LOG_ORDER, "value", F.col("status").alias("reason"))}
-    return start(topic_stream(spark, source, max_files), step, out_dir, checkpoint, "balances", {"states": ["name"]}, **options)
+                "states": balance_totals(changes, earlier), "quarantine": quarantine, **days}
+    keyed = {"states": ["name"], **({"days": ["day", "name"]} if by_day else {})}
+    return start(topic_stream(spark, source, max_files), step, out_dir, checkpoint, "balances", keyed, **options)
 
 
 def hand_over(spark: SparkSession, changes: DataFrame, out_dir: str) -> None:
@@ -169,7 +200,7 @@ def hand_over(spark: SparkSession, changes: DataFrame, out_dir: str) -> None:
         empty = {"updates": "partition int, offset long, ts timestamp, key string, value string, balance long, latest_change_time timestamp, count long",
                  "quarantine": "partition int, offset long, ts timestamp, value string, reason string",
                  "read_offsets": "side int, partition int, block long, bits binary"}
-        store.write(-1, {"states": balance_totals(changes), **{name: spark.createDataFrame([], schema) for name, schema in empty.items()}})
+        store.write(-1, {"states": balance_totals(changes), "days": _day_totals(changes), **{name: spark.createDataFrame([], schema) for name, schema in empty.items()}})
 
 
 def start_fold(spark: SparkSession, source: str | DataFrame, prepare: Callable[[DataFrame], DataFrame], key: str, state: T.StructType,
