@@ -181,6 +181,43 @@ def test_every_secret_of_a_word_is_masked(spark):
     assert [masked[i] for i in range(len(forms))] == [PROSE + t for t in forms.values()]
 
 
+def test_placeholders_are_no_secrets(spark):
+    # Credentials made up for the test.
+    key = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b"
+    false = ["password: required", "token: example", 'api_key = "YOUR_API_KEY_HERE"', "secret=changeme", "token: xxxxxxxxxxxxxxxx"]
+    rows = [(i, f"{PROSE} {t} {PROSE}") for i, t in enumerate(false)] + \
+        [(100 + i, f'{PROSE} token = "{key[i:] + key[:i]}" {PROSE}') for i in range(30)] + \
+        [(200 + i, f"{PROSE} {4111111111111111 + 7 * i} {PROSE}") for i in range(30)]
+    for some in (rows, rows[:35]):  # with and without findings that are no credentials by their place
+        table = spark.createDataFrame(some, "doc_id long, text string")
+        masked = {r.doc_id: r.text for r in secret_forest.redact(table).collect()}
+        assert {i for i, t in some if masked[i] != t} == set(range(100, 130))
+
+
+def test_stages_take_columns_of_any_name(spark):
+    # Credentials made up for the test.
+    key = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b"
+    names = ["doc_id", "text", "source", "_id", "_row", "_score", "_copies", "_values", "row", "number", "copies", "key", "a.b"]
+    rows = [(i if i % 3 else None, f'{PROSE} {i * 7919} token = "{key[i:] + key[:i]}"', "s", *[f"{n}{i}" for n in names[3:]]) for i in range(30)]
+    table = spark.createDataFrame(rows + rows[:2], ", ".join(f"`{n}` {'long' if n == 'doc_id' else 'string'}" for n in names))
+    labels = spark.createDataFrame([(1, 1)], "doc_id long, quality int")
+    others = {r[3:] for r in rows}
+    for stage in (secret_forest.redact, order_sampling.mixed, lambda t: simhash_trees.keep_first(t, 4, 0), lambda t: quality_ranking.keep_good(t, labels)):
+        found = stage(table)
+        assert found.columns == names and {tuple(r)[3:] for r in found.collect()} <= others
+    assert "[SECRET]" in secret_forest.redact(table).first().text
+
+
+def test_mixed_rows_without_ids_reach_their_target(spark):
+    rows = [(None, f"word{i} " * (i % 40 + 1), "ab"[i % 3 == 0]) for i in range(300)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    targets = {r.source: r.target for r in order_sampling.mix(table).collect()}
+    taken = {"a": 0, "b": 0}
+    for r in order_sampling.mixed(table).collect():
+        taken[r.source] += len(r.text.split())
+    assert all(abs(taken[s] - targets[s]) <= 40 for s in taken)
+
+
 def test_licences_follow_the_order_of_sentences(spark):
     s = license_sentences.SENTENCES
     bsd = [s["bsd-grant"], s["bsd-source"], s["bsd-binary"]]

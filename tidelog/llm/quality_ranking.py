@@ -132,9 +132,13 @@ def quality_score(ranking: Ranking, text: Column) -> Column:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents whose learned score is at least ``ACCEPT``, with their columns."""
+    """The documents whose learned score is at least ``ACCEPT``, with their columns.
+
+    Null texts count as empty. Rows are judged by their text alone, so repeated
+    rows stay or go together.
+    """
     ranking = train(docs, labels)
-    return docs.withColumn("_score", quality_score(ranking, F.col("text"))).filter(F.col("_score") >= ACCEPT).drop("_score")
+    return docs.filter(quality_score(ranking, F.col("text")) >= ACCEPT)
 
 
 def training_labels(spark: SparkSession, folder: str) -> DataFrame:

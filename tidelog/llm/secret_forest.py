@@ -4,9 +4,10 @@ Candidates are values of any length that are assigned to a credential's name,
 and long runs of letters and digits. A forest judges each by its
 length, its changes between kinds of characters, how much of it common words
 cover, whether it looks like part of a path, and the words next to it. It is
-trained on labelled findings; without any, findings label themselves by
-whether they are assigned to a name such as ``token`` or ``password``, or carry
-an issuer's prefix. All work is done by Spark's own functions and its machine-learning library.
+trained on labelled findings. Without any, findings label themselves by what is
+assigned to names such as ``token`` or ``password`` and by issuers' prefixes; and
+for each true finding the forest also sees the same place holding a placeholder,
+so that it learns to drop ``password: required``. All work is done by Spark's own functions and its machine-learning library.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.llm.common import read_documents, written
@@ -36,7 +37,16 @@ ISSUED = r"^(eyJ[\w-]+\.eyJ[\w-]+\.[\w-]*|(AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[0-9
 # Common parts of names and prose; a value made of them is no random secret.
 DICTIONARY = ("the", "and", "ing", "ion", "ent", "for", "with", "that", "data", "file", "image", "index", "user", "name",
               "test", "example", "sample", "version", "http", "www", "page", "item", "list", "table", "order", "event",
-              "report", "config", "default", "value", "number", "time", "date", "code", "class", "node")
+              "report", "config", "default", "value", "number", "time", "date", "code", "class", "node",
+              "required", "optional", "placeholder", "password", "passwd", "secret", "token", "credential", "private",
+              "access", "change", "insert", "enter", "your", "here", "string", "dummy", "hidden", "redacted", "api", "key", "my", "me")
+
+# What stands in place of a secret in manuals and templates. Repeated signs, as in xxxx, do too.
+PLACEHOLDERS = ("required", "example", "changeme", "YOUR_API_KEY_HERE", "your-token", "xxxxxxxxxxxx", "placeholder", "optional",
+                "string", "<your-password>", "********", "my_secret_key", "test", "insert-your-access-token-here")
+_WORDLIKE = "(?i)" + "|".join(sorted(DICTIONARY, key=len, reverse=True)) + r"|(.)\1{2,}|[-_.<>]"
+# From this share of common words on, an assigned value is taken for a placeholder.
+WORDLIKE_FROM = 0.75
 
 # The end of a credential's name, and the sign that assigns a value. Their length is bounded, as they are looked for
 # behind a position. Quotes may be escaped.
@@ -62,6 +72,17 @@ FEATURES = ("length", "digits", "capitals", "switches", "case_switches", "vowels
             "assigned", "named")
 
 
+def value_features(value: Column) -> dict[str, Column]:
+    """The features that depend on a finding's value alone."""
+    size = F.length(value)
+    share = lambda pattern: F.regexp_count(value, F.lit(pattern)) / size
+    return {
+        "length": size, "digits": share("[0-9]"), "capitals": share("[A-Z]"),
+        "switches": share("[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])"), "case_switches": share("[a-z](?=[A-Z])|[A-Z](?=[a-z])"),
+        "vowels": share("[aeiouAEIOU]"), "covered": 1 - F.length(F.regexp_replace(value, _WORDLIKE, "")) / size,
+        "hex": value.rlike("^[0-9a-fA-F]+$")}
+
+
 def candidates(docs: DataFrame) -> DataFrame:
     """One row per candidate: doc_id, position (its word's, from 0), value and the forest's features.
 
@@ -94,24 +115,29 @@ def candidates(docs: DataFrame) -> DataFrame:
         let(parts(2), lambda values: let(parts(1), lambda gaps: matches(values, gaps))).alias("matches")) \
         .select("doc_id", "position", "before", "in_path", "in_host", F.explode("matches").alias("x")) \
         .select("doc_id", "position", "before", "in_path", "in_host", "x.*")
-    size = F.length("value")
-    share = lambda pattern: F.regexp_count("value", F.lit(pattern)) / size
     # The name may stand before the value in the same word, as in name=value; other fields of the word do not count.
     gap = F.regexp_replace("gap", "^.*[,;&{}]", "")
     lead = F.when(F.col("at") == 0, F.concat_ws(" ", "before", gap)).otherwise(gap)
     features = {
-        "length": size, "digits": share("[0-9]"), "capitals": share("[A-Z]"),
-        "switches": share("[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])"), "case_switches": share("[a-z](?=[A-Z])|[A-Z](?=[a-z])"),
-        "vowels": share("[aeiouAEIOU]"), "covered": 1 - F.length(F.regexp_replace("value", "(?i)" + "|".join(DICTIONARY), "")) / size,
-        "hex": F.col("value").rlike("^[0-9a-fA-F]+$"), "slashes": F.col("in_path"), "dots": F.col("in_host"),
+        **value_features(F.col("value")), "slashes": F.col("in_path"), "dots": F.col("in_host"),
         "assigned": lead.rlike(r"""[=:]>?[\\"'` ]*$"""), "named": lead.rlike(CREDENTIAL)}
     return found.select("doc_id", "position", "value", *[features[f].cast("double").alias(f) for f in FEATURES])
 
 
 def self_labelled(found: DataFrame) -> DataFrame:
-    """Findings with a ``label``: 1 if assigned to a credential's name or marked by an issuer, 0 if neither assigned nor named."""
-    label = F.when((F.col("assigned") > 0) & (F.col("named") > 0) | F.col("value").rlike(ISSUED), 1.0).when(F.col("assigned") + F.col("named") == 0, 0.0)
-    return found.withColumn("label", label).filter("label is not null")
+    """Findings with a ``label``: 1 if an issuer marked the value or it is assigned to a credential's name, 0 if neither.
+
+    Values made of common words are 0 wherever they stand. Each finding with
+    label 1 that is assigned adds one with label 0: the same place, but with a
+    placeholder as its value.
+    """
+    assigned = (F.col("assigned") > 0) & (F.col("named") > 0)
+    label = F.when(F.col("value").rlike(ISSUED), 1.0).when(F.col("covered") >= WORDLIKE_FROM, 0.0) \
+        .when(assigned, 1.0).when(F.col("assigned") + F.col("named") == 0, 0.0)
+    labelled = found.withColumn("label", label).filter("label is not null")
+    stand_in = F.element_at(F.array(*map(F.lit, PLACEHOLDERS)), (F.pmod(F.xxhash64("value"), F.lit(len(PLACEHOLDERS))) + 1).cast("int"))
+    templates = labelled.filter((F.col("label") == 1) & assigned).withColumn("value", stand_in).withColumn("label", F.lit(0.0))
+    return labelled.unionByName(templates.withColumns({f: c.cast("double") for f, c in value_features(F.col("value")).items()}))
 
 
 def train(findings: DataFrame, sample_size: int = SAMPLE_SIZE) -> PipelineModel | None:
@@ -131,11 +157,11 @@ def secrets(docs: DataFrame, findings: DataFrame | None = None) -> DataFrame:
 
     ``findings`` are labelled rows as :func:`candidates` gives them. Where both
     labels do not occur, a candidate is a secret if it is assigned to the name
-    of a credential. Null and empty texts have no candidates.
+    of a credential and not made of common words. Null and empty texts have no candidates.
     """
     found = written(candidates(docs), "secret-candidates")
     model = train(self_labelled(found) if findings is None else findings)
-    judged = found.withColumn("probability", F.col("assigned") * F.col("named")) if model is None else \
+    judged = found.withColumn("probability", F.when(F.col("covered") < WORDLIKE_FROM, F.col("assigned") * F.col("named")).otherwise(0.0)) if model is None else \
         model.transform(found) \
         .withColumn("chance", vector_to_array("probability")[1]).drop("probability").withColumnRenamed("chance", "probability")
     return judged.select("doc_id", "position", "value", "probability", (F.col("probability") >= SECRET_FROM).alias("secret"))
@@ -150,17 +176,19 @@ def redact(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
     """
     row = F.xxhash64("doc_id", "text")
     found = secrets(docs.select(row.alias("doc_id"), "text")).filter("secret") \
-        .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("value").alias("_values"))
+        .groupBy(F.col("doc_id").alias("row_id")).agg(F.collect_set("value").alias("values"))
     # Longer values first, as one may hold another.
-    by_size = F.reverse(F.sort_array(F.transform("_values", lambda v: F.struct(F.length(v).alias("n"), v.alias("v")))))
+    by_size = F.reverse(F.sort_array(F.transform("values", lambda v: F.struct(F.length(v).alias("n"), v.alias("v")))))
     anywhere = lambda v: (F.length(v) >= SHORTEST) & v.rlike("[0-9]")
     quoted = lambda v: F.concat(F.lit(rf"({_NAME}{_QUOTES}\s*[:=]{{1,2}}>?\s*{_QUOTES})\Q"), F.replace(v, F.lit(r"\E"), F.lit(r"\E\\E\Q")),
                                 F.lit(rf"\E(?=[{_ENDS}]|$)"))
     shown = "$1" + mask.replace("\\", r"\\").replace("$", r"\$")
     clean = F.aggregate(by_size, F.col("text"), lambda t, s: F.when(anywhere(s["v"]), F.replace(t, s["v"], F.lit(mask)))
                         .otherwise(F.regexp_replace(t, quoted(s["v"]), F.lit(shown))))
-    return docs.join(found, row == F.col("_id"), "left") \
-        .withColumn("text", F.when(F.col("_values").isNull(), F.col("text")).otherwise(clean)).select(docs.columns)
+    # The row travels as one value, so its columns may have any names.
+    rows = docs.select(F.struct("*").alias("row"), row.alias("row_id"), "text")
+    return rows.join(found, "row_id", "left").select(F.col("row").withField(
+        "text", F.when(F.col("values").isNull(), F.col("text")).otherwise(clean)).alias("row")).select("row.*")
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

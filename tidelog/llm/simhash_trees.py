@@ -190,10 +190,11 @@ def keep_first(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: in
     Ids may repeat or be missing, so rows get numbers of their own, which are
     written to stay the same. Rows without an id come last in their group.
     """
-    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    key = F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), "_row")
-    found = near_duplicates(rows.select(key.alias("doc_id"), "text"), shingle_words, max_bits)
-    return rows.join(found.filter("doc_id != component_id").select("doc_id._row"), "_row", "left_anti").select(docs.columns)
+    # The row travels as one value, so its columns may have any names.
+    rows = written(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")), "numbered-documents")
+    key = F.struct(F.col("row.doc_id").isNull().alias("missing"), F.col("row.doc_id").alias("id"), "number")
+    found = near_duplicates(rows.select(key.alias("doc_id"), F.col("row.text").alias("text")), shingle_words, max_bits)
+    return rows.join(found.filter("doc_id != component_id").select("doc_id.number"), "number", "left_anti").select("row.*")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
