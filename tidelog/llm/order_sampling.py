@@ -126,10 +126,10 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def mixed(docs: DataFrame, **recipe) -> DataFrame:
     """The documents of a mix: each row as often as the mix takes it, with its columns.
 
-    ``recipe`` goes to :func:`mix`. Rows are drawn by their id and text, so those
-    without an id have a chance of their own; rows equal in both are taken alike.
+    ``recipe`` goes to :func:`mix`. Rows that share an id are taken alike; rows
+    without one are told apart by their texts.
     """
-    key = F.struct("doc_id", F.xxhash64("text").alias("text"))
+    key = F.struct("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("text"))
     copies = mix(docs.select(key.alias("doc_id"), "source", "text"), **recipe) \
         .groupBy(F.col("doc_id").alias("key")).agg(F.max("copies").cast("int").alias("copies")).filter("copies > 0")
     # The row travels as one value, so its columns may have any names.
