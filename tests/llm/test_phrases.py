@@ -67,3 +67,14 @@ def test_trie_finds_what_was_added():
     words = rng.integers(-1, 50, 5000).astype(np.int32)
     at, _ = trie.accepted(words, 2)
     assert at.tolist() == [i for i in range(4999) if (words[i], words[i + 1]) in pairs]
+
+
+def test_tasks_can_share_the_phrases_of_a_billion_words():
+    """Texts of 1.6 billion words have over two million frequent phrases; their trie must still fit every worker."""
+    rng = np.random.default_rng(2)
+    trie, words = phrase_mining.PhraseTrie(50_000), 50_000
+    pairs = np.unique(rng.zipf(1.3, 400_000) % words * words + rng.zipf(1.3, 400_000) % words)
+    trie.add(pairs // words + 1, pairs % words)
+    each = (trie.base.nbytes + trie.owner.nbytes) / (words + len(pairs))
+    assert phrase_mining.SHARED_PHRASES >= 10_000_000
+    assert each * phrase_mining.SHARED_PHRASES < 300_000_000

@@ -22,8 +22,8 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,7 +33,8 @@ from tidelog.session import ship_package
 LEAST_COUNT = 100
 LONGEST = 5
 KEPT = 2_000
-SHARED_PHRASES = 2_000_000
+# About 16 bytes of the trie each, which every Python worker holds.
+SHARED_PHRASES = 16_000_000
 
 # Pieces end at these characters; phrases do not reach across them.
 PIECE_ENDS = ".,;:!?\n\v\f\r"
@@ -45,6 +46,7 @@ _PLAIN = bytes.maketrans((CAPITALS + "\t" + PIECE_ENDS).encode(), (CAPITALS.lowe
 # Bytes of text split at once, and numbers or distinct words held before they are handed on.
 _BLOCK = 1 << 22
 _HELD = 1 << 22
+_PHRASES = pa.schema([("lang", pa.string()), ("phrase", pa.binary()), ("n", pa.int64())])
 # Places of the trie searched at once for room.
 _WINDOW = 1 << 10
 
@@ -102,8 +104,8 @@ class PhraseTrie:
 
     def __init__(self, words: int):
         self.digits = int(words ** 0.5) + 1
-        self.base = np.zeros(1 + words, np.int64)
-        self.owner = np.zeros(1 + words, np.int64)
+        self.base = np.zeros(1 + words, np.int32)
+        self.owner = np.zeros(1 + words, np.int32)
 
     def add(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
         """Add one word after each given state; pairs are distinct. Returns the new states."""
@@ -140,8 +142,8 @@ class PhraseTrie:
         bases = len(self.owner) + at - symbol[first]
         states = np.repeat(bases, sizes) + symbol
         more = int(states.max(initial=len(self.owner) - 1)) + 1 - len(self.owner)
-        self.base = np.append(self.base, np.zeros(more, np.int64))
-        self.owner = np.append(self.owner, np.full(more, -1))
+        self.base = np.append(self.base, np.zeros(more, np.int32))
+        self.owner = np.append(self.owner, np.full(more, -1, np.int32))
         self.base[before[first]], self.owner[states] = bases, before
         result = np.empty(len(order), np.int64)
         result[order] = states
@@ -166,7 +168,7 @@ class PhraseTrie:
 
     def _step(self, state: np.ndarray, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which states go on with their symbol, and where those lead."""
-        after = self.base[state] + symbol
+        after = self.base[state].astype(np.int64) + symbol
         # Past the end this wraps to the states of first words, whose owner is the root.
         goes_on = self.owner.take(after, mode="wrap") == state
         return goes_on, after[goes_on]
@@ -224,12 +226,15 @@ def frequent_phrases(docs: DataFrame, words: DataFrame, least: int = LEAST_COUNT
     frequent = words.where(F.col("n") >= least)
     if frequent.count() > shared_phrases:
         return grouped_phrases(docs, least, longest)
-    table = frequent.toPandas().sort_values(["lang", "word"], ignore_index=True)
-    table["word"] = [bytes(w) for w in table.word]
-    numbers = {lang: dict(zip(part.word, part.index)) for lang, part in table.groupby("lang")}
-    trie = PhraseTrie(len(table))
-    level = table.rename(columns={"word": "phrase"}).assign(state=table.index + 1, last=table.index)
-    found = [level]
+    table = frequent.select("lang", "word", "n").toArrow().sort_by([("lang", "ascending"), ("word", "ascending")]).combine_chunks()
+    lang, word, n = (table[c].combine_chunks() for c in ("lang", "word", "n"))
+    numbers: dict[str, dict[bytes, int]] = {}
+    for number, (of, text) in enumerate(zip(lang.to_pylist(), word.to_pylist())):
+        numbers.setdefault(of, {})[text] = number
+    trie = PhraseTrie(len(word))
+    # The last level's phrases by their state, with the number of their last word.
+    phrase, state, last = word, np.arange(len(word)) + 1, np.arange(len(word))
+    found = [pa.table([lang, phrase, n], _PHRASES)]
     numbered = written(_numbered(docs, numbers), "numbered-words")
     for length in range(2, longest + 1):
         longer = written(_next_length(numbered, trie, length, least), "longer-phrases")
@@ -238,15 +243,15 @@ def frequent_phrases(docs: DataFrame, words: DataFrame, least: int = LEAST_COUNT
             return grouped_phrases(docs, least, longest)
         if not rows:
             break
-        pairs, by_state = longer.toPandas(), level.set_index("state")
-        start, last = by_state.loc[pairs.before], by_state["last"].loc[pairs.after].to_numpy()
-        level = pd.DataFrame({"lang": start.lang.to_numpy(), "n": pairs.n, "last": last,
-                              "phrase": [p + b" " + w for p, w in zip(start.phrase, table.word.to_numpy()[last])],
-                              "state": trie.add(pairs.before.to_numpy(), last)})
-        found.append(level)
-    result = pa.Table.from_pandas(pd.concat(found)[["lang", "phrase", "n"]], preserve_index=False, schema=pa.schema(
-        [("lang", pa.string()), ("phrase", pa.binary()), ("n", pa.int64())]))
-    return spark.createDataFrame(result).withColumn("phrase", F.col("phrase").cast("string"))
+        pairs = longer.toArrow()
+        before, after = pairs["before"].to_numpy(), pairs["after"].to_numpy()
+        in_order = np.argsort(state)
+        start, end = (in_order[np.searchsorted(state, of, sorter=in_order)] for of in (before, after))
+        last = last[end]
+        lang, phrase = lang.take(pa.array(start)), pc.binary_join_element_wise(phrase.take(pa.array(start)), word.take(pa.array(last)), b" ")
+        state = trie.add(before, last)
+        found.append(pa.table([lang, phrase, pairs["n"]], _PHRASES))
+    return spark.createDataFrame(pa.concat_tables(found)).withColumn("phrase", F.col("phrase").cast("string"))
 
 
 def grouped_phrases(docs: DataFrame, least: int = LEAST_COUNT, longest: int = LONGEST) -> DataFrame:
