@@ -19,7 +19,8 @@ Two modes:
   the identity in parallel; each bucket's summary is combined with those of
   earlier buckets (a key has at most as many as its time span has buckets)
   to get the bucket's carry-in; the bucket is then folded again starting
-  from its carry-in. A hot key is spread over many tasks.
+  from its carry-in. A hot key is spread over many tasks. If the hot keys are
+  known, only they are split, and all others are folded in one pass.
 
 States travel between phases as pickled bytes, so any Python value works.
 """
@@ -34,7 +35,7 @@ from typing import Any
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -77,7 +78,7 @@ def _fold_groups(batches: Iterator[pd.DataFrame], group_cols: list[str], columns
 def ordered_fold(df: DataFrame, key: str, order: list[str], initial: Callable[[], Any],
                  step: Callable[[Any, Any], Any], emit: Callable[[Any, Any], dict],
                  output_schema: T.StructType | str, combine: Callable[[Any, Any], Any] | None = None,
-                 bucket_seconds: int = 3600) -> DataFrame:
+                 bucket_seconds: int = 3600, hot: list[Row] | None = None) -> DataFrame:
     """Fold rows per ``key`` in ``order``; emit one output row per input row.
 
     ``initial()`` builds a key's starting state; ``step(state, row)`` returns
@@ -88,12 +89,18 @@ def ordered_fold(df: DataFrame, key: str, order: list[str], initial: Callable[[]
     (associative, ``initial()`` its identity, and ``step(s, r) ==
     combine(s, step(initial(), r))``) the fold runs segmented over
     ``bucket_seconds`` slices of the first order column, which must then be a
-    timestamp.
+    timestamp. ``hot`` lists the keys that need this, from
+    :func:`tidelog.operators.running.hot_keys`; without it all keys are split.
     """
     ship_package(df.sparkSession)
     columns = df.columns
     df = df.filter(F.col(key).isNotNull())
-    if combine is None:
+    if combine is not None and hot:
+        is_hot = F.col(key).isin([row[key] for row in hot])
+        whole, split = [ordered_fold(df.where(of), key, order, initial, step, emit, output_schema, how, bucket_seconds)
+                        for of, how in ((~is_hot, None), (is_hot, combine))]
+        return whole.unionByName(split)
+    if combine is None or hot is not None:
         def sequential(batches):
             return _fold_groups(batches, [key], columns, lambda _: initial(), step, emit, None)
         return df.repartition(key).sortWithinPartitions(key, *order).mapInPandas(sequential, output_schema)

@@ -21,6 +21,10 @@ All aggregates used are associative, so the result equals the single
 ordered fold. The bucket must be monotone in the order (rows of an earlier
 bucket come first); a truncation of the leading ``ts`` order column is.
 
+Most keys have few rows, and for them the partial rows are as many as the rows.
+Where the rows can be read cheaply, :func:`hot_keys` counts them first; then
+only hot keys go through the buckets, and all others through one window.
+
 Optionally, re-read copies are dropped inside the same shuffle: copies
 are identical rows, so they share key and bucket and meet in one task.
 """
@@ -31,7 +35,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 KINDS = ("sum", "count", "max", "min", "last")
@@ -43,6 +47,10 @@ DEFAULT_BUCKET_SECONDS = 60
 BUCKET_SECONDS_CONF = "spark.tidelog.bucketSeconds"
 
 
+# A key with more rows than this is spread over tasks.
+HOT_ROWS = 200_000
+
+
 @dataclass(frozen=True)
 class Running:
     """One running aggregate: output column ``name`` = ``kind`` of ``col`` over earlier rows.
@@ -120,14 +128,39 @@ def _combine(agg: Running, carry: Column, inside: Column) -> Column:
     return F.coalesce(inside, carry)
 
 
+def hot_keys(df: DataFrame, keys: list[str], rows: int = HOT_ROWS) -> list[Row]:
+    """The keys with more than ``rows`` rows. Reads ``df``, so call it on rows that are written already."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > rows).drop("_rows").dropna().collect()
+
+
+def _whole_keys(df: DataFrame, keys: list[str], order: list[str], aggs: list[Running], earlier: DataFrame | None) -> DataFrame:
+    """The running aggregates by one window per key, which starts with the key's earlier totals."""
+    rows, carry_names = df.where(reduce(and_, [F.col(k).isNotNull() for k in keys])), [f"_c{i}" for i in range(len(aggs))]
+    if earlier is not None:
+        totals = earlier.select(*keys, *[F.col(a.name).alias(c) for a, c in zip(aggs, carry_names)], F.lit(False).alias("_is_row"))
+        rows = rows.withColumn("_is_row", F.lit(True)).unionByName(totals, allowMissingColumns=True)
+    in_order = Window.partitionBy(*keys).orderBy(*(["_is_row"] if earlier is not None else []), *order)
+    upto = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    strictly_before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    inside = [_in_bucket(a, upto if a.inclusive else strictly_before) for a in aggs]
+    if earlier is None:
+        return rows.select(*df.columns, *[i.alias(a.name) for a, i in zip(aggs, inside)])
+    found = rows.select(*df.columns, "_is_row", *[
+        _combine(a, F.first(c).over(upto), i).alias(a.name) for a, c, i in zip(aggs, carry_names, inside)])
+    return found.where("_is_row").drop("_is_row")
+
+
 def running_aggregates(df: DataFrame, keys: list[str], order: list[str], aggs: list[Running],
                        bucket: Column | None = None, dedupe_on: list[str] | None = None,
-                       earlier: DataFrame | None = None) -> DataFrame:
+                       earlier: DataFrame | None = None, hot: list[Row] | None = None) -> DataFrame:
     """Add running aggregates per ``keys`` in ``order`` (unique within a key) to ``df``.
 
     ``earlier`` lets the scan go on where another one ended: the totals of all
     rows before ``df``, from :func:`running_totals`.
 
+    ``hot`` lists the keys to spread over tasks, from :func:`hot_keys`; ``df`` must
+    then hold each row once. Without it every key is spread.
+
     Rows whose key is null are not grouped and do not appear in the result.
 
     ``bucket`` defaults to slices of the first order column, which must then
@@ -139,6 +172,16 @@ def running_aggregates(df: DataFrame, keys: list[str], order: list[str], aggs: l
     the result needs: the scan reads ``df`` once for both of its branches
     only when every input column is used downstream.
     """
+    if hot is not None:
+        if dedupe_on:
+            raise ValueError("copies are dropped only where every key is spread")
+        if not hot:
+            return _whole_keys(df, keys, order, aggs, earlier)
+        values = [F.struct(*[F.lit(row[k]).cast(df.schema[k].dataType).alias(k) for k in keys]) for row in hot]
+        is_hot = F.struct(*keys).isin(*values)
+        others, spread = [(df.where(of), None if earlier is None else earlier.where(of)) for of in (~is_hot, is_hot)]
+        return _whole_keys(others[0], keys, order, aggs, others[1]).unionByName(
+            running_aggregates(spread[0], keys, order, aggs, bucket, earlier=spread[1]))
     if bucket is None:
         seconds = df.sparkSession.conf.get(BUCKET_SECONDS_CONF, None) or DEFAULT_BUCKET_SECONDS
         bucket = time_bucket(order[0], int(seconds))

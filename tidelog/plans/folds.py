@@ -19,8 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.operators.fold import ordered_fold
+from tidelog.operators.running import hot_keys
 from tidelog.plans import balances
 from tidelog.plans.common import BALANCE_TOPIC, read
+from tidelog.sinks.records import write_records
 from tidelog.sources.topics import LOG_ORDER, drop_copies
 
 FOLD_OUTPUT = ("partition int, offset long, name string, balance long, "
@@ -57,12 +59,17 @@ def emit_balance_state(row, state: BalanceState) -> dict:
 
 
 def balance_fold(balance_input: DataFrame) -> DataFrame:
-    """Every accepted change with the account's state after it, by a Python fold."""
+    """Every accepted change with the account's state after it, by a Python fold.
+
+    The changes are written first, so that accounts with many of them are found
+    without decoding twice.
+    """
     changes = drop_copies(balances.accepted_changes(balance_input)).select(
         "partition", "offset", "ts", "name", "balance", F.unix_millis("published_at").alias("published_ms"))
+    changes = write_records(changes.sparkSession, changes, "fold-changes")
     return ordered_fold(changes, key="name", order=LOG_ORDER, initial=initial_balance_state,
                         step=apply_balance_change, emit=emit_balance_state, output_schema=FOLD_OUTPUT,
-                        combine=combine_balance_states)
+                        combine=combine_balance_states, hot=hot_keys(changes, ["name"]))
 
 
 def balance_fold_with_custom_state(spark: SparkSession, folder: str) -> DataFrame:
