@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidelog.operators.running import Running, running_aggregates, running_totals
+from tidelog.operators.running import Running, hot_keys, running_aggregates, running_totals
 from tidelog.plans.common import floor_to_epoch_millis
 from tidelog.sinks.batch_store import BATCH, BatchStore
 from tidelog.sources.topics import LOG_ORDER, RECORD_ID
@@ -59,13 +59,13 @@ def start_corrected_balances(spark: SparkSession, source: str | DataFrame, out_d
                 earlier = batch.saved("updates", "name", *RECORD_ID).join(late, "name", "left_semi").join(late, "name")
                 earlier = earlier.select(*LOG_ORDER, "name", _state().alias("published"), (_place() < F.col("first")).alias("stays"))
                 bases = bases.unionByName(earlier.where("stays").groupBy("name").agg(F.max_by("published", _place()).alias("published")))
-                rows = rows.unionByName(earlier.where("not stays").drop("stays"), allowMissingColumns=True)
+                rows = batch.staged("restated", rows.unionByName(earlier.where("not stays").drop("stays"), allowMissingColumns=True))
             bases = bases.select("name", F.col("published").alias("base"), F.lit(None).cast("long").alias("more"),
                                  F.lit(None).cast("timestamp").alias("newest"), F.lit(0).cast("long").alias("added"))
         # A state is the last one published up to here, and the new changes up to here.
         scanned = running_aggregates(rows, ["name"], LOG_ORDER, [
             Running("base", "last", "published"), Running("more", "sum", "balance"), Running("newest", "max", "time"),
-            Running("added", "count", "balance")], earlier=bases)
+            Running("added", "count", "balance")], earlier=bases, hot=hot_keys(rows, ["name"]))
         updates = scanned.select(
             *LOG_ORDER, "name", *[F.col(f"published.{c}").alias(f"old_{c}") for c in STATE],
             (F.coalesce("base.balance", F.lit(0)) + F.coalesce("more", F.lit(0))).cast("long").alias("balance"),
