@@ -163,8 +163,9 @@ def state_changes(spark: SparkSession, out_dir: str) -> DataFrame:
     days = BatchStore(spark, out_dir).current("days", ["day", "name"]).select(
         "day", "name", *[F.col(a.name).alias(f"day_{a.name}") for a in BALANCE_TOTALS])
     onwards = [Running(a.name, "sum" if a.kind == "count" else a.kind, f"day_{a.name}") for a in BALANCE_TOTALS]
+    # An account has one row a day at most, so none is hot.
     ends = running_aggregates(days, ["name"], ["day"], [*onwards, Running("old_balance", "sum", "day_balance_sum", inclusive=False)],
-                              bucket=F.unix_date("day").cast("long"))
+                              hot=[])
     return balance_states(ends).select("day", "name", "old_balance", "balance", "latest_change_time", "count")
 
 
