@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -321,6 +322,30 @@ def test_end_counts_where_many_words_are_more_frequent(spark, monkeypatch):
         assert r.base_score == pytest.approx(45 * math.log10(19 / 99) + math.log10(3 / 99))
 
 
+def test_texts_are_encoded_together_as_one_by_one():
+    texts = ["  The cat\x0b sat. ", None, "", " ", "A b\x1cc THE", "x" * 50 + " the \u00c9t\u00e9 the"]
+    table = np.array([[recurrent_lm.SHAPES + 1, 0.5, 0], [0, 0.25, 0.25], [recurrent_lm.SHAPES, 0.125, 0]])
+    model = recurrent_lm.Model(None, pa.array([b"the", b"cat"]), table, np.arange(recurrent_lm.SHAPES) / 8 + 1)
+    sizes, columns = model.encode(pa.array(texts))
+    assert sizes.tolist() == [4, 1, 1, 1, 4, 5]
+    assert columns[2].to_pylist() == [[b"sat."], [], [], [], [b"a", b"b\x1cc"], [b"x" * 50, "\u00c9t\u00e9".encode()]]
+    for i, text in enumerate(texts):
+        alone = model.encode(pa.array([text], pa.string()))
+        assert [sizes[i], *[c[i].as_py() for c in columns]] == [alone[0][0], *[c[0].as_py() for c in alone[1]]]
+
+
+def test_blocks_change_no_probability(monkeypatch):
+    network = recurrent_lm.Network(np.array([5.0, 3, 2, 7, 1, 1]), classes=2, state=4)
+    states, symbols = np.random.default_rng(1).uniform(-1, 1, (40, 4)).astype(np.float32), np.arange(40) % 6
+    whole, found = {}, {}
+    expected = network.log_probabilities(states, symbols, whole)
+    for block, safe in ((7, 60), (7, 0)):
+        monkeypatch.setattr(recurrent_lm, "BLOCK", block)
+        monkeypatch.setattr(recurrent_lm, "_SAFE", safe)
+        assert np.allclose(network.log_probabilities(states, symbols, found), expected, atol=1e-5)
+        assert all(np.allclose(found[n], whole[n], atol=1e-5) for n in whole)
+
+
 def test_recurrent_network_slopes():
     """Backpropagated output slopes agree with differences of the loss, and windows do not change a score."""
     network = recurrent_lm.Network(np.array([5.0, 3, 2, 7, 1, 1]), classes=2, state=4)

@@ -16,13 +16,12 @@ from __future__ import annotations
 
 import random
 import re
-from collections import Counter
 from copy import deepcopy
 from dataclasses import dataclass
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,19 +45,38 @@ WINDOW = 32
 ROUNDS = (1, 1, 2, 4)
 STREAM_WORDS = 2_000_000
 
-_LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
+# Symbols whose probabilities are worked out at once, so that they stay in the processor's cache.
+BLOCK = 2048
+# Exponentials of numbers up to this size, and their sums, are exact enough in single precision.
+_SAFE = 60
+
+# Texts that are encoded at once.
+_TEXTS = 2000
+
 END = b" "  # no word is blank
 _KINDS = tuple(re.compile(p.encode()).search for p in ("ß|ö|ä|ü", "ñ|ó|í|á", "é|è|ê|ç", r"[^\w\x80-\xff.,]{2}|\d"))
 SHAPES = 15
 
 
+def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts in a row with A-Z in lower case, and how many each text has. Six ASCII blanks part words."""
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts.cast(pa.string()), "")))
+    words = lists.flatten().cast(pa.binary())
+    # Blanks at either end of a text leave an empty word there.
+    real = pc.binary_length(words).to_numpy() > 0
+    sizes = np.diff(np.append(0, np.cumsum(real))[lists.offsets.to_numpy() - lists.offsets[0].as_py()])
+    return (words if real.all() else words.filter(pa.array(real))), sizes
+
+
 def words_of(text: str | None) -> list[bytes]:
-    """The words of a text with A-Z in lower case. ``split`` cuts at the same six blanks as the pattern for words."""
-    return (text or "").encode().translate(_LOWER).split()
+    """The words of a text with A-Z in lower case."""
+    return _split(pa.array([text], pa.string()))[0].to_pylist()
 
 
 def shape(word: bytes) -> int:
     """The shape of a word outside the vocabulary: which letters or symbols it has, and how it ends."""
+    if word.isalpha():  # ASCII letters only
+        return 0
     kind = next((i for i, found in enumerate(_KINDS, 1) if found(word)), 0)
     return 3 * kind + (1 if word[-1:] == b"." else 2 if word[-1:] == b"," else 0)
 
@@ -69,11 +87,10 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
     def count(batches):
         for batch in batches:
-            seen = Counter({END: batch.num_rows})
-            for text in batch.column(0):
-                seen.update(words_of(text.as_py()))
             if batch.num_rows:
-                yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.binary()), pa.array(list(seen.values()), pa.int64())], ["word", "n"])
+                words, n = _split(batch.column(0))[0].value_counts().flatten()
+                yield pa.RecordBatch.from_arrays([pa.concat_arrays([words, pa.array([END])]), pa.concat_arrays([n, pa.array([batch.num_rows])])],
+                                                 ["word", "n"])
 
     def add_shape(batches):
         for batch in batches:
@@ -84,10 +101,14 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return counts.mapInArrow(add_shape, "word binary, shape int, n long")
 
 
-def _softmax(x: np.ndarray, chosen: np.ndarray, slopes: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Log-probability of the chosen row in each column, and the loss's slopes if wanted; ``x`` is used up."""
+def _softmax(x: np.ndarray, chosen: np.ndarray, slopes: bool, safe: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Log-probability of the chosen row in each column, and the loss's slopes if wanted; ``x`` is used up.
+
+    ``safe`` says that no number in ``x`` is too large for its exponential.
+    """
     columns = np.arange(x.shape[1])
-    x -= x.max(0)
+    if not safe:
+        x -= x.max(0)
     found = x[chosen, columns]
     total = np.exp(x, out=x).sum(0)
     if slopes:
@@ -123,9 +144,14 @@ class Network:
             if end is not None:
                 h = h * (row != end)
             x, u = np.ascontiguousarray(self.p["inputs"][row].T), turned @ h
-            gates = 1 / (1 + np.exp(-(x[:2 * k] + u[:2 * k])))
-            z, r = gates[:k], gates[k:]
-            new = np.tanh(x[2 * k:] + r * u[2 * k:])
+            gates = x[:2 * k]
+            gates += u[:2 * k]
+            np.exp(np.negative(gates, out=gates), out=gates)
+            gates += 1
+            np.reciprocal(gates, out=gates)
+            z, r, new = gates[:k], gates[k:], x[2 * k:]
+            new += r * u[2 * k:]
+            np.tanh(new, out=new)
             if keep is not None:
                 keep.append((h, z, r, new, u[2 * k:]))
             h = new + z * (h - new)
@@ -142,25 +168,39 @@ class Network:
         order = np.argsort(of, kind="stable")
         of, within = of[order], symbols[order] - self.edges[of[order]]
         columns = np.ascontiguousarray(states[order].T)
-        found, wrong = _softmax(p["classes"].T @ columns + p["class_bias"][:, None], of, slopes is not None)
-        if slopes is not None:
-            back = p["classes"] @ wrong
-            slopes |= {"classes": columns @ wrong.T, "class_bias": wrong.sum(1), "words": np.zeros_like(p["words"]),
-                       "word_bias": np.zeros_like(p["word_bias"])}
+        found, learn = np.empty(len(of), np.float32), slopes is not None
+        # States lie between -1 and 1, which bounds what their products can reach.
+        safe = all((np.abs(p[n]).sum(0) + np.abs(p[bias])).max() < _SAFE for n, bias in (("classes", "class_bias"), ("words", "word_bias")))
+        if learn:
+            back = np.empty_like(columns)
+            slopes |= {n: np.zeros_like(p[n]) for n in ("classes", "class_bias", "words", "word_bias")}
+        to_classes = np.ascontiguousarray(p["classes"].T)
+        for start in range(0, len(of), BLOCK):
+            block, part = columns[:, start:start + BLOCK], slice(start, start + BLOCK)
+            x = to_classes @ block
+            x += p["class_bias"][:, None]
+            found[part], wrong = _softmax(x, of[part], learn, safe)
+            if learn:
+                back[:, part] = p["classes"] @ wrong
+                slopes["classes"] += block @ wrong.T
+                slopes["class_bias"] += wrong.sum(1)
         ends = np.searchsorted(of, np.arange(len(self.edges)))
-        for low, high, start, end in zip(self.edges[:-1], self.edges[1:], ends[:-1], ends[1:]):
-            if start == end:
-                continue
-            block, words = columns[:, start:end], p["words"][:, low:high]
-            logs, wrong = _softmax(words.T @ block + p["word_bias"][low:high, None], within[start:end], slopes is not None)
-            found[start:end] += logs
-            if slopes is not None:
-                slopes["words"][:, low:high] = block @ wrong.T
-                slopes["word_bias"][low:high] = wrong.sum(1)
-                back[:, start:end] += words @ wrong
+        for low, high, first, end in zip(self.edges[:-1], self.edges[1:], ends[:-1], ends[1:]):
+            words, bias = p["words"][:, low:high], p["word_bias"][low:high, None]
+            for start in range(first, end, BLOCK):
+                part = slice(start, min(start + BLOCK, end))
+                block = columns[:, part]
+                x = words.T @ block
+                x += bias
+                logs, wrong = _softmax(x, within[part], learn, safe)
+                found[part] += logs
+                if learn:
+                    slopes["words"][:, low:high] += block @ wrong.T
+                    slopes["word_bias"][low:high] += wrong.sum(1)
+                    back[:, part] += words @ wrong
         result = np.empty_like(found)
         result[order] = found
-        if slopes is not None:
+        if learn:
             slopes["states"] = np.empty_like(states)
             slopes["states"][order] = back.T
         return result
@@ -171,24 +211,24 @@ class Network:
         states = self.read(before, h, keep, end)
         self.log_probabilities(states.reshape(-1, k), after.ravel(), slopes)
         out = slopes.pop("states").reshape(states.shape)
-        to_inputs = np.empty((len(before), 3 * k, before.shape[1]), np.float32)
+        by_row = np.empty((3 * k, *before.shape), np.float32)
         back, slopes["turn"] = np.zeros_like(keep[0][0]), np.zeros_like(self.p["turn"])
         for t in range(len(before) - 1, -1, -1):
             was, z, r, new, u = keep[t]
             back = back + out[t].T
-            moved = back * (1 - z)
+            moved, to_inputs = back * (1 - z), np.empty((3 * k, before.shape[1]), np.float32)
             to_new = moved * (1 - new * new)
-            to_inputs[t, :k] = moved * (was - new) * z
-            to_inputs[t, k:2 * k] = to_new * u * r * (1 - r)
-            to_inputs[t, 2 * k:] = to_new * r
-            slopes["turn"] += was @ to_inputs[t].T
-            back = (back * z + self.p["turn"] @ to_inputs[t]) * (before[t] != end)
-            to_inputs[t, 2 * k:] = to_new
+            to_inputs[:k] = moved * (was - new) * z
+            to_inputs[k:2 * k] = to_new * u * r * (1 - r)
+            to_inputs[2 * k:] = to_new * r
+            slopes["turn"] += was @ to_inputs.T
+            back = (back * z + self.p["turn"] @ to_inputs) * (before[t] != end)
+            by_row[:2 * k, t], by_row[2 * k:, t] = to_inputs[:2 * k], to_new
         order = np.argsort(before.ravel().astype(np.int16), kind="stable")
         symbols = before.ravel()[order]
         first = np.flatnonzero(np.diff(symbols, prepend=-1))
         slopes["inputs"] = np.zeros_like(self.p["inputs"])
-        slopes["inputs"][symbols[first]] = np.add.reduceat(to_inputs.transpose(0, 2, 1).reshape(-1, 3 * k)[order], first)
+        slopes["inputs"][symbols[first]] = np.add.reduceat(by_row.reshape(3 * k, -1).take(order, 1), first, 1).T
         return slopes, states[-1]
 
     def fit(self, stream: np.ndarray, end: int, rate: float = 0.01, moments: dict | None = None) -> None:
@@ -211,13 +251,22 @@ class Network:
             slopes, h = self.slopes(before, after, h, end)
             moments["step"] += 1
             step = moments["step"]
-            pace = rate * np.sqrt(1 - 0.999 ** step) / (1 - 0.9 ** step)
+            pace = rate * (1 - 0.999 ** step) ** 0.5 / (1 - 0.9 ** step)
             for n, slope in slopes.items():
-                slope = np.clip(slope / after.size, -1, 1)
+                slope *= 1 / after.size
+                np.clip(slope, -1, 1, out=slope)
                 mean, square = moments["mean"][n], moments["square"][n]
-                mean += 0.1 * (slope - mean)
-                square += 0.001 * (slope ** 2 - square)
-                self.p[n] -= (pace * mean / (np.sqrt(square) + 1e-6)).astype(np.float32)
+                mean *= 0.9
+                mean += 0.1 * slope
+                square *= 0.999
+                slope *= slope
+                slope *= 0.001
+                square += slope
+                change = np.sqrt(square, out=slope)
+                change += 1e-6
+                np.divide(mean, change, out=change)
+                change *= pace
+                self.p[n] -= change
 
     def score(self, texts: list[np.ndarray], end: int, window: int = 64, texts_at_once: int = 500) -> np.ndarray:
         """Natural log-probability of each text (its symbols with the end). States go on from window to window."""
@@ -243,27 +292,36 @@ class Network:
 
 @dataclass
 class Model:
-    """A network with its vocabulary: each shared word's place in ``table``, and the sizes of the shapes.
+    """A network with its vocabulary: the shared words, in the order of ``table``, and the sizes of the shapes.
 
     A row of ``table`` holds the word's symbol, log10(count + 1), and the same again
-    if the word is outside the network's vocabulary.
+    if the word is outside the network's vocabulary. Its last row is the end of a text.
     """
 
     network: Network
-    places: dict[bytes, int]
+    words: pa.Array
     table: np.ndarray
     shape_size: np.ndarray  # log10 of the occurrences and words of each shape, plus one
 
-    def encode(self, text: str | None) -> tuple[np.ndarray, float, float, list[bytes]]:
-        """Symbols of a text; log10(count + 1) of its shared words, all and those without a symbol; its rarer words."""
-        words = [*words_of(text), END]
-        places = np.array([*map(self.places.get, words, repeat(-1))])
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, list[pa.Array]]:
+        """How many symbols each text has, and for each: log10(count + 1) of its shared words; log10 of their shares of
+        their shapes, for words without a symbol; its rarer words; its symbols."""
+        words, sizes = _split(texts)
+        places = pc.fill_null(pc.index_in(words, value_set=self.words), -1).to_numpy()
         unknown = np.flatnonzero(places < 0)
-        rare = [words[i] for i in unknown]
+        rare = words.take(pa.array(unknown))
         found = self.table[places]
         found[unknown] = 0
-        found[unknown, 0] = [shape(w) for w in rare]
-        return found[:, 0].astype(np.int16), found[:, 1].sum(), found[:, 2].sum(), rare
+        found[unknown, 0] = [*map(shape, rare.to_pylist())]
+        ends = np.cumsum(sizes)
+        found = np.insert(found, ends, self.table[-1], 0)
+        sizes, symbols = sizes + 1, found[:, 0].astype(np.int16)
+        found[:, 2] -= np.append(self.shape_size, 0)[np.minimum(symbols, SHAPES)]
+        logs, within = np.add.reduceat(found[:, 1:], np.cumsum(sizes) - sizes).T
+        return sizes, [pa.array(logs), pa.array(within),
+                       pa.ListArray.from_arrays(pa.array(np.append(0, np.searchsorted(unknown, ends)), pa.int32()), rare),
+                       pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(np.append(0, 2 * np.cumsum(sizes)).astype(np.int32)),
+                                                                       pa.py_buffer(symbols)])]
 
 
 def vocabulary(counts: DataFrame) -> Model:
@@ -288,7 +346,7 @@ def vocabulary(counts: DataFrame) -> Model:
     table[known, 0], table[known, 2] = SHAPES + 1 + np.arange(len(known)), 0
     # Every text has an end, however many words are more frequent.
     table = np.append(table, [[SHAPES, np.log10(ends + 1.0), 0]], 0)
-    return Model(network, {w: i for i, w in enumerate(words)} | {END: len(words)}, table, np.log10(sizes.sum(1) + 1))
+    return Model(network, pa.array(words, pa.binary()), table, np.log10(sizes.sum(1) + 1))
 
 
 def _learned(texts: DataFrame, network: Network, rate: float) -> Network:
@@ -369,17 +427,13 @@ def likelihoods(docs: DataFrame, training: Column) -> DataFrame:
     def encode(batches):
         model = shared.value
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            symbols, logs, spelled, rare = zip(*[model.encode(t.as_py()) for t in batch.column(1)])
-            # Words outside the vocabulary: the network gives their shape, the counts the word within it.
-            within = [spelled[i] - model.shape_size[s[s < SHAPES]].sum() for i, s in enumerate(symbols)]
-            sizes = np.array([len(s) for s in symbols])
-            known = sizes - [len(r) + (tokens == 0) for r in rare]
-            columns = [pa.array([random.getrandbits(62) for _ in sizes]), batch.column(0), batch.column(2), pa.array(sizes), pa.array(known),
-                       pa.array(logs, pa.float64()), pa.array(within, pa.float64()), pa.array(rare, pa.list_(pa.binary())),
-                       pa.array([s.tobytes() for s in symbols], pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names)
+            for part in (batch.slice(at, _TEXTS) for at in range(0, batch.num_rows, _TEXTS)):
+                # Words outside the vocabulary: the network gives their shape, the counts the word within it.
+                sizes, (logs, within, rare, symbols) = model.encode(part.column(1))
+                known = sizes - rare.value_lengths().to_numpy() - (tokens == 0)
+                columns = [pa.array([random.getrandbits(62) for _ in sizes]), part.column(0), part.column(2), pa.array(sizes), pa.array(known),
+                           logs, within, rare, symbols]
+                yield pa.RecordBatch.from_arrays(columns, names)
 
     encoded = written(docs.select("doc_id", "text", training.alias("learns")).mapInArrow(
         encode, f"row long, doc_id {kind}, learns boolean, n_tokens long, known long, logs double, within double, rare array<binary>, "
