@@ -40,6 +40,16 @@ def test_keys_with_few_rows_are_shuffled_once(changes):
     assert _exchanges(running_aggregates(changes, ["name"], ORDER, AGGS, hot=[])) == 1
 
 
+@pytest.mark.parametrize("least", [50, 1000])
+def test_copies_are_dropped_in_the_keys_own_shuffle(changes, least):
+    first, then = changes.where("offset < 150"), changes.where("offset >= 150")
+    earlier, hot = running_totals(first, ["name"], ORDER, AGGS), hot_keys(then, ["name"], least)
+    once = running_aggregates(then, ["name"], ORDER, AGGS, earlier=earlier, hot=hot)
+    found = running_aggregates(then.unionByName(then), ["name"], ORDER, AGGS, dedupe_on=["offset"], earlier=earlier, hot=hot)
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, once.collect()))
+    assert _exchanges(running_aggregates(then, ["name"], ORDER, AGGS, dedupe_on=["offset"], hot=[])) == 1
+
+
 def test_fold_splits_hot_keys_only(changes):
     rows = changes.where("amount is not null")
     fold = lambda **how: ordered_fold(rows, "name", ORDER, lambda: 0, lambda state, row: state + int(row.amount),

@@ -133,12 +133,16 @@ def hot_keys(df: DataFrame, keys: list[str], rows: int = HOT_ROWS) -> list[Row]:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > rows).drop("_rows").dropna().collect()
 
 
-def _whole_keys(df: DataFrame, keys: list[str], order: list[str], aggs: list[Running], earlier: DataFrame | None) -> DataFrame:
+def _whole_keys(df: DataFrame, keys: list[str], order: list[str], aggs: list[Running], earlier: DataFrame | None,
+                copies: bool) -> DataFrame:
     """The running aggregates by one window per key, which starts with the key's earlier totals."""
     rows, carry_names = df.where(reduce(and_, [F.col(k).isNotNull() for k in keys])), [f"_c{i}" for i in range(len(aggs))]
     if earlier is not None:
         totals = earlier.select(*keys, *[F.col(a.name).alias(c) for a, c in zip(aggs, carry_names)], F.lit(False).alias("_is_row"))
         rows = rows.withColumn("_is_row", F.lit(True)).unionByName(totals, allowMissingColumns=True)
+    if copies:
+        # Copies share their key, so they meet in the shuffle that the window needs anyway.
+        rows = rows.repartition(*keys).distinct()
     in_order = Window.partitionBy(*keys).orderBy(*(["_is_row"] if earlier is not None else []), *order)
     upto = in_order.rowsBetween(Window.unboundedPreceding, 0)
     strictly_before = in_order.rowsBetween(Window.unboundedPreceding, -1)
@@ -158,8 +162,8 @@ def running_aggregates(df: DataFrame, keys: list[str], order: list[str], aggs: l
     ``earlier`` lets the scan go on where another one ended: the totals of all
     rows before ``df``, from :func:`running_totals`.
 
-    ``hot`` lists the keys to spread over tasks, from :func:`hot_keys`; ``df`` must
-    then hold each row once. Without it every key is spread.
+    ``hot`` lists the keys to spread over tasks, from :func:`hot_keys`. Without it
+    every key is spread.
 
     Rows whose key is null are not grouped and do not appear in the result.
 
@@ -173,15 +177,13 @@ def running_aggregates(df: DataFrame, keys: list[str], order: list[str], aggs: l
     only when every input column is used downstream.
     """
     if hot is not None:
-        if dedupe_on:
-            raise ValueError("copies are dropped only where every key is spread")
         if not hot:
-            return _whole_keys(df, keys, order, aggs, earlier)
+            return _whole_keys(df, keys, order, aggs, earlier, bool(dedupe_on))
         values = [F.struct(*[F.lit(row[k]).cast(df.schema[k].dataType).alias(k) for k in keys]) for row in hot]
         is_hot = F.struct(*keys).isin(*values)
         others, spread = [(df.where(of), None if earlier is None else earlier.where(of)) for of in (~is_hot, is_hot)]
-        return _whole_keys(others[0], keys, order, aggs, others[1]).unionByName(
-            running_aggregates(spread[0], keys, order, aggs, bucket, earlier=spread[1]))
+        return _whole_keys(others[0], keys, order, aggs, others[1], bool(dedupe_on)).unionByName(
+            running_aggregates(spread[0], keys, order, aggs, bucket, dedupe_on, earlier=spread[1]))
     if bucket is None:
         seconds = df.sparkSession.conf.get(BUCKET_SECONDS_CONF, None) or DEFAULT_BUCKET_SECONDS
         bucket = time_bucket(order[0], int(seconds))

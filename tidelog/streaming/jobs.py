@@ -238,17 +238,18 @@ def start_colours(spark: SparkSession, source: str | DataFrame, out_dir: str, ch
         place, reached = _record_order(LOG_ORDER)
         aggs = [Running("old_colour", "last", "colour", inclusive=False), Running("seq", "count", "colour"), reached]
         parsed = batch.records.select(*LOG_ORDER, parse_colour_line(F.col("value")).alias("p")).where("p.valid")
-        lines = batch.staged("lines", batch.unread(parsed.select(*LOG_ORDER, "p.user", "p.colour", place)).distinct())
+        lines = batch.staged("lines", batch.unread(parsed.select(*LOG_ORDER, "p.user", "p.colour")))
         users = batch.saved("users", "user")
         history = batch.staged("history", _in_log_order(
-            spark, running_aggregates(lines, ["user"], LOG_ORDER, aggs, earlier=users, hot=hot_keys(lines, ["user"])), LOG_ORDER).drop("_place", "_reached"))
+            spark, running_aggregates(lines.select("*", place), ["user"], LOG_ORDER, aggs, dedupe_on=RECORD_ID, earlier=users,
+                                      hot=hot_keys(lines, ["user"])), LOG_ORDER).drop("_place", "_reached"))
         deltas = regroup_deltas(history, "colour", "old_colour").select(*LOG_ORDER, F.col("group").alias("name"), "delta")
         counts = batch.saved("counts", "name")
         counted = running_aggregates(deltas, ["name"], LOG_ORDER, _COUNT, earlier=counts)
         changelog = history.select(*LOG_ORDER, F.col("user").alias("key"), F.col("colour").alias("value"), "old_colour", "seq")
         return {"changelog": changelog.unionByName(_heartbeat(batch), allowMissingColumns=True),
                 "updates": counted.select(*LOG_ORDER, F.col("name").alias("key"), decimal_text(F.col("count")).alias("value")),
-                "users": running_totals(lines, ["user"], LOG_ORDER, aggs, users),
+                "users": running_totals(history.select(*LOG_ORDER, "user", "colour", place), ["user"], LOG_ORDER, aggs, users),
                 "counts": running_totals(deltas, ["name"], LOG_ORDER, _COUNT, counts)}
     return start(topic_stream(spark, source, max_files), step, out_dir, checkpoint, "colours", {"users": ["user"], "counts": ["name"]},
                  **options)
