@@ -50,6 +50,11 @@ class MicroBatch:
         rows.write.parquet(path)
         return self.store.spark.read.schema(rows.schema).parquet(path)
 
+    def written(self, table: str, rows: DataFrame) -> DataFrame:
+        """Write one of the batch's tables now and read it back. The step then leaves it out of the tables it returns."""
+        self.store.write_table(self.number, table, rows, self.folder)
+        return self.store.spark.read.schema(rows.schema).parquet(f"{self.folder}/{table}")
+
     def unread(self, rows: DataFrame) -> DataFrame:
         """The rows whose record no earlier batch has read. Copies within this batch stay."""
         read = self.saved(_READ, *_BLOCK)

@@ -136,13 +136,18 @@ def balance_states(totals: DataFrame) -> DataFrame:
                          floor_to_epoch_millis(F.coalesce("latest", epoch())).alias("latest_change_time"), "count")
 
 
-def decoded_changes(batch: MicroBatch) -> tuple[DataFrame, DataFrame]:
-    """A micro-batch's accepted balance changes, and its records that cannot be applied with their reason; each once."""
+def decoded_changes(batch: MicroBatch, copies: bool = False) -> tuple[DataFrame, DataFrame]:
+    """A micro-batch's accepted balance changes, and its records that cannot be applied with their reason; each once.
+
+    With ``copies`` the changes may still hold copies, for scans that drop them in a shuffle of their own.
+    """
     is_error = F.col("status").isin(*ERROR_REASONS)
     decoded = batch.unread(decode_records(batch.records)).withColumn("value", F.when(is_error, F.col("value")))
-    rows = batch.staged("decoded", decoded.where(is_error | (F.col("status") == ACCEPTED)).distinct())
+    found = decoded.where(is_error | (F.col("status") == ACCEPTED))
+    rows = batch.staged("decoded", found if copies else found.distinct())
+    quarantine = rows.where(is_error).select(*LOG_ORDER, "value", F.col("status").alias("reason"))
     return (rows.where(F.col("status") == ACCEPTED).select(*LOG_ORDER, "name", "balance", "published_at"),
-            rows.where(is_error).select(*LOG_ORDER, "value", F.col("status").alias("reason")))
+            quarantine.distinct() if copies else quarantine)
 
 
 def _day_totals(changes: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
@@ -179,14 +184,17 @@ def start_balances(spark: SparkSession, source: str | DataFrame, out_dir: str, c
     With ``by_day`` the totals are also saved for each day; see :func:`state_changes`.
     """
     def step(batch: MicroBatch) -> dict[str, DataFrame]:
-        changes, quarantine = decoded_changes(batch)
-        earlier = batch.saved("states", "name")
-        states = balance_states(running_aggregates(changes, ["name"], LOG_ORDER, BALANCE_TOTALS, earlier=earlier, hot=hot_keys(changes, ["name"])))
+        changes, quarantine = decoded_changes(batch, copies=True)
+        states = balance_states(running_aggregates(changes, ["name"], LOG_ORDER, BALANCE_TOTALS, dedupe_on=RECORD_ID,
+                                                   earlier=batch.saved("states", "name"), hot=hot_keys(changes, ["name"])))
         value = balance_state_json(F.col("name"), F.col("balance"), F.col("latest_change_time"), F.col("count"))
         updates = states.select(*LOG_ORDER, F.col("name").alias("key"), value.alias("value"), "balance", "latest_change_time", "count")
-        days = {"days": _day_totals(changes, batch.saved("days", "day", "name"))} if by_day else {}
-        return {"updates": updates.unionByName(_heartbeat(batch), allowMissingColumns=True),
-                "states": balance_totals(changes, earlier), "quarantine": quarantine, **days}
+        updates = batch.written("updates", updates.unionByName(_heartbeat(batch), allowMissingColumns=True))
+        # Accepted changes are positive, so an account's last state has the largest value of each column.
+        last = updates.where("key is not null").groupBy(F.col("key").alias("name")).agg(
+            F.max("balance").alias("balance_sum"), F.max("latest_change_time").alias("latest"), F.max("count").alias("count"))
+        days = {"days": _day_totals(drop_copies(changes), batch.saved("days", "day", "name"))} if by_day else {}
+        return {"states": last, "quarantine": quarantine, **days}
     keyed = {"states": ["name"], **({"days": ["day", "name"]} if by_day else {})}
     return start(topic_stream(spark, source, max_files), step, out_dir, checkpoint, "balances", keyed, **options)
 
