@@ -161,6 +161,35 @@ def test_balances_wait_for_colours(spark):
     assert joined()[-1] == (9, None, 9)
 
 
+def test_the_join_fails_only_on_records_before_their_keys_last(spark):
+    root = new_work_dir(spark, "late-join")
+    at = lambda second: dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=second)
+
+    def join(balances=(), colours=()):
+        for topic, rows in (("balances", balances), ("colours", colours)):
+            spark.createDataFrame([(0, *r) for r in rows], TOPIC_SCHEMA).write.mode("append").parquet(f"{root}/{topic}")
+        jobs.start_balance_colours(spark, f"{root}/balances", f"{root}/colours", f"{root}/out", f"{root}/checkpoint").awaitTermination()
+        return sorted((r.key, r.offset, r.colour, r.balance) for r in jobs.output_topic(spark, f"{root}/out").collect())
+
+    balance = lambda offset, second, name: (offset, at(second), name, f'{{"balance":{offset}}}')
+    assert join([balance(1, 2, "ann"), balance(2, 9, "bob")] * 2, [(1, at(1), "ann", "red"), (2, at(9), "cat", "blue")]) == [
+        ("ann", 1, "red", 1), ("bob", 2, None, 2)]
+    # Late for the topic, but the newest of its account; and a copy.
+    assert join([balance(3, 5, "ann"), balance(2, 9, "bob")])[1] == ("ann", 3, "red", 3)
+    with pytest.raises(StreamingQueryException, match="record 4 of partition 0 came after"):
+        join([balance(4, 8, "bob")])
+
+
+def test_the_join_shuffles_no_payloads(spark, monkeypatch):
+    root, scanned = new_work_dir(spark, "narrow-join"), []
+    scan = jobs.running_aggregates
+    monkeypatch.setattr(jobs, "running_aggregates", lambda rows, *args, **how: scanned.append(rows.columns) or scan(rows, *args, **how))
+    for topic in ("balances", "colours"):
+        spark.createDataFrame([change(1, 1)], TOPIC_SCHEMA).write.parquet(f"{root}/{topic}")
+    jobs.start_balance_colours(spark, f"{root}/balances", f"{root}/colours", f"{root}/out", f"{root}/checkpoint").awaitTermination()
+    assert scanned and not any("value" in columns for columns in scanned)
+
+
 def test_compaction_keeps_the_table(spark):
     root = new_work_dir(spark, "compaction")
     store = BatchStore(spark, root)

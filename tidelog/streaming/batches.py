@@ -75,6 +75,7 @@ class MicroBatch:
             F.expr("bitmap_construct_agg(bitmap_bit_position(offset))").alias("bits"))
         read = self.saved(_READ, *_BLOCK)
         if read is not None:
+            now = self.staged("offsets", now)
             before = read.join(now.select(*_BLOCK), _BLOCK, "left_semi")
             full = F.unhex(F.lit("FF" * (_BLOCK_SIZE // 8)))
             now = now.unionByName(before.withColumn("bits", F.coalesce("bits", full))).groupBy(*_BLOCK).agg(

@@ -63,12 +63,16 @@ def _heartbeat(batch: MicroBatch) -> DataFrame:
         F.lit(None).cast("string").alias("key"), F.lit(None).cast("string").alias("value"))
 
 
-def _in_log_order(spark: SparkSession, rows: DataFrame, order: list[str]) -> DataFrame:
-    """Rows with ``_reached``, the key's newest place in the log before them; fails on a row before that place."""
+def _late_records_fail(spark: SparkSession) -> bool:
     choice = spark.conf.get(LATE_RECORDS_CONF, "fail")
     if choice not in ("fail", "apply"):
         raise ValueError(f"{LATE_RECORDS_CONF} is 'fail' or 'apply', not {choice!r}")
-    if choice == "apply":
+    return choice == "fail"
+
+
+def _in_log_order(spark: SparkSession, rows: DataFrame, order: list[str]) -> DataFrame:
+    """Rows with ``_reached``, the key's newest place in the log before them; fails on a row before that place."""
+    if not _late_records_fail(spark):
         return rows
     message = F.concat(F.lit("record "), "offset", F.lit(" of partition "), "partition", F.lit(
         " came after records that follow it in the log; land whole slices in log order, or allow late records"))
@@ -305,27 +309,47 @@ def start_balance_colours(spark: SparkSession, balances: str | DataFrame, colour
 
     order = ["ts", SIDE, *RECORD_ID]
 
+    def both_passed(passed: DataFrame) -> int | None:
+        """The time that both topics have passed; None until both have been heard of."""
+        return passed.agg(F.when(F.count("*") == 2, F.min(F.unix_micros("ts")))).first()[0]
+
+    def check_order(batch: MicroBatch, records: DataFrame, until: int, accounts: DataFrame) -> None:
+        """Fail on new records that belong before one already joined; those can only be from times passed before."""
+        place, _ = _record_order(order)
+        late = records.where(F.col("ts") <= F.timestamp_micros(F.lit(until))).select("key", *order, place)
+        first = late.agg(F.min("ts").alias("ts")).first().ts
+        if first is not None:
+            joined = batch.store.read("updates").where(F.col("ts") >= F.lit(first)).withColumn(SIDE, F.lit(_STREAM)).select("key", place.alias("_reached"))
+            reached = joined.unionByName(accounts.select("key", "_reached")).join(late, "key", "left_semi").groupBy("key").agg(
+                F.max("_reached").alias("_reached"))
+            _in_log_order(batch.store.spark, late.join(reached, "key"), order).count()
+
     def step(batch: MicroBatch) -> dict[str, DataFrame]:
         place, reached = _record_order(order)
-        aggs = [Running("entry", "last", "setting"), reached]
+        entry = Running("entry", "last", "setting")
         passed = batch.records.groupBy(SIDE).agg(F.max("ts").alias("ts"))
         before, waiting = batch.saved("passed", SIDE), batch.store.last("waiting")
         if before is not None:
             passed = passed.unionByName(before).groupBy(SIDE).agg(F.max("ts").alias("ts"))
         passed = batch.staged("passed", passed)
-        # Null until both topics have been heard of.
-        until = F.lit(passed.agg(F.when(F.count("*") == 2, F.min(F.unix_micros("ts")))).first()[0])
-        rows = batch.unread(batch.records).where("key is not null").distinct()
-        rows = batch.staged("rows", rows if waiting is None else rows.unionByName(waiting))
-        ready = F.coalesce(F.unix_micros("ts") <= until, F.lit(False))
-        setting = F.when(F.col(SIDE) == _TABLE, F.struct(F.col("value").alias("colour"))).alias("setting")
-        now = rows.where(ready).select(SIDE, *TOPIC_SCHEMA.names, setting, place)
+        ready = F.coalesce(F.col("ts") <= F.timestamp_micros(F.lit(both_passed(passed)).cast("long")), F.lit(False))
         accounts = batch.saved("accounts", "key")
-        joined = _in_log_order(spark, running_aggregates(now, ["key"], order, aggs, earlier=accounts, hot=hot_keys(now, ["key"])), order).where(F.col(SIDE) == _STREAM)
-        balance = F.from_json("value", "balance long")["balance"]
-        typed = joined.select(*LOG_ORDER, "key", F.col("entry.colour").alias("colour"), balance.alias("balance"))
+        new = batch.unread(batch.records).where("key is not null")
+        if before is not None and _late_records_fail(spark) and (until := both_passed(before)) is not None:
+            check_order(batch, new, until, accounts)
+        arrived, rows = [r if waiting is None else r.unionByName(waiting) for r in (batch.records, new)]
+        setting = F.when(F.col(SIDE) == _TABLE, F.struct(F.col("value").alias("colour"))).alias("setting")
+        balance = F.when(F.col(SIDE) == _STREAM, F.from_json("value", "balance long")["balance"]).alias("balance")
+        # Only typed columns are shuffled and sorted, not the payloads.
+        now = rows.where(ready).select(*order, "key", setting, balance)
+        joined = running_aggregates(now, ["key"], order, [entry], dedupe_on=[SIDE, *RECORD_ID], earlier=accounts,
+                                    hot=hot_keys(arrived.where(ready), ["key"])).where(F.col(SIDE) == _STREAM)
+        typed = joined.select(*LOG_ORDER, "key", F.col("entry.colour").alias("colour"), "balance")
+        # Copies change neither the last entry nor the place it reaches.
+        entries = now.where(F.col(SIDE) == _TABLE).select("*", place)
         return {"updates": typed.withColumn("value", colour_balance_json(F.col("colour"), F.col("balance"))),
-                "accounts": running_totals(now, ["key"], order, aggs, accounts), "passed": passed, "waiting": rows.where(~ready)}
+                "accounts": running_totals(entries, ["key"], order, [entry, reached], accounts), "passed": passed,
+                "waiting": rows.where(~ready).distinct()}
 
     both = side(colours, _TABLE).unionByName(side(balances, _STREAM))
     return start(both, step, out_dir, checkpoint, "balance_colours", {"accounts": ["key"], "passed": [SIDE]}, **options)
